@@ -105,38 +105,38 @@ def landed_months(events: DataFrame) -> DataFrame:
     return events.select("landed_month").distinct()
 
 
-def backfill(events: DataFrame, counts_state: DataFrame, list_state: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Every landed month replayed in order, computed in one job.
-
-    Month M's run (run date the 1st of M) rewrites exactly the days of M, and windows of distinct
-    months do not overlap, so the final counts are the stored counts with each landed month's days
-    replaced by that month's zero-filled counts.  Because stored event-list rows win, a day enters
-    the list at the first run in which its count is positive, with that run's count: the first
-    month's own days take their new counts; other days take the stored count if positive, else
-    their own month's new count.
+def month_window_counts(events: DataFrame) -> DataFrame:
+    """Per landed month: zero-filled graduation entries for every day of that month.
+
+    A month's run uses the 1st of the month as run date, so its window is the whole month; an
+    entry counts only in the month it was landed for.
     """
     months = landed_months(events).where(F.col("landed_month").rlike(r"^[0-9]{4}-[0-9]{2}$"))
-    first_month = months.agg(F.min("landed_month")).first()[0]  # one scalar reaches the driver
-    window = months.select(
-        "landed_month",
-        F.explode(F.sequence(F.to_date(F.concat("landed_month", F.lit("-01"))),
-                             F.last_day(F.to_date(F.concat("landed_month", F.lit("-01")))),
-                             F.expr("interval 1 day"))).alias("date"),
-    )
+    first_day = F.to_date(F.concat("landed_month", F.lit("-01")))
+    window = months.select("landed_month", F.explode(F.sequence(first_day, F.last_day(first_day), F.expr("interval 1 day"))).alias("date"))
     detail = in_landed_month(graduation_event_detail(events))
-    counted = detail.groupBy(F.col("event_date").alias("date")).agg(F.count(F.lit(1)).alias("n"))
-    new = (window.join(counted, "date", "left")
-           .select("landed_month", "date", F.coalesce("n", F.lit(0)).cast("bigint").alias("new_count")))
+    counted = detail.groupBy("landed_month", F.col("event_date").alias("date")).agg(F.count(F.lit(1)).alias("n"))
+    return (window.join(counted, ["landed_month", "date"], "left")
+            .select("landed_month", "date", F.coalesce("n", F.lit(0)).cast("bigint").alias("new_count")))
+
+
+def fold_months(new: DataFrame, counts_state: DataFrame, list_state: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The effect of running every month of ``new`` in ascending order, computed in one job.
 
+    Month M's run rewrites exactly the days of M and windows of distinct months do not overlap,
+    so the final counts are the stored counts with each month's days replaced.  Because stored
+    event-list rows win, a day enters the list at the first run in which its count is positive,
+    with that run's count: days of the first month take their new counts; other days take the
+    stored count if positive, else their own month's new count.
+    """
+    first_month = new.agg(F.min("landed_month")).first()[0]  # one scalar reaches the driver
     final_counts = merge_new_wins(new.select("date", F.col("new_count").alias("event_count")), counts_state, ["date"])
     final_counts = final_counts.select("date", "event_count")
-
     days = new.join(counts_state.select("date", F.col("event_count").alias("stored_count")), "date", "full")
     entered = F.when(F.col("landed_month") == F.lit(first_month), F.col("new_count")).when(
         F.col("stored_count") > 0, F.col("stored_count")).otherwise(F.col("new_count"))
-    first_positive = days.where(F.lit(first_month is not None)).select(
-        F.col("date").alias("event_date"), entered.alias("event_count"))
-    new_events = first_positive.select("event_date", F.lit(GRADUATION).alias("event_name"), "event_count")
+    new_events = days.where(F.lit(first_month is not None)).select(
+        F.col("date").alias("event_date"), F.lit(GRADUATION).alias("event_name"), entered.alias("event_count"))
     positive = "event_count > 0"
     list_rows = merge_existing_wins(
         list_state.where(positive), new_events.where(positive), ["event_date"],
@@ -145,6 +145,11 @@ def backfill(events: DataFrame, counts_state: DataFrame, list_state: DataFrame)
     return final_counts, list_rows
 
 
+def backfill(events: DataFrame, counts_state: DataFrame, list_state: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every landed month replayed in order (as catch-up runs would), in one job."""
+    return fold_months(month_window_counts(events), counts_state, list_state)
+
+
 def month_starts(events: DataFrame) -> list[dt.date]:
     """The landed months as run dates (driver-side list of month keys only)."""
     rows = landed_months(events).orderBy("landed_month").collect()
