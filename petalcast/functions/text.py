@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 # Ship this module's functions with the task, so executors need not have the package installed.
@@ -22,7 +23,7 @@ def nfc_collapse(value):
     return " ".join(unicodedata.normalize("NFC", value).split())
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _normalize_batch(s: pd.Series) -> pd.Series:
     return s.map(nfc_collapse)
 

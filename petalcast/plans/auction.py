@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petalcast.functions.dates import iso_date
-from petalcast.session import new_run_dir, read_table
+from petalcast.session import new_run_dir, read_table, spread
 from petalcast.sinks import store
 from petalcast.sources import auction as A
 from petalcast.plans.quality import lot_issues
 
 
 def pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "auction_pages")
+    return spread(read_table(spark, tables_dir, "auction_pages"))
 
 
 def land_raw_pages(raw: DataFrame, root: str) -> DataFrame:
@@ -35,13 +36,22 @@ def run_ingest_auction_pages(spark: SparkSession, tables_dir: str, store_dir: st
     """
     root = store_dir or new_run_dir(spark, "auction")
     raw = land_raw_pages(pages(spark, tables_dir), root)
-    parsed = A.parse_pages(raw)
-    published = A.published_runs(A.run_status(parsed))
-    items = A.published_items(parsed, published)
-    publish_days(items, root)
-    report = items.groupBy("base_date").agg(F.count(F.lit(1)).alias("rows_landed"))
+    parsed = A.parse_pages(spread(raw)).persist(StorageLevel.MEMORY_AND_DISK)  # read by two branches
+    try:
+        published = A.published_runs(A.run_status(parsed))
+        publish_days(A.published_items(parsed, published), root)
+    finally:
+        parsed.unpersist()
+    landed = landed_items(spark, root)
+    report = landed.groupBy("base_date").agg(F.count(F.lit(1)).alias("rows_landed"))
     store.write_version(report, f"{root}/reports/landed_per_day")
-    return items
+    return landed
+
+
+def landed_items(spark: SparkSession, root: str) -> DataFrame:
+    """The landed auction items, one partition per published day."""
+    df = spark.read.parquet(f"{root}/landed_auction_items")
+    return df.select(F.col("base_date").cast("date").alias("base_date"), *[c for c in A.PUBLISHED_COLUMNS if c != "base_date"])
 
 
 def auction_late_revisions(pages_df: DataFrame) -> DataFrame:
@@ -67,9 +77,9 @@ def auction_late_revisions(pages_df: DataFrame) -> DataFrame:
 
 def auction_record_keys(pages_df: DataFrame) -> DataFrame:
     """Key inventory over every item of good pages, complete runs or not."""
-    parsed = A.parse_pages(pages_df).where("ok")
-    status = A.run_status(A.parse_pages(pages_df)).select("run_id", "first_keys")
-    items = parsed.select("run_id", F.explode("items").alias("item"))
+    parsed = A.parse_pages(pages_df)
+    status = A.run_status(parsed).select("run_id", "first_keys")
+    items = parsed.select("run_id", F.explode_outer("items").alias("item")).where(F.col("item").isNotNull())
     keys = items.select("run_id", F.explode(F.map_keys("item")).alias("key_name"))
     per_key = keys.groupBy("key_name").agg(F.count(F.lit(1)).alias("items"), F.countDistinct("run_id").alias("runs"))
     runs_with_items = status.where(F.col("first_keys").isNotNull())
@@ -85,7 +95,7 @@ def auction_schema_drift(pages_df: DataFrame) -> DataFrame:
     """Runs with items carrying keys their first item lacks."""
     parsed = A.parse_pages(pages_df)
     status = A.run_status(parsed).where(F.size("extra_keys") > 0).select("run_id", "base_date", "first_keys", "extra_keys")
-    items = parsed.where("ok").select("run_id", F.explode("items").alias("item")).join(status.select("run_id", "extra_keys"), "run_id", "left_semi")
+    items = parsed.select("run_id", F.explode_outer("items").alias("item")).where(F.col("item").isNotNull()).join(status.select("run_id", "extra_keys"), "run_id", "left_semi")
     affected = items.join(status.select("run_id", "first_keys"), "run_id").where(
         F.size(F.array_except(F.map_keys("item"), F.coalesce("first_keys", F.array().cast("array<string>")))) > 0
     ).groupBy("run_id").agg(F.count(F.lit(1)).alias("items_affected"))

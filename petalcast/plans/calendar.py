@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from petalcast.functions.dates import compact_date, month_window, to_py_date
 from petalcast.functions.text import normalize_name
 from petalcast.operators.merge import keep_first, merge_existing_wins, merge_new_wins
 from petalcast.operators.spine import date_spine
-from petalcast.session import new_run_dir, read_table
+from petalcast.session import new_run_dir, read_table, spread
 from petalcast.sinks import store
 from petalcast.sources import school as S
 from petalcast.sources.typed_load import (
@@ -317,7 +318,7 @@ def school_month_rows(pages: DataFrame, month: str | None = None) -> DataFrame:
     schools that have no complete fetch."""
     if month is not None:
         pages = pages.where(F.substring("from_ymd", 1, 6) == month.replace("-", ""))
-    parsed = S.parse_pages(pages)
+    parsed = S.parse_pages(spread(pages)).persist(StorageLevel.MEMORY_AND_DISK)
     fetches = S.kept_fetches(parsed)
     missing = S.schools_without_complete_fetch(fetches)
     if missing.limit(1).count():

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petalcast.functions.numbers import ratio, ratio_or_fail
-from petalcast.session import new_run_dir, read_table
+from petalcast.session import new_run_dir, read_table, spread
 from petalcast.sinks import store
 from petalcast.sources import weather as W
 from petalcast.sources.typed_load import enforce_budget, event_list_checked, good_event_list
@@ -158,7 +158,8 @@ def event_window_price_effect(lots: DataFrame, events: DataFrame, days: int = 7)
 
 def load_inputs(spark: SparkSession, tables_dir: str):
     lots = read_table(spark, tables_dir, "auction_lots")
-    history = W.weather_history(read_table(spark, tables_dir, "weather_pages"))
+    # the marts need only documented keys, so the key-discovery pass of the full history is skipped
+    history = W.weather_history(spread(read_table(spark, tables_dir, "weather_pages")), keys=list(W.WEATHER_KEYS))
     return lots, history
 
 

@@ -107,8 +107,12 @@ def read_latest(spark: SparkSession, root: str, schema: T.StructType | None = No
 
 
 def replace_partitions(df: DataFrame, root: str, partition_by: list[str]) -> None:
-    """Replace exactly the partitions present in ``df`` (dynamic partition overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace exactly the partitions present in ``df`` (dynamic partition overwrite).
+
+    The ``rebalance`` hint lets adaptive execution give each partition about one file while
+    still splitting a hot partition (a busy day) across several tasks.
+    """
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).parquet(root))
 
 

@@ -27,6 +27,8 @@ LOT_COLUMNS = (
     "maxAmt", "minAmt", "avgAmt", "totAmt", "totQty",
 )
 
+PUBLISHED_COLUMNS = ("base_date", "run_id", "flower_gubn", "current_page", "item_pos") + LOT_COLUMNS
+
 PAGE_BODY_SCHEMA = T.StructType([
     T.StructField("response", T.StructType([
         T.StructField("items", T.ArrayType(T.MapType(T.StringType(), T.StringType()))),
@@ -45,9 +47,9 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     ``ok`` is true for a status-200 reply whose body parses with a ``response.items`` array.  Items
     stay maps so that missing keys, JSON nulls and extra keys remain visible.
     """
-    items = F.from_json(F.col("body"), PAGE_BODY_SCHEMA)["response"]["items"]
-    ok = (F.col("status_code") == 200) & items.isNotNull()
-    return pages.select(*PAGE_COLUMNS, F.when(ok, items).alias("items"), F.coalesce(ok, F.lit(False)).alias("ok"))
+    parsed = pages.select(*PAGE_COLUMNS, F.from_json(F.col("body"), PAGE_BODY_SCHEMA)["response"]["items"].alias("_items"))
+    ok = (F.col("status_code") == 200) & F.col("_items").isNotNull()
+    return parsed.select(*PAGE_COLUMNS, F.when(ok, F.col("_items")).alias("items"), F.coalesce(ok, F.lit(False)).alias("ok"))
 
 
 def _page_keys(items: Column) -> Column:
@@ -119,11 +121,13 @@ def published_runs(status: DataFrame) -> DataFrame:
 
 def published_items(parsed: DataFrame, published: DataFrame) -> DataFrame:
     """Explode the items of the published runs into typed lot columns."""
-    pages = parsed.where("ok").join(published.select("run_id"), "run_id", "left_semi")
+    # ``items`` is NULL unless the page is ok; exploding it (rather than filtering on ``ok``) keeps
+    # the JSON parse from being pushed into a filter and evaluated twice
+    pages = parsed.join(published.select("run_id"), "run_id", "left_semi")
     exploded = pages.select(
         "base_date", "run_id", "flower_gubn", "current_page",
-        F.posexplode("items").alias("item_pos", "item"),
-    )
+        F.posexplode_outer("items").alias("item_pos", "item"),
+    ).where(F.col("item").isNotNull())
     item = F.col("item")
     return exploded.select(
         iso_date(F.col("base_date")).alias("base_date"),

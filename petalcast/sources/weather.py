@@ -43,16 +43,20 @@ RESPONSE_COLUMNS = (
 
 def parse_responses(pages: DataFrame) -> DataFrame:
     """Per response: ``items`` (key->text maps) when usable, and the ``usable`` flag."""
-    items = F.from_json(F.col("body"), BODY_SCHEMA)["response"]["body"]["items"]["item"]
-    usable = (F.col("status_code") == 200) & items.isNotNull()
-    return pages.select(*RESPONSE_COLUMNS, F.coalesce(usable, F.lit(False)).alias("usable"), F.when(usable, items).alias("items"))
+    parsed = pages.select(*RESPONSE_COLUMNS,
+                          F.from_json(F.col("body"), BODY_SCHEMA)["response"]["body"]["items"]["item"].alias("_items"))
+    usable = (F.col("status_code") == 200) & F.col("_items").isNotNull()
+    return parsed.select(*RESPONSE_COLUMNS, F.coalesce(usable, F.lit(False)).alias("usable"), F.when(usable, F.col("_items")).alias("items"))
 
 
 def candidate_items(parsed: DataFrame) -> DataFrame:
     """Every item of every usable response, with its request's station and fetch order."""
-    return parsed.where("usable").select(
-        "stn_id", "response_id", "fetched_at", F.explode("items").alias("item"),
-    ).withColumn("tm", F.col("item")["tm"])
+    # ``items`` is NULL unless usable, so exploding it needs no filter on the parsed flag
+    # explode_outer + a NOT NULL filter instead of explode: explode would make Spark infer a
+    # size(items) > 0 filter and push it below the parse, re-parsing every body
+    return parsed.select(
+        "stn_id", "response_id", "fetched_at", F.explode_outer("items").alias("item"),
+    ).where(F.col("item").isNotNull()).withColumn("tm", F.col("item")["tm"])
 
 
 def latest_items(candidates: DataFrame) -> DataFrame:

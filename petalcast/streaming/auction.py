@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from petalcast.functions.numbers import ratio
-from petalcast.session import new_run_dir
+from petalcast.session import new_run_dir, spread
 from petalcast.sinks import store
 from petalcast.sources import auction as A
 from petalcast.streaming import common as C
@@ -34,13 +34,13 @@ def publish_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     C.write_batch_raw(batch, root, batch_id, ["base_date"])
     touched = batch.select("base_date").distinct()
     raw = C.read_raw(spark, root, PAGE_SCHEMA).join(touched, "base_date", "left_semi")
-    parsed = A.parse_pages(raw)
+    parsed = A.parse_pages(spread(raw))
     published = A.published_runs(A.run_status(parsed))
     items = A.published_items(parsed, published).cache()
     try:
         if items.limit(1).count():
             store.replace_partitions(items.withColumn("_day", F.col("base_date").cast("string")).drop("base_date"),
-                                     f"{root}/landed", ["_day", "run_id"])
+                                     f"{root}/landed", ["_day"])
         totals = items.groupBy(F.col("base_date").cast("string").alias("base_date"), "run_id").agg(
             F.count(F.lit(1)).alias("lots"), F.sum("totAmt").alias("tot_amt"), F.sum("totQty").alias("tot_qty"))
         decisions = (touched.join(published.select("base_date", "run_id"), "base_date", "left")

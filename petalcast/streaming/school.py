@@ -1,8 +1,9 @@
 """School-calendar months landed continuously from arriving XML responses.
 
 Each micro-batch stores its raw responses by month, then re-decides, for every month it touched,
-which complete fetch is current for each school (the one fetched last).  Rows are landed per
-fetch; the landed view is the rows of the current fetches, so a month is restated in full when a
+which complete fetch is current for each school (the one fetched last).  Each touched month is
+rewritten with the rows of its current fetches, and the landed view keeps only rows of the fetches
+the latest decisions name, so a month is restated in full when a
 newer complete fetch arrives, and a fetch counts only once all its pages are there.
 """
 
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from petalcast.session import new_run_dir
+from petalcast.session import new_run_dir, spread
 from petalcast.sinks import store
 from petalcast.sources import school as S
 from petalcast.streaming import common as C
@@ -36,13 +37,14 @@ def land_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     touched = batch.select("month6").distinct()
     schema = T.StructType(list(PAGE_SCHEMA.fields) + [T.StructField("month6", T.StringType())])
     raw = C.read_raw(spark, root, schema).join(touched, "month6", "left_semi").drop("month6")
-    parsed = S.parse_pages(raw)
+    parsed = S.parse_pages(spread(raw))
     fetches = S.kept_fetches(parsed)
     current = S.latest_complete(fetches)
-    rows = parsed.where("good").join(current.select("fetch_id"), "fetch_id", "left_semi").select(
-        "fetch_id", F.substring("from_ymd", 1, 6).alias("month6"), F.explode("rows").alias("r"))
+    rows = parsed.join(current.select("fetch_id"), "fetch_id", "left_semi").select(
+        "fetch_id", F.substring("from_ymd", 1, 6).alias("month6"), F.explode_outer(F.when(F.col("good"), F.col("rows"))).alias("r")).where(F.col("r").isNotNull())
     landed = rows.select("month6", "fetch_id", *[F.col("r")[tag].alias(col) for tag, col in S.SCHOOL_TAGS])
-    store.replace_partitions(landed, f"{root}/landed", ["month6", "fetch_id"])
+    # each touched month is rewritten whole with the rows of its current fetches
+    store.replace_partitions(landed, f"{root}/landed", ["month6"])
     decisions = (fetches.select(*SCHOOL_KEY).distinct().join(touched, "month6", "left_semi")
                  .join(current, SCHOOL_KEY, "left"))
     C.write_decisions(decisions, root, batch_id)
