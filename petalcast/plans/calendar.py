@@ -256,11 +256,26 @@ def run_school_level_graduation_dates(spark: SparkSession, tables_dir: str) -> D
     return school_level_graduation_dates(_events(spark, tables_dir))
 
 
+class MonthNotLanded(RuntimeError):
+    """The run month has no landed calendar rows, so counting it would zero out stored days."""
+
+
+def require_landed(events: DataFrame, run_date) -> None:
+    month = to_py_date(run_date).strftime("%Y-%m")
+    if not events.where(F.col("landed_month") == month).limit(1).count():
+        raise MonthNotLanded(f"no school calendar rows were landed for {month}")
+
+
 def run_daily_graduation_counts(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
                                 run_date=DEFAULT_RUN_DATE) -> DataFrame:
-    """Count one landed month and merge it over the count state, written as a new version."""
+    """Count one landed month and merge it over the count state, written as a new version.
+
+    A month that was never landed is an error rather than a month of zeros.
+    """
     root = _root(spark, store_dir)
-    merged = daily_graduation_counts(_events(spark, tables_dir), counts_state(spark, tables_dir, root), run_date)
+    events = _events(spark, tables_dir)
+    require_landed(events, run_date)
+    merged = daily_graduation_counts(events, counts_state(spark, tables_dir, root), run_date)
     return write_counts_state(merged, root)
 
 

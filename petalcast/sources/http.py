@@ -195,3 +195,20 @@ def auction_requests(spark, start: str, end: str, run_base: int) -> DataFrame:
     days = spark.range(1).select(F.explode(F.when(s <= e, F.sequence(s, e, F.expr("interval 1 day"))).otherwise(F.array())).alias("d"))
     return days.select((F.lit(run_base) + F.datediff("d", s)).cast("bigint").alias("run_id"),
                        F.date_format("d", "yyyy-MM-dd").alias("base_date"))
+
+
+def weather_requests(stations: DataFrame, start: str, as_of: str) -> DataFrame:
+    """One request per station and month from ``start`` through the day before ``as_of``.
+
+    The last month ends yesterday; each request asks for its inclusive day count.  ``stations``
+    has a ``stn_id`` column.
+    """
+    from petalcast.functions.dates import format_compact, inclusive_day_count, previous_day
+
+    first = F.to_date(F.lit(start))
+    last = previous_day(as_of)
+    months = F.when(first <= last, F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("interval 1 month"))).otherwise(F.array())
+    per_month = stations.select("stn_id", F.explode(months).alias("m")).select(
+        "stn_id", F.greatest(F.col("m"), first).alias("s"), F.least(F.last_day("m"), last).alias("e"))
+    return per_month.select("stn_id", format_compact("s").alias("start_dt"), format_compact("e").alias("end_dt"),
+                            inclusive_day_count("s", "e").cast("int").alias("num_of_rows"))

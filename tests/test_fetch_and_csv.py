@@ -132,3 +132,16 @@ def test_catch_up_plans_cover_every_period(spark):
                                                       ("20240101", "20240131"), ("20240201", "20240229")]
     reqs = http.auction_requests(spark, "2024-02-27", "2024-03-01", run_base=100).orderBy("run_id").collect()
     assert [(r.run_id, r.base_date) for r in reqs] == [(100, "2024-02-27"), (101, "2024-02-28"), (102, "2024-02-29"), (103, "2024-03-01")]
+
+
+def test_weather_requests_end_yesterday_on_the_first_of_a_month(spark):
+    stations = spark.createDataFrame([(108,)], "stn_id bigint")
+    got = [tuple(r) for r in http.weather_requests(stations, "2024-01-15", "2024-03-01").orderBy("start_dt").collect()]
+    assert got == [(108, "20240115", "20240131", 17), (108, "20240201", "20240229", 29)]
+
+
+def test_unlanded_month_is_an_error(spark, store_dir):
+    from petalcast.plans import calendar
+
+    with pytest.raises(calendar.MonthNotLanded):
+        calendar.run_daily_graduation_counts(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), store_dir, run_date="2030-01-01")
