@@ -150,3 +150,29 @@ def run_auction_record_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_auction_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return auction_schema_drift(pages(spark, tables_dir))
+
+
+def late_revision_impact(pages_df: DataFrame) -> DataFrame:
+    """Per day with a late complete re-fetch and per item: revenue and quantity in the first and
+    the last complete run, and the revenue change, to see how long marts should stay open."""
+    parsed = A.parse_pages(pages_df)
+    complete = A.run_status(parsed).where("complete")
+    order = F.struct("max_fetched_at", "run_id")
+    ends = complete.groupBy("base_date").agg(
+        F.count(F.lit(1)).alias("n"), F.min_by("run_id", order).alias("first_run"), F.max_by("run_id", order).alias("last_run"),
+    ).where("n >= 2")
+    runs = ends.select("base_date", F.col("first_run").alias("run_id"), F.lit("first").alias("side")).unionByName(
+        ends.select("base_date", F.col("last_run").alias("run_id"), F.lit("last").alias("side")))
+    items = A.published_items(parsed, runs.select("run_id")).groupBy("run_id", "pumName").agg(
+        F.sum("totAmt").alias("amt"), F.sum("totQty").alias("qty"))
+    per_side = items.join(runs, "run_id")
+    first = per_side.where("side = 'first'").select("base_date", "pumName", F.col("amt").alias("first_amt"), F.col("qty").alias("first_qty"))
+    last = per_side.where("side = 'last'").select("base_date", "pumName", F.col("amt").alias("last_amt"), F.col("qty").alias("last_qty"))
+    j = first.join(last, ["base_date", "pumName"], "full")
+    return j.select(iso_date(F.col("base_date")).alias("base_date"), F.col("pumName").alias("pum_name"), "first_amt", "last_amt",
+                    "first_qty", "last_qty",
+                    (F.coalesce("last_amt", F.lit(0)) - F.coalesce("first_amt", F.lit(0))).alias("amt_change"))
+
+
+def run_late_revision_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return late_revision_impact(pages(spark, tables_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,8 +22,11 @@ def read_stream(spark: SparkSession, folder: str, schema: T.StructType, file_fil
 
 
 def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, name: str) -> None:
-    """Process everything available now, then stop; progress lives in ``checkpoint``."""
-    query = (stream.writeStream.queryName(name).foreachBatch(handler)
+    """Process everything available now, then stop; progress lives in ``checkpoint``.
+
+    The query name gets a unique suffix, so two runs of the same job can share a session.
+    """
+    query = (stream.writeStream.queryName(f"{name}_{uuid.uuid4().hex[:8]}").foreachBatch(handler)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 

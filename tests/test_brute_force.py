@@ -246,3 +246,30 @@ def test_record_keys_and_drift_match_plain_python(spark, dataset):
         if extra:
             drift.append((run_id, as_date(v["day"]), extra, sum(1 for it in items if set(it) - v["first_keys"])))
     assert normalized([tuple(r) for r in auction.auction_schema_drift(pages_df).collect()]) == normalized(drift)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_late_revision_impact_matches_plain_python(spark, dataset):
+    from petalcast.plans import auction
+
+    runs = auction_runs(dataset)
+    expected = []
+    for day in {v["day"] for v in runs.values()}:
+        done = sorted((v for v in runs.values() if v["day"] == day and v["complete"]), key=lambda v: v["order"])
+        if len(done) < 2:
+            continue
+        sides = []
+        for run in (done[0], done[-1]):
+            per_item = {}
+            for p in run["pages"]:
+                for it in p["items"] or []:
+                    amt, qty = as_long(it.get("totAmt")), as_long(it.get("totQty"))
+                    a, q = per_item.get(it.get("pumName"), (None, None))
+                    per_item[it.get("pumName")] = (a if amt is None else (a or 0) + amt, q if qty is None else (q or 0) + qty)
+            sides.append(per_item)
+        for name in set(sides[0]) | set(sides[1]):
+            fa, fq = sides[0].get(name, (None, None))
+            la, lq = sides[1].get(name, (None, None))
+            expected.append((as_date(day), name, fa, la, fq, lq, (la or 0) - (fa or 0)))
+    df = auction.late_revision_impact(spark.read.parquet(os.path.join(data_dir(dataset), "auction_pages.parquet")))
+    assert normalized([tuple(r) for r in df.collect()]) == normalized(expected)

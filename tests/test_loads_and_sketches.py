@@ -119,3 +119,21 @@ def test_variety_names_are_normalised(spark):
     df = df.select(F.to_date("d").alias("saleDate"), "flowerGubn", "pumName", "goodName")
     got = {(r.variety, r.lots, r.sale_days) for r in sales.variety_first_seen(df).collect()}
     assert got == {("하나레", 2, 2), ("하나레 (대)", 2, 2)}
+
+
+def test_mart_refresh_is_all_or_nothing(spark, store_dir):
+    from petalcast.plans import marts
+
+    good = data_dir("sf0.001")
+    first = {r.mart: r.rows for r in marts.run_daily_mart_refresh(spark, good, store_dir).collect()}
+    assert set(first) == set(marts.MART_NAMES) and all(v > 0 for v in first.values())
+    released = store.latest_path(spark, f"{store_dir}/marts", require=store.RELEASE_MARKER)
+
+    broken = event_list_with_bad_rows(11)  # an event list over the budget makes the event mart fail
+    for name in os.listdir(good):
+        if name != "event_list.parquet":
+            os.symlink(os.path.join(good, name), os.path.join(broken, name))
+    with pytest.raises(BadRowBudgetExceeded):
+        marts.run_daily_mart_refresh(spark, broken, store_dir)
+    assert store.latest_path(spark, f"{store_dir}/marts", require=store.RELEASE_MARKER) == released
+    assert marts.read_released_mart(spark, store_dir, "daily_price_and_temp").count() == first["daily_price_and_temp"]
