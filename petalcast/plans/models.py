@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 
 from petalcast.functions.numbers import ratio
 from petalcast.plans import marts
-from petalcast.session import read_table
 from petalcast.sources import weather as W
 
 HORIZON = 14

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from petalcast.functions.dates import month_key
 from petalcast.functions.numbers import ratio
 from petalcast.functions.text import normalize_name
-from petalcast.operators.spine import date_spine
 from petalcast.session import read_table
 from petalcast.sources.auction import LOT_COLUMNS
 

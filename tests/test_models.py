@@ -1,13 +1,11 @@
 """Models checked against brute force (least squares, nearest centre) and on held-out days."""
 
 import datetime as dt
-import os
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from petalcast.plans import marts, models
-from petalcast.sources import weather as W
+from petalcast.plans import models
 from tests.compare import data_dir
 
 
