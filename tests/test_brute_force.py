@@ -273,3 +273,18 @@ def test_late_revision_impact_matches_plain_python(spark, dataset):
             expected.append((as_date(day), name, fa, la, fq, lq, (la or 0) - (fa or 0)))
     df = auction.late_revision_impact(spark.read.parquet(os.path.join(data_dir(dataset), "auction_pages.parquet")))
     assert normalized([tuple(r) for r in df.collect()]) == normalized(expected)
+
+
+def test_store_refresh_replaces_only_published_days_and_is_idempotent(spark, store_dir):
+    from petalcast.plans import auction
+
+    tables = data_dir("odd")
+    lots = spark.read.parquet(os.path.join(tables, "auction_lots.parquet"))
+    items = A.landed_auction_items(spark.read.parquet(os.path.join(tables, "auction_pages.parquet")))
+    expected = normalized([tuple(r) for r in auction.refresh_store(lots, items).collect()])
+    first = normalized([tuple(r) for r in auction.run_auction_store_refresh(spark, tables, store_dir).collect()])
+    second = normalized([tuple(r) for r in auction.run_auction_store_refresh(spark, tables, store_dir).collect()])
+    assert first == expected == second
+    published_days = {r[0] for r in items.select("base_date").distinct().collect()}
+    untouched = lots.where(~lots.saleDate.isin(list(published_days)) | lots.saleDate.isNull())
+    assert untouched.count() + items.count() == len(first)
