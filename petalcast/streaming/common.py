@@ -31,6 +31,13 @@ def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], N
     query.awaitTermination()
 
 
+def run_continuously(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, name: str,
+                     every: str = "5 minutes"):
+    """Start the stream with a processing-time trigger and return the running query."""
+    return (stream.writeStream.queryName(f"{name}_{uuid.uuid4().hex[:8]}").foreachBatch(handler)
+            .option("checkpointLocation", checkpoint).trigger(processingTime=every).start())
+
+
 def write_batch_raw(batch: DataFrame, root: str, batch_id: int, partition_by: list[str]) -> None:
     """Raw rows of one micro-batch; a replay of the same batch id overwrites the same folder."""
     batch.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{root}/raw/batch_id={batch_id}")

@@ -1,17 +1,5 @@
-"""Find the job of a query by name across the plan and streaming modules."""
+"""Find the job of a query by name."""
 
-from petalcast.plans import auction, calendar, marts, quality, sales, weather
-from petalcast.streaming import auction as auction_stream
-from petalcast.streaming import calendar as calendar_stream
-from petalcast.streaming import school as school_stream
-from petalcast.streaming import weather as weather_stream
+from petalcast.jobs import find as job
 
-MODULES = (marts, sales, auction, weather, calendar, quality, auction_stream, weather_stream, school_stream, calendar_stream)
-
-
-def job(name: str):
-    for module in MODULES:
-        fn = getattr(module, f"run_{name}", None)
-        if fn is not None:
-            return fn
-    raise KeyError(name)
+__all__ = ["job"]
