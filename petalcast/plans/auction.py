@@ -19,7 +19,7 @@ def pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def land_raw_pages(raw: DataFrame, root: str) -> DataFrame:
     """Store the raw responses once, by request day, and parse from the stored copy from then on."""
-    store.replace_partitions(raw, f"{root}/raw_auction_pages", ["base_date"])
+    store.replace_partitions(raw, f"{root}/raw_auction_pages", ["base_date"], rebalance=False)
     return raw.sparkSession.read.parquet(f"{root}/raw_auction_pages").select(*raw.columns)
 
 

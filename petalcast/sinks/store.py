@@ -106,14 +106,17 @@ def read_latest(spark: SparkSession, root: str, schema: T.StructType | None = No
     return reader.parquet(path)
 
 
-def replace_partitions(df: DataFrame, root: str, partition_by: list[str]) -> None:
+def replace_partitions(df: DataFrame, root: str, partition_by: list[str], rebalance: bool = True) -> None:
     """Replace exactly the partitions present in ``df`` (dynamic partition overwrite).
 
-    The ``rebalance`` hint lets adaptive execution give each partition about one file while
-    still splitting a hot partition (a busy day) across several tasks.
+    With ``rebalance`` the hint lets adaptive execution give each partition about one file while
+    still splitting a hot partition (a busy day) across several tasks.  Without it the input
+    splits are written as they are, with no shuffle (for raw copies, where file count matters
+    less than moving every byte).
     """
-    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).parquet(root))
+    out = df.hint("rebalance", *partition_by) if rebalance else df
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by).parquet(root))
 
 
 def replace_partition(df: DataFrame, root: str, column: str, value: str) -> str:

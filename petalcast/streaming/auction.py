@@ -31,9 +31,10 @@ ITEM_COLUMNS = ("base_date", "run_id", "flower_gubn", "current_page", "item_pos"
 
 def publish_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     spark = batch.sparkSession
-    C.write_batch_raw(batch, root, batch_id, ["base_date"])
-    touched = batch.select("base_date").distinct()
-    raw = C.read_raw(spark, root, PAGE_SCHEMA).join(touched, "base_date", "left_semi")
+    C.write_batch_raw(batch, root, batch_id, "base_date")
+    days = C.touched_keys(batch, "base_date")
+    touched = spark.createDataFrame([(d,) for d in days], "base_date string")
+    raw = C.read_raw(spark, root, PAGE_SCHEMA, "base_date", days)
     parsed = A.parse_pages(spread(raw))
     published = A.published_runs(A.run_status(parsed))
     items = A.published_items(parsed, published).cache()

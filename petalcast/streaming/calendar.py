@@ -24,9 +24,8 @@ LIST_SCHEMA = T.StructType([T.StructField("event_date", T.DateType()), T.StructF
 
 def fold_batch(batch: DataFrame, batch_id: int, root: str, initial_counts: DataFrame, initial_list: DataFrame) -> None:
     spark = batch.sparkSession
-    C.write_batch_raw(batch, root, batch_id, ["landed_month"])
-    touched = batch.select("landed_month").distinct()
-    raw = C.read_raw(spark, root, EVENT_SCHEMA).join(touched, "landed_month", "left_semi")
+    C.write_batch_raw(batch, root, batch_id, "landed_month")
+    raw = C.read_raw(spark, root, EVENT_SCHEMA, "landed_month", C.touched_keys(batch, "landed_month"))
     store.replace_partitions(CAL.month_window_counts(raw), f"{root}/month_counts", ["landed_month"])
     month_counts = spark.read.parquet(f"{root}/month_counts")
     counts, event_rows = CAL.fold_months(month_counts, initial_counts, initial_list)

@@ -38,15 +38,34 @@ def run_continuously(stream: DataFrame, handler: Callable[[DataFrame, int], None
             .option("checkpointLocation", checkpoint).trigger(processingTime=every).start())
 
 
-def write_batch_raw(batch: DataFrame, root: str, batch_id: int, partition_by: list[str]) -> None:
-    """Raw rows of one micro-batch; a replay of the same batch id overwrites the same folder."""
-    batch.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{root}/raw/batch_id={batch_id}")
+def write_batch_raw(batch: DataFrame, root: str, batch_id: int, key: str) -> None:
+    """Raw rows of one micro-batch under ``raw/<key>=<value>/batch_id=<id>``.
 
+    Only the (key, batch) partitions of this batch are replaced, so a replay of the same batch id
+    rewrites exactly its own folders and restarts neither lose nor duplicate rows.
+    """
+    rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(key, "batch_id").parquet(f"{root}/raw"))
+
+
+def touched_keys(batch: DataFrame, key: str) -> list:
+    """Distinct keys of one micro-batch (bounded by the batch, never by the history)."""
+    return [r[0] for r in batch.select(key).distinct().collect()]
 
-def read_raw(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All raw rows seen so far, typed by the source schema (folder names are not re-typed)."""
+
+def read_raw(spark: SparkSession, root: str, schema: T.StructType, key: str, values: list) -> DataFrame:
+    """All raw rows seen so far for the given keys, typed by the source schema.
+
+    Only the folders of those keys are listed, so the cost of a batch does not grow with the
+    stream's history.
+    """
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    df = spark.read.schema(full).option("basePath", f"{root}/raw").parquet(f"{root}/raw/batch_id=*")
+    # Spark stores a NULL partition value under its default partition name
+    paths = [f"{root}/raw/{key}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for v in values]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(full).option("basePath", f"{root}/raw").parquet(*paths)
     return df.select(*schema.fieldNames())
 
 

@@ -33,10 +33,10 @@ SCHOOL_KEY = ["month6", "office_code", "school_code"]
 def land_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     spark = batch.sparkSession
     batch = batch.withColumn("month6", F.substring("from_ymd", 1, 6))
-    C.write_batch_raw(batch, root, batch_id, ["month6"])
-    touched = batch.select("month6").distinct()
-    schema = T.StructType(list(PAGE_SCHEMA.fields) + [T.StructField("month6", T.StringType())])
-    raw = C.read_raw(spark, root, schema).join(touched, "month6", "left_semi").drop("month6")
+    C.write_batch_raw(batch, root, batch_id, "month6")
+    months = C.touched_keys(batch, "month6")
+    touched = spark.createDataFrame([(m,) for m in months], "month6 string")
+    raw = C.read_raw(spark, root, PAGE_SCHEMA, "month6", months)
     parsed = S.parse_pages(spread(raw))
     fetches = S.kept_fetches(parsed)
     current = S.latest_complete(fetches)

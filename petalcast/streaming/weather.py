@@ -28,9 +28,8 @@ HISTORY_SCHEMA = T.StructType([T.StructField("stn_id", T.LongType())] + [T.Struc
 
 def update_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     spark = batch.sparkSession
-    C.write_batch_raw(batch, root, batch_id, ["stn_id"])
-    touched = batch.select("stn_id").distinct()
-    raw = C.read_raw(spark, root, PAGE_SCHEMA).join(touched, "stn_id", "left_semi")
+    C.write_batch_raw(batch, root, batch_id, "stn_id")
+    raw = C.read_raw(spark, root, PAGE_SCHEMA, "stn_id", C.touched_keys(batch, "stn_id"))
     history = W.weather_history(raw, keys=list(W.WEATHER_KEYS))
     store.replace_partitions(history.withColumn("_stn", history["stn_id"]), f"{root}/history", ["_stn"])
 
