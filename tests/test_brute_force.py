@@ -288,3 +288,45 @@ def test_store_refresh_replaces_only_published_days_and_is_idempotent(spark, sto
     published_days = {r[0] for r in items.select("base_date").distinct().collect()}
     untouched = lots.where(~lots.saleDate.isin(list(published_days)) | lots.saleDate.isNull())
     assert untouched.count() + items.count() == len(first)
+
+
+def nfc_name(v):
+    import unicodedata
+
+    return " ".join(unicodedata.normalize("NFC", v).split()) if isinstance(v, str) else None
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_event_name_frequencies_match_plain_python(spark, dataset):
+    from petalcast.plans import calendar
+
+    groups = {}
+    for r in pages("school_events", dataset):
+        name = nfc_name(r["event_name"])
+        if not name:
+            continue
+        g = groups.setdefault((r["landed_month"], name), [0, set()])
+        g[0] += 1
+        g[1].add(re.sub(r"^\s+|\s+$", "", r["school_code"]))
+    expected = [(m, n, c, len(s)) for (m, n), (c, s) in groups.items()]
+    df = calendar.event_name_frequencies(spark.read.parquet(os.path.join(data_dir(dataset), "school_events.parquet")))
+    assert normalized([tuple(r) for r in df.collect()]) == normalized(expected)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_variety_first_seen_matches_plain_python(spark, dataset):
+    from petalcast.plans import sales
+
+    groups = {}
+    for r in pages("auction_lots", dataset):
+        if r["saleDate"] is None or r["goodName"] is None:
+            continue
+        g = groups.setdefault((r["pumName"], nfc_name(r["goodName"])), [None, None, set(), 0])
+        d = r["saleDate"]
+        g[0] = d if g[0] is None or d < g[0] else g[0]
+        g[1] = d if g[1] is None or d > g[1] else g[1]
+        g[2].add(d)
+        g[3] += 1
+    expected = [(p, v, a, b, len(s), n) for (p, v), (a, b, s, n) in groups.items()]
+    df = sales.variety_first_seen(spark.read.parquet(os.path.join(data_dir(dataset), "auction_lots.parquet")))
+    assert normalized([tuple(r) for r in df.collect()]) == normalized(expected)
