@@ -201,8 +201,12 @@ def approx_distinct_varieties(df: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct(F.concat_ws("\u0000", "pumName", "goodName"), rsd).alias("varieties"))
 
 
-def approx_item_price_quantiles(df: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Per item and month: approximate median and 90th percentile of the bundle price."""
+def approx_item_price_quantiles(df: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Per item and month: approximate median and 90th percentile of the bundle price.
+
+    ``accuracy`` 1000 bounds the rank error at 0.1% of the group, well inside a 1% budget, with a
+    sketch per group ten times smaller than at 10000 (small groups stay exact).
+    """
     base = dated(df).where(F.col("avgAmt").isNotNull())
     out = base.groupBy(F.col("pumName").alias("pum_name"), month_key("saleDate").alias("month")).agg(
         F.count(F.lit(1)).alias("lots"),
