@@ -154,6 +154,29 @@ def event_window_price_effect(lots: DataFrame, events: DataFrame, days: int = 7)
     return out.withColumn("lift", ratio("after_price", "before_price") - F.lit(1.0))
 
 
+def event_item_price_effect(lots: DataFrame, events: DataFrame, days: int = 7) -> DataFrame:
+    """Per listed event and item: weighted unit price and quantity in the ``days`` before the event
+    versus the ``days`` starting on it, for items sold in either window.
+
+    Sales are reduced to (day, item) sums first; each event is expanded to its 2 x ``days``
+    calendar days and equi-joined on the day.
+    """
+    ev = events.where(F.col("event_date").isNotNull() & F.col("event_name").isNotNull()).select(
+        "event_date", "event_name").distinct()
+    expanded = ev.select("event_date", "event_name", F.explode(F.sequence(F.lit(-days), F.lit(days - 1))).alias("off")).withColumn(
+        "date", F.date_add("event_date", F.col("off")))
+    per_item = lots.where(F.col("saleDate").isNotNull()).groupBy(F.col("saleDate").alias("date"), F.col("pumName").alias("pum_name")).agg(
+        F.sum("totAmt").alias("amt"), F.sum("totQty").alias("qty"))
+    j = expanded.join(per_item, "date")
+    before, after = F.col("off") < 0, F.col("off") >= 0
+    g = j.groupBy("event_date", "event_name", "pum_name").agg(
+        F.sum(F.when(before, F.col("amt"))).alias("ba"), F.sum(F.when(before, F.col("qty"))).alias("before_qty"),
+        F.sum(F.when(after, F.col("amt"))).alias("aa"), F.sum(F.when(after, F.col("qty"))).alias("after_qty"))
+    out = g.select("event_date", "event_name", "pum_name", ratio("ba", "before_qty").alias("before_price"),
+                   ratio("aa", "after_qty").alias("after_price"), "before_qty", "after_qty")
+    return out.withColumn("lift", ratio("after_price", "before_price") - F.lit(1.0))
+
+
 # Inputs -------------------------------------------------------------------------------------------
 
 def load_inputs(spark: SparkSession, tables_dir: str):
@@ -258,3 +281,7 @@ def run_event_window_price_effect(spark: SparkSession, tables_dir: str) -> DataF
     return event_window_price_effect(read_table(spark, tables_dir, "auction_lots"), typed_events(spark, tables_dir))
 
 
+
+
+def run_event_item_price_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return event_item_price_effect(read_table(spark, tables_dir, "auction_lots"), typed_events(spark, tables_dir))
