@@ -16,6 +16,7 @@ from petalcast import jobs
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run one job."""
     parser = argparse.ArgumentParser(prog="petalcast")
     parser.add_argument("job")
     parser.add_argument("tables_dir", nargs="?")

@@ -15,6 +15,7 @@ MODULES = (marts, sales, auction, weather, calendar, quality, models,
 
 
 def find(name: str) -> Callable:
+    """The job function ``run_<name>``."""
     for module in MODULES:
         fn = getattr(module, f"run_{name}", None)
         if fn is not None:
@@ -23,4 +24,5 @@ def find(name: str) -> Callable:
 
 
 def names() -> list[str]:
+    """Names of all jobs."""
     return sorted({n[4:] for m in MODULES for n in dir(m) if n.startswith("run_") and callable(getattr(m, n))})

@@ -14,6 +14,7 @@ from petalcast.plans.quality import lot_issues
 
 
 def pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw auction responses of ``tables_dir``, spread for parsing."""
     return spread(read_table(spark, tables_dir, "auction_pages"))
 
 
@@ -137,18 +138,30 @@ def run_auction_store_refresh(spark: SparkSession, tables_dir: str, store_dir: s
 
 
 def run_auction_day_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sale day: runs, failed runs, the published run and its item count, and whether the day is
+    published, empty or failed (the days a restart must fetch again).
+    """
     return A.day_status(pages(spark, tables_dir))
 
 
 def run_auction_late_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days fetched completely more than once: first versus last complete run, hours between them, and
+    their item counts and revenue.
+    """
     return auction_late_revisions(pages(spark, tables_dir))
 
 
 def run_auction_record_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inventory of item keys across every good page (complete runs or not): items and runs carrying
+    each key, and whether it is in every run's first item.
+    """
     return auction_record_keys(pages(spark, tables_dir))
 
 
 def run_auction_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs that fail because later items carry keys their first item lacks, with those keys and the
+    number of items affected.
+    """
     return auction_schema_drift(pages(spark, tables_dir))
 
 
@@ -175,4 +188,7 @@ def late_revision_impact(pages_df: DataFrame) -> DataFrame:
 
 
 def run_late_revision_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day with a late complete re-fetch and per item: revenue and quantity before and after the
+    revision.
+    """
     return late_revision_impact(pages(spark, tables_dir))

@@ -57,6 +57,7 @@ def graduation_event_detail(events: DataFrame) -> DataFrame:
 
 
 def in_landed_month(detail: DataFrame) -> DataFrame:
+    """Keep entries dated in the month their file was landed for."""
     return detail.where(F.date_format("event_date", "yyyy-MM") == F.col("landed_month"))
 
 
@@ -103,6 +104,7 @@ def event_list_update(counts: DataFrame, list_state: DataFrame) -> DataFrame:
 
 
 def landed_months(events: DataFrame) -> DataFrame:
+    """Distinct landed months of the calendar rows."""
     return events.select("landed_month").distinct()
 
 
@@ -169,6 +171,9 @@ def replay_month_by_month(spark: SparkSession, events: DataFrame, counts_state:
 # Graduation analytics ---------------------------------------------------------------------------
 
 def graduation_counts_by_office(events: DataFrame) -> DataFrame:
+    """Graduation entries per education office and day (entries and distinct schools), for entries in
+    their landed month.
+    """
     detail = in_landed_month(graduation_event_detail(events))
     return detail.groupBy("office_code", "event_date").agg(
         F.count(F.lit(1)).alias("entries"), F.countDistinct("school_code").alias("schools"))
@@ -199,6 +204,9 @@ def event_name_frequencies(events: DataFrame) -> DataFrame:
 
 
 def school_level_graduation_dates(events: DataFrame) -> DataFrame:
+    """Per school level and academic year: schools with a graduation (rehearsals excluded), first and
+    last date, and schools graduating in January.
+    """
     kept = events.where(F.col("event_name").contains(GRADUATION) & ~F.col("event_name").contains(REHEARSAL)).select(
         "school_level", "academic_year", strip_ws("school_code").alias("school"), compact_date("event_ymd").alias("d"),
     ).where(F.col("d").isNotNull())
@@ -224,35 +232,45 @@ def counts_state(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
 
 
 def list_state(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    """Latest written event-list state, or the valid stored event list when nothing was written yet."""
     latest = store.read_latest(spark, f"{root}/state/event_list")
     return latest if latest is not None else stored_event_list(read_table(spark, tables_dir, "event_list"))
 
 
 def write_counts_state(df: DataFrame, root: str) -> DataFrame:
+    """Write graduation counts as a new state version and return it."""
     return df.sparkSession.read.parquet(store.write_version(df, f"{root}/state/graduation_counts"))
 
 
 def write_list_state(df: DataFrame, root: str) -> DataFrame:
+    """Write the event list, sorted by date, as a new state version and return it."""
     return df.sparkSession.read.parquet(store.write_version(df.orderBy("event_date"), f"{root}/state/event_list"))
 
 
 def run_graduation_event_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every graduation-ceremony entry with a valid date: trimmed codes, parsed date, exact name and a
+    rehearsal flag.
+    """
     return graduation_event_detail(_events(spark, tables_dir))
 
 
 def run_graduation_counts_by_office(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily graduation entries per education office, the regional breakdown of the counts."""
     return graduation_counts_by_office(_events(spark, tables_dir))
 
 
 def run_graduation_peak_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten days with the most graduation entries across all landed calendars."""
     return graduation_peak_days(_events(spark, tables_dir))
 
 
 def run_event_name_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed month and normalised event name: entries and distinct schools."""
     return event_name_frequencies(_events(spark, tables_dir))
 
 
 def run_school_level_graduation_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spread of graduation dates per school level and academic year."""
     return school_level_graduation_dates(_events(spark, tables_dir))
 
 
@@ -261,6 +279,7 @@ class MonthNotLanded(RuntimeError):
 
 
 def require_landed(events: DataFrame, run_date) -> None:
+    """Fail with ``MonthNotLanded`` when the run month has no landed calendar rows."""
     month = to_py_date(run_date).strftime("%Y-%m")
     if not events.where(F.col("landed_month") == month).limit(1).count():
         raise MonthNotLanded(f"no school calendar rows were landed for {month}")
@@ -309,17 +328,24 @@ def _typed_load(spark: SparkSession, checked: DataFrame, good: DataFrame, root:
 
 
 def run_load_event_list(spark: SparkSession, tables_dir: str, store_dir: str | None = None, budget: int = BAD_ROW_BUDGET) -> DataFrame:
+    """Typed event list (date, name, count) under the bad-row budget; the table is replaced only after
+    validation.
+    """
     checked = event_list_checked(read_table(spark, tables_dir, "event_list"))
     return _typed_load(spark, checked, good_event_list(checked), _root(spark, store_dir), "event_list", budget)
 
 
 def run_load_graduation_counts(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
                                budget: int = BAD_ROW_BUDGET) -> DataFrame:
+    """Typed graduation counts (date, count) under the bad-row budget; the table is replaced only after
+    validation.
+    """
     checked = graduation_counts_checked(read_table(spark, tables_dir, "graduation_counts"))
     return _typed_load(spark, checked, good_graduation_counts(checked), _root(spark, store_dir), "graduation_counts", budget)
 
 
 def run_school_fetch_plan(spark: SparkSession, tables_dir: str, run_date="2024-02-01") -> DataFrame:
+    """The calendar requests of one run month: one per listed school, from the run date to the month's end."""
     return S.fetch_plan(read_table(spark, tables_dir, "school_codes"), to_py_date(run_date).isoformat())
 
 

@@ -73,6 +73,9 @@ def daily_event_weight(lots: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def monthly_price_and_temp(lots: DataFrame, avg_temp: DataFrame) -> DataFrame:
+    """Per calendar month: sale days and weighted unit price beside the mean daily temperature and its
+    day count.
+    """
     sales = lots.where(F.col("saleDate").isNotNull()).groupBy(F.date_format("saleDate", "yyyy-MM").alias("month")).agg(
         F.countDistinct("saleDate").alias("sale_days"), F.sum("totAmt").alias("_a"), F.sum("totQty").alias("_q"))
     temp = avg_temp.where(F.col("date").isNotNull() & F.col("avg_temp").isNotNull()).groupBy(
@@ -102,6 +105,7 @@ def _price_over_days(lots: DataFrame, days: DataFrame, key: str) -> DataFrame:
 
 
 def temperature_band_price(lots: DataFrame, avg_temp: DataFrame, width: int = 5) -> DataFrame:
+    """Weighted unit price of the sales on days in each ``width``-degree band of average temperature."""
     days = avg_temp.where(F.col("date").isNotNull() & F.col("avg_temp").isNotNull()).select(
         "date", (F.floor(F.col("avg_temp") / width) * width).cast("int").alias("band_low"))
     g = _price_over_days(lots, days, "band_low").agg(
@@ -110,6 +114,7 @@ def temperature_band_price(lots: DataFrame, avg_temp: DataFrame, width: int = 5)
 
 
 def rain_day_price(lots: DataFrame, typed_weather: DataFrame, station: int = W.MART_STATION) -> DataFrame:
+    """Weighted unit price, sale days and mean rain on rainy versus dry days at the mart station."""
     days = typed_weather.where((F.col("stn_id") == station) & F.col("tm").isNotNull()).select(
         F.col("tm").alias("date"), F.when(F.col("sumRn") > 0, "rain").otherwise("dry").alias("day_class"),
         F.coalesce("sumRn", F.lit(0.0)).alias("rain"))
@@ -180,6 +185,7 @@ def event_item_price_effect(lots: DataFrame, events: DataFrame, days: int = 7) -
 # Inputs -------------------------------------------------------------------------------------------
 
 def load_inputs(spark: SparkSession, tables_dir: str):
+    """Landed auction records and the weather history (documented keys) of ``tables_dir``."""
     lots = read_table(spark, tables_dir, "auction_lots")
     # the marts need only documented keys, so the key-discovery pass of the full history is skipped
     history = W.weather_history(spread(read_table(spark, tables_dir, "weather_pages")), keys=list(W.WEATHER_KEYS))
@@ -187,6 +193,7 @@ def load_inputs(spark: SparkSession, tables_dir: str):
 
 
 def typed_events(spark: SparkSession, tables_dir: str, budget: int | None = None) -> DataFrame:
+    """The typed event list; with ``budget`` the load fails above that many bad rows."""
     checked = event_list_checked(read_table(spark, tables_dir, "event_list"))
     if budget is not None:
         enforce_budget(checked, budget, "event list")
@@ -211,6 +218,9 @@ def run_daily_price_and_temp(spark: SparkSession, tables_dir: str, store_dir: st
 
 
 def run_daily_price_and_event_list(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Build the price-and-event mart from the typed event list (bad-row budget enforced) and replace
+    its table.
+    """
     lots = read_table(spark, tables_dir, "auction_lots")
     root = store_dir or new_run_dir(spark, "marts")
     mart = daily_price_and_event_list(lots, typed_events(spark, tables_dir, budget=10))
@@ -244,44 +254,55 @@ def run_daily_mart_refresh(spark: SparkSession, tables_dir: str, store_dir: str
 
 
 def read_released_mart(spark: SparkSession, store_dir: str, name: str) -> DataFrame | None:
+    """A mart of the latest complete release, or ``None`` when no release exists."""
     path = store.latest_path(spark, f"{store_dir}/marts", require=store.RELEASE_MARKER)
     return spark.read.parquet(f"{path}/{name}") if path else None
 
 
 def run_daily_event_weight(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: revenue beside the day's total event weight, each event counted once."""
     return daily_event_weight(read_table(spark, tables_dir, "auction_lots"), typed_events(spark, tables_dir))
 
 
 def run_monthly_price_and_temp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly weighted unit price beside the month's mean temperature."""
     lots, history = load_inputs(spark, tables_dir)
     return monthly_price_and_temp(lots, W.daily_avg_temp(history))
 
 
 def run_price_temperature_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year: Pearson correlation and slope of daily price on temperature over the flagship mart."""
     lots, history = load_inputs(spark, tables_dir)
     return price_temperature_correlation(daily_price_and_temp(lots, W.daily_avg_temp(history)))
 
 
 def run_temperature_band_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weighted unit price by five-degree temperature band."""
     lots, history = load_inputs(spark, tables_dir)
     return temperature_band_price(lots, W.daily_avg_temp(history))
 
 
 def run_rain_day_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unit prices on rainy versus dry days at the mart station."""
     lots, history = load_inputs(spark, tables_dir)
     return rain_day_price(lots, W.typed_weather(history))
 
 
 def run_asof_temperature_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sale day with the latest temperature reading on or before it."""
     lots, history = load_inputs(spark, tables_dir)
     return asof_temperature_join(lots, W.daily_avg_temp(history))
 
 
 def run_event_window_price_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each listed event: weighted unit price in the week before versus the week from the event day."""
     return event_window_price_effect(read_table(spark, tables_dir, "auction_lots"), typed_events(spark, tables_dir))
 
 
 
 
 def run_event_item_price_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each listed event and item: price and quantity in the week before versus the week from the
+    event day.
+    """
     return event_item_price_effect(read_table(spark, tables_dir, "auction_lots"), typed_events(spark, tables_dir))

@@ -33,6 +33,9 @@ def event_weight_by_day(events: DataFrame) -> DataFrame:
 
 
 def training_days(lots: DataFrame, avg_temp: DataFrame, events: DataFrame) -> DataFrame:
+    """Days of the flagship mart with price and temperature, with the day's event weight (0 if none):
+    x1 temperature, x2 event weight, y price.
+    """
     mart = marts.daily_price_and_temp(lots, avg_temp).where(
         F.col("avg_temperature").isNotNull() & F.col("avg_price_per_quantity").isNotNull())
     return mart.join(event_weight_by_day(events), "date", "left").select(
@@ -41,6 +44,7 @@ def training_days(lots: DataFrame, avg_temp: DataFrame, events: DataFrame) -> Da
 
 
 def price_regression(lots: DataFrame, avg_temp: DataFrame, events: DataFrame) -> DataFrame:
+    """Least-squares fit of daily unit price on temperature and event weight, with rows used and R squared."""
     d = training_days(lots, avg_temp, events)
     x1, x2, y = F.col("x1"), F.col("x2"), F.col("y")
     s = d.agg(F.count(F.lit(1)).alias("n"), F.sum(x1).alias("a"), F.sum(x2).alias("b"), F.sum(y).alias("c"),
@@ -124,12 +128,15 @@ def _inputs(spark: SparkSession, tables_dir: str):
 
 
 def run_price_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the explanatory price model for the dashboard panel."""
     return price_regression(*_inputs(spark, tables_dir))
 
 
 def run_day_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group sale days into market regimes by price, temperature and event weight."""
     return day_clusters(*_inputs(spark, tables_dir))
 
 
 def run_price_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast the next fourteen days of unit price."""
     return price_forecast(*_inputs(spark, tables_dir))

@@ -22,10 +22,12 @@ LOW_GRADE = "하"  # bottom grade
 
 
 def lots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed auction records of ``tables_dir``."""
     return read_table(spark, tables_dir, "auction_lots")
 
 
 def dated(df: DataFrame) -> DataFrame:
+    """Rows with a sale day."""
     return df.where(F.col("saleDate").isNotNull())
 
 
@@ -38,16 +40,19 @@ def _sums():
 
 
 def daily_sales_totals(df: DataFrame) -> DataFrame:
+    """Per sale day: rows, revenue, quantity and weighted unit price."""
     out = dated(df).groupBy(F.col("saleDate").alias("sale_date")).agg(*_sums())
     return out.withColumn("unit_price", ratio("tot_amt", "tot_qty"))
 
 
 def daily_price_by_category(df: DataFrame) -> DataFrame:
+    """Per sale day and category: rows, revenue, quantity and weighted unit price."""
     out = dated(df).groupBy(F.col("saleDate").alias("sale_date"), F.col("flowerGubn").alias("flower_gubn")).agg(*_sums())
     return out.withColumn("unit_price", ratio("tot_amt", "tot_qty"))
 
 
 def daily_price_by_item(df: DataFrame) -> DataFrame:
+    """Per sale day and item: rows, revenue, quantity and weighted unit price."""
     out = dated(df).groupBy(F.col("saleDate").alias("sale_date"), F.col("pumName").alias("pum_name")).agg(*_sums())
     return out.withColumn("unit_price", ratio("tot_amt", "tot_qty"))
 
@@ -75,6 +80,7 @@ def category_pivot(df: DataFrame) -> DataFrame:
 
 
 def weekday_price_profile(df: DataFrame) -> DataFrame:
+    """Per weekday (1 Monday to 7 Sunday) and category: rows, sale days and weighted unit price."""
     out = dated(df).groupBy((F.weekday("saleDate") + 1).alias("weekday"), F.col("flowerGubn").alias("flower_gubn")).agg(
         F.count(F.lit(1)).alias("lots"), F.countDistinct("saleDate").alias("sale_days"),
         F.sum("totAmt").alias("_amt"), F.sum("totQty").alias("_qty"),
@@ -95,6 +101,7 @@ def top_items_monthly(df: DataFrame, k: int = 5) -> DataFrame:
 
 
 def item_price_change(df: DataFrame) -> DataFrame:
+    """Per item and sale day: unit price, the previous sale day's price and the relative change."""
     daily = daily_price_by_item(df)
     w = Window.partitionBy("pum_name").orderBy("sale_date")
     out = daily.select(
@@ -117,6 +124,9 @@ def item_price_moving_average(df: DataFrame, days: int = 7) -> DataFrame:
 
 
 def price_volatility_by_item(df: DataFrame) -> DataFrame:
+    """Per item and month: days with a price, mean, sample standard deviation and coefficient of
+    variation of the daily price.
+    """
     daily = daily_price_by_item(df).where(F.col("unit_price").isNotNull())
     out = daily.groupBy("pum_name", month_key("sale_date").alias("month")).agg(
         F.count(F.lit(1)).alias("days"), F.avg("unit_price").alias("mean_price"),
@@ -130,6 +140,7 @@ def _grade_price(amt, qty):
 
 
 def grade_price_spread(df: DataFrame) -> DataFrame:
+    """Per sale day and item with both grades sold: top-grade and bottom-grade unit price and their ratio."""
     lv = F.col("lvNm")
     out = dated(df).groupBy(F.col("saleDate").alias("sale_date"), F.col("pumName").alias("pum_name")).agg(
         F.sum(F.when(lv == TOP_GRADE, F.col("totAmt"))).alias("ta"), F.sum(F.when(lv == TOP_GRADE, F.col("totQty"))).alias("tq"),
@@ -171,6 +182,7 @@ def auction_hot_item_skew(df: DataFrame) -> DataFrame:
 
 
 def duplicate_lot_report(df: DataFrame) -> DataFrame:
+    """Records landed more than once in identical form (NULLs equal), with their number of copies."""
     return df.groupBy(*LOT_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
@@ -280,4 +292,5 @@ run_stratified_lot_sample = _job(stratified_lot_sample)
 
 
 def run_landed_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and distinct rows per landed period of the auction and calendar tables."""
     return landed_row_counts(lots(spark, tables_dir), read_table(spark, tables_dir, "school_events"))

@@ -110,10 +110,12 @@ BLOCKS = {
 
 
 def names() -> list[str]:
+    """Names of the queries that have reference SQL."""
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
 
 
 def reference_sql(name: str) -> str:
+    """The DuckDB SQL for ``name``, with its shared CTE blocks prepended."""
     text = resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
     first, _, body = text.partition("\n")
     if not first.startswith("-- uses:"):

@@ -35,5 +35,6 @@ def write_csv_snapshot(df: DataFrame, root: str) -> str:
 
 
 def read_csv_snapshot(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Read a snapshot back with every column as text, restoring '' and NULL."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)

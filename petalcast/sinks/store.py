@@ -26,6 +26,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
@@ -41,6 +42,7 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
 
 
 def read_marker(spark: SparkSession, path: str) -> str:
+    """First line of a marker file."""
     fs, p = _fs(spark, path)
     stream = fs.open(p)
     try:
@@ -66,6 +68,7 @@ def list_versions(spark: SparkSession, root: str, require: str = "_SUCCESS") ->
 
 
 def version_path(root: str, version: int) -> str:
+    """Folder of one version of ``root``."""
     return f"{root.rstrip('/')}/{VERSION_PREFIX}{version:020d}"
 
 
@@ -93,6 +96,7 @@ def write_version(df: DataFrame, root: str, version: int | None = None, partitio
 
 
 def latest_path(spark: SparkSession, root: str, require: str = "_SUCCESS") -> str | None:
+    """Folder of the latest finished version of ``root``, or ``None``."""
     versions = list_versions(spark, root, require)
     return version_path(root, versions[-1]) if versions else None
 

@@ -149,7 +149,9 @@ def landed_auction_items(pages: DataFrame) -> DataFrame:
 
 
 def day_status(pages: DataFrame) -> DataFrame:
-    """Per base_date: runs, failed runs, the published run and whether the day is published, empty or failed."""
+    """Per base_date: runs, failed runs, the published run and whether the day is published, empty or
+    failed.
+    """
     status = run_status(parse_pages(pages))
     per_day = status.groupBy("base_date").agg(
         F.count(F.lit(1)).alias("runs"),

@@ -63,14 +63,17 @@ def graduation_counts_checked(raw: DataFrame) -> DataFrame:
 
 
 def good_event_list(checked: DataFrame) -> DataFrame:
+    """Rows of the checked event list that type cleanly."""
     return checked.where(F.size("reasons") == 0).select("event_date", "event_name", "event_count")
 
 
 def good_graduation_counts(checked: DataFrame) -> DataFrame:
+    """Rows of the checked graduation counts that type cleanly."""
     return checked.where(F.size("reasons") == 0).select("date", "event_count")
 
 
 def event_list_rejects(checked: DataFrame) -> DataFrame:
+    """Event-list rows that fail typing, as stored, with their reasons."""
     return checked.where(F.size("reasons") > 0).select(
         F.col("raw_event_date").alias("event_date"), "event_name",
         F.col("raw_event_count").alias("event_count"), "reasons",
@@ -78,6 +81,7 @@ def event_list_rejects(checked: DataFrame) -> DataFrame:
 
 
 def graduation_counts_rejects(checked: DataFrame) -> DataFrame:
+    """Graduation-count rows that fail typing, as stored, with their reasons."""
     return checked.where(F.size("reasons") > 0).select(
         F.col("raw_date").alias("date"), F.col("raw_event_count").alias("event_count"), "reasons",
     )

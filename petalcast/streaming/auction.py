@@ -30,6 +30,9 @@ ITEM_COLUMNS = ("base_date", "run_id", "flower_gubn", "current_page", "item_pos"
 
 
 def publish_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+    """foreachBatch handler: store raw pages, re-decide touched days, land published items and record
+    the decisions.
+    """
     spark = batch.sparkSession
     C.write_batch_raw(batch, root, batch_id, "base_date")
     days = C.touched_keys(batch, "base_date")
@@ -53,6 +56,7 @@ def publish_batch(batch: DataFrame, batch_id: int, root: str) -> None:
 
 def run_stream(spark: SparkSession, source_dir: str, root: str, file_filter: str | None = None,
                max_files_per_trigger: int | None = None) -> None:
+    """Process every auction page file available in ``source_dir``, checkpointed under ``root``."""
     stream = C.read_stream(spark, source_dir, PAGE_SCHEMA, file_filter, max_files_per_trigger)
     C.run_until_caught_up(stream, lambda df, bid: publish_batch(df, bid, root), f"{root}/checkpoint", "auction_pages")
 

@@ -23,6 +23,9 @@ LIST_SCHEMA = T.StructType([T.StructField("event_date", T.DateType()), T.StructF
 
 
 def fold_batch(batch: DataFrame, batch_id: int, root: str, initial_counts: DataFrame, initial_list: DataFrame) -> None:
+    """foreachBatch handler: store raw rows, recount touched months and refold counts and event list
+    from the initial state.
+    """
     spark = batch.sparkSession
     C.write_batch_raw(batch, root, batch_id, "landed_month")
     raw = C.read_raw(spark, root, EVENT_SCHEMA, "landed_month", C.touched_keys(batch, "landed_month"))
@@ -34,11 +37,15 @@ def fold_batch(batch: DataFrame, batch_id: int, root: str, initial_counts: DataF
 
 
 def list_view(spark: SparkSession, root: str) -> DataFrame:
+    """The latest event-list state version."""
     latest = store.read_latest(spark, f"{root}/state/event_list")
     return latest if latest is not None else spark.createDataFrame([], LIST_SCHEMA)
 
 
 def run_incremental_event_refresh(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Stream the landed calendar rows of ``tables_dir`` into the counts and event list, and return the
+    final list.
+    """
     root = store_dir or new_run_dir(spark, "calendar-stream")
     initial_counts = CAL.stored_counts(read_table(spark, tables_dir, "graduation_counts"))
     initial_list = CAL.stored_event_list(read_table(spark, tables_dir, "event_list"))

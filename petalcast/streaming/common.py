@@ -70,6 +70,7 @@ def read_raw(spark: SparkSession, root: str, schema: T.StructType, key: str, val
 
 
 def write_decisions(decisions: DataFrame, root: str, batch_id: int) -> None:
+    """Decisions of one micro-batch; a replay rewrites the same folder."""
     decisions.write.mode("overwrite").parquet(f"{root}/decisions/batch_id={batch_id}")
 
 

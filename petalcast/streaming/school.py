@@ -31,6 +31,9 @@ SCHOOL_KEY = ["month6", "office_code", "school_code"]
 
 
 def land_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+    """foreachBatch handler: store raw pages, re-decide the current fetch per school in touched months,
+    land their rows.
+    """
     spark = batch.sparkSession
     batch = batch.withColumn("month6", F.substring("from_ymd", 1, 6))
     C.write_batch_raw(batch, root, batch_id, "month6")
@@ -51,6 +54,7 @@ def land_batch(batch: DataFrame, batch_id: int, root: str) -> None:
 
 
 def landed_view(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of every school-month's current complete fetch."""
     if not store.exists(spark, f"{root}/landed"):
         return spark.createDataFrame([], ROW_SCHEMA)
     current = C.latest_decisions(spark, root, SCHOOL_KEY).where(F.col("fetch_id").isNotNull())
@@ -63,6 +67,7 @@ def landed_view(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_school_page_stream(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Stream the school-calendar responses of ``tables_dir`` and return the landed rows."""
     root = store_dir or new_run_dir(spark, "school-stream")
     stream = C.read_stream(spark, tables_dir, PAGE_SCHEMA, "school_schedule_pages.parquet")
     C.run_until_caught_up(stream, lambda df, bid: land_batch(df, bid, root), f"{root}/checkpoint", "school_pages")

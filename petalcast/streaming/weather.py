@@ -27,6 +27,7 @@ HISTORY_SCHEMA = T.StructType([T.StructField("stn_id", T.LongType())] + [T.Struc
 
 
 def update_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+    """foreachBatch handler: store raw responses by station and rebuild the history of touched stations."""
     spark = batch.sparkSession
     C.write_batch_raw(batch, root, batch_id, "stn_id")
     raw = C.read_raw(spark, root, PAGE_SCHEMA, "stn_id", C.touched_keys(batch, "stn_id"))
@@ -35,6 +36,7 @@ def update_batch(batch: DataFrame, batch_id: int, root: str) -> None:
 
 
 def history_view(spark: SparkSession, root: str) -> DataFrame:
+    """The maintained weather history."""
     if not store.exists(spark, f"{root}/history"):
         return spark.createDataFrame([], HISTORY_SCHEMA)
     return spark.read.parquet(f"{root}/history").select(*HISTORY_SCHEMA.fieldNames())
