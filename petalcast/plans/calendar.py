@@ -393,8 +393,22 @@ def run_monthly_calendar_refresh(spark: SparkSession, tables_dir: str, store_dir
     replace the typed event table after validation.  Steps run in this order."""
     root = _root(spark, store_dir)
     d = to_py_date(run_date)
-    landed = run_ingest_school_schedule(spark, tables_dir, root, d.strftime("%Y-%m"))
-    counts = write_counts_state(daily_graduation_counts(landed, counts_state(spark, tables_dir, root), d), root)
-    new_list = write_list_state(event_list_update(counts, list_state(spark, tables_dir, root)), root)
-    store.write_version(new_list.where(F.col("event_date").isNotNull()), f"{root}/tables/event_list")
+    with store.exclusive(spark, f"{root}/_monthly_calendar_refresh.lock"):
+        landed = run_ingest_school_schedule(spark, tables_dir, root, d.strftime("%Y-%m"))
+        counts = write_counts_state(daily_graduation_counts(landed, counts_state(spark, tables_dir, root), d), root)
+        new_list = write_list_state(event_list_update(counts, list_state(spark, tables_dir, root)), root)
+        validate_event_list(new_list)
+        store.write_version(new_list, f"{root}/tables/event_list")
     return new_list
+
+
+def validate_event_list(events: DataFrame) -> None:
+    """The typed event table's invariants: a date on every row, one row per date, positive counts."""
+    bad = events.agg(
+        F.sum(F.when(F.col("event_date").isNull(), 1).otherwise(0)).alias("no_date"),
+        (F.count(F.lit(1)) - F.countDistinct("event_date")).alias("repeated"),
+        F.sum(F.when(~(F.col("event_count") > 0), 1).otherwise(0)).alias("not_positive"),
+    ).first()
+    problems = {k: v for k, v in bad.asDict().items() if v}
+    if problems:
+        raise ValueError(f"event list fails validation, table not replaced: {problems}")

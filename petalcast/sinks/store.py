@@ -9,6 +9,7 @@ Nothing here deletes data.
 
 from __future__ import annotations
 
+import contextlib
 import re
 import time
 
@@ -128,3 +129,21 @@ def replace_partition(df: DataFrame, root: str, column: str, value: str) -> str:
     path = f"{root.rstrip('/')}/{column}={value}"
     df.drop(column).write.mode("overwrite").parquet(path)
     return path
+
+
+class AlreadyRunning(RuntimeError):
+    """Another run holds the lock of this job."""
+
+
+@contextlib.contextmanager
+def exclusive(spark: SparkSession, lock_path: str):
+    """One run at a time: create ``lock_path`` atomically, fail if it exists, and remove it (the
+    file this run created) when the run ends.  A run killed without cleanup leaves the lock
+    behind; remove it by hand once no run is active."""
+    fs, p = _fs(spark, lock_path)
+    if not fs.createNewFile(p):
+        raise AlreadyRunning(f"{lock_path} exists: another run is in progress")
+    try:
+        yield
+    finally:
+        fs.delete(p, False)

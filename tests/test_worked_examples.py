@@ -119,3 +119,20 @@ def test_backfill_matches_replay_on_dirty_tables(spark):
     one_job = calendar.backfill(subset, counts, stored)
     assert {tuple(r) for r in one_job[1].collect()} == {tuple(r) for r in replay[1].collect()}
     assert {tuple(r) for r in one_job[0].collect()} == {tuple(r) for r in replay[0].collect()}
+
+
+def test_monthly_refresh_runs_one_at_a_time(spark, store_dir):
+    import os
+
+    import pytest
+
+    from petalcast.sinks import store
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    lock = f"{store_dir}/_monthly_calendar_refresh.lock"
+    with store.exclusive(spark, lock):
+        with pytest.raises(store.AlreadyRunning):
+            calendar.run_monthly_calendar_refresh(spark, tables, store_dir)
+    result = calendar.run_monthly_calendar_refresh(spark, tables, store_dir)
+    assert result.count() == result.select("event_date").distinct().count()
+    assert not store.exists(spark, lock)
