@@ -215,6 +215,41 @@ def school_level_graduation_dates(events: DataFrame) -> DataFrame:
         F.countDistinct(F.when(F.month("d") == 1, F.col("school"))).alias("jan_schools"))
 
 
+def graduation_price_lift(events: DataFrame, lots: DataFrame, days: int = 7, lag_days: int = 28) -> DataFrame:
+    """Per education office and year: its peak graduation day (most ceremony entries, rehearsals
+    excluded, ties to the earlier day) and, per item, the weighted unit price in the ``2*days``
+    days around it versus the same weekdays ``lag_days`` earlier.
+
+    Peaks are few (offices x years); each is expanded to its calendar days and equi-joined with
+    the per-(day, item) sales aggregate.
+    """
+    from pyspark.sql import Window
+
+    from petalcast.functions.numbers import ratio
+
+    detail = in_landed_month(graduation_event_detail(events)).where(~F.col("rehearsal"))
+    per_day = detail.groupBy("office_code", F.year("event_date").alias("year"), "event_date").agg(
+        F.count(F.lit(1)).alias("peak_entries"))
+    w = Window.partitionBy("office_code", "year").orderBy(F.col("peak_entries").desc(), F.col("event_date").asc())
+    peaks = per_day.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(
+        "office_code", "year", F.col("event_date").alias("peak_date"), "peak_entries")
+    offsets = F.sequence(F.lit(-days), F.lit(days - 1))
+    season = peaks.select("*", F.explode(offsets).alias("off")).select(
+        "*", F.date_add("peak_date", F.col("off")).alias("date"), F.lit(True).alias("in_season"))
+    baseline = peaks.select("*", F.explode(offsets).alias("off")).select(
+        "*", F.date_add("peak_date", F.col("off") - lag_days).alias("date"), F.lit(False).alias("in_season"))
+    windows = season.unionByName(baseline)
+    sales = lots.where(F.col("saleDate").isNotNull()).groupBy(F.col("saleDate").alias("date"), F.col("pumName").alias("pum_name")).agg(
+        F.sum("totAmt").alias("amt"), F.sum("totQty").alias("qty"))
+    j = windows.join(sales, "date")
+    g = j.groupBy("office_code", "year", "peak_date", "peak_entries", "pum_name").agg(
+        F.sum(F.when(F.col("in_season"), F.col("amt"))).alias("sa"), F.sum(F.when(F.col("in_season"), F.col("qty"))).alias("sq"),
+        F.sum(F.when(~F.col("in_season"), F.col("amt"))).alias("ba"), F.sum(F.when(~F.col("in_season"), F.col("qty"))).alias("bq"))
+    out = g.select("office_code", F.col("year").cast("int"), "peak_date", "peak_entries", "pum_name",
+                   ratio("sa", "sq").alias("season_price"), ratio("ba", "bq").alias("baseline_price"))
+    return out.withColumn("lift", ratio("season_price", "baseline_price") - F.lit(1.0))
+
+
 # Jobs ---------------------------------------------------------------------------------------------
 
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -412,3 +447,8 @@ def validate_event_list(events: DataFrame) -> None:
     problems = {k: v for k, v in bad.asDict().items() if v}
     if problems:
         raise ValueError(f"event list fails validation, table not replaced: {problems}")
+
+
+def run_graduation_price_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item prices around each office's peak graduation day versus four weeks earlier."""
+    return graduation_price_lift(_events(spark, tables_dir), read_table(spark, tables_dir, "auction_lots"))
