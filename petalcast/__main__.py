@@ -15,6 +15,16 @@ from pyspark.sql import SparkSession
 from petalcast import jobs
 
 
+def _value(text: str):
+    """Integers and decimals become numbers; dates and everything else stay text."""
+    for kind in (int, float):
+        try:
+            return kind(text)
+        except ValueError:
+            pass
+    return text
+
+
 def main(argv: list[str] | None = None) -> int:
     """Parse the command line and run one job."""
     parser = argparse.ArgumentParser(prog="petalcast")
@@ -30,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     if not args.tables_dir:
         parser.error("tables_dir is required")
     fn = jobs.find(args.job)
-    kwargs = dict(p.split("=", 1) for p in args.param)
+    kwargs = {k: _value(v) for k, v in (p.split("=", 1) for p in args.param)}
     if args.store:
         if "store_dir" not in inspect.signature(fn).parameters:
             parser.error(f"{args.job} writes nothing; --store does not apply")

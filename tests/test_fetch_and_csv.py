@@ -145,3 +145,13 @@ def test_unlanded_month_is_an_error(spark, store_dir):
 
     with pytest.raises(calendar.MonthNotLanded):
         calendar.run_daily_graduation_counts(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), store_dir, run_date="2030-01-01")
+
+
+def test_command_line_runs_a_job_with_parameters(spark, store_dir):
+    from petalcast.__main__ import _value, main
+
+    assert (_value("10"), _value("0.5"), _value("2024-02-01")) == (10, 0.5, "2024-02-01")
+    out = os.path.join(store_dir, "out")
+    assert main(["load_event_list", os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "--store", store_dir,
+                 "--param", "budget=10", "--out", out]) == 0
+    assert spark.read.parquet(out).count() > 0
