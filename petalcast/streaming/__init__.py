@@ -11,4 +11,8 @@ processing-time trigger), and a ``foreachBatch`` handler that
 
 Readers join the landed data with the latest decision per key, so a key can be replaced (or
 emptied) by a later batch without deleting anything, and arrival order does not matter.
+
+Land every file under a new name: the file source remembers names it has read and ignores a
+file rewritten in place.  To restate a period, land the new responses as new files (they win by
+fetch time) or rerun the batch job for it.
 """
