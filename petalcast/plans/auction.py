@@ -125,9 +125,10 @@ def run_auction_store_refresh(spark: SparkSession, tables_dir: str, store_dir: s
     published = items.select(F.col("base_date").alias("saleDate"), *A.LOT_COLUMNS[1:]).select(*A.LOT_COLUMNS)
     sales_root = f"{root}/sales_store"
     if not store.exists(spark, sales_root):
-        # first run: the store starts as the current landed table, one partition per sale day
+        # first run: the store starts as the current landed table, one partition per sale day,
+        # written from the input splits as they are (no shuffle of the whole table)
         seed = lots.withColumn("_part", F.coalesce(F.col("saleDate").cast("string"), F.lit("none")))
-        store.replace_partitions(seed, sales_root, ["_part"])
+        store.replace_partitions(seed, sales_root, ["_part"], rebalance=False)
     staged = store.write_version(published.withColumn("issues", lot_issues()), f"{root}/staged_publish")
     staged_df = spark.read.parquet(staged)
     bad_days = staged_df.where(F.col("saleDate").isNull()).limit(1).count()
