@@ -62,11 +62,11 @@ def daily_price_and_event_list(lots: DataFrame, events: DataFrame, **params) ->
         sales["totAmt"], sales["totQty"], ev["event_name"], ev["modified_event_count"])
 
 
-def daily_event_weight(lots: DataFrame, events: DataFrame) -> DataFrame:
+def daily_event_weight(lots: DataFrame, events: DataFrame, **event_params) -> DataFrame:
     """Per day: revenue beside the day's event weight, each event counted once."""
     sales = lots.where(F.col("saleDate").isNotNull()).groupBy(F.col("saleDate").alias("date")).agg(
         F.sum("totAmt").alias("tot_amt"))
-    ev = weighted_events(events).groupBy(F.col("event_date").alias("date")).agg(
+    ev = weighted_events(events, **event_params).groupBy(F.col("event_date").alias("date")).agg(
         F.sum("modified_event_count").alias("event_weight"), F.count(F.lit(1)).alias("events"))
     return sales.join(ev, "date", "full").select(
         "date", "tot_amt", "event_weight", F.coalesce("events", F.lit(0)).cast("bigint").alias("events"))
@@ -217,20 +217,20 @@ def run_daily_price_and_temp(spark: SparkSession, tables_dir: str, store_dir: st
     return spark.read.parquet(store.write_version(mart, f"{root}/daily_price_and_temp"))
 
 
-def run_daily_price_and_event_list(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+def run_daily_price_and_event_list(spark: SparkSession, tables_dir: str, store_dir: str | None = None, **event_params) -> DataFrame:
     """Build the price-and-event mart from the typed event list (bad-row budget enforced) and replace
     its table.
     """
     lots = read_table(spark, tables_dir, "auction_lots")
     root = store_dir or new_run_dir(spark, "marts")
-    mart = daily_price_and_event_list(lots, typed_events(spark, tables_dir, budget=10))
+    mart = daily_price_and_event_list(lots, typed_events(spark, tables_dir, budget=10), **event_params)
     return spark.read.parquet(store.write_version(mart, f"{root}/daily_price_and_event_list"))
 
 
 MART_NAMES = ("daily_avg_temp", "daily_price_and_temp", "daily_price_and_event_list")
 
 
-def run_daily_mart_refresh(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+def run_daily_mart_refresh(spark: SparkSession, tables_dir: str, store_dir: str | None = None, **event_params) -> DataFrame:
     """Rebuild all three marts as one release: each is written into the same new version folder and
     the release marker is written only after all three succeeded, so readers never see a mix."""
     lots, history = load_inputs(spark, tables_dir)
@@ -238,7 +238,7 @@ def run_daily_mart_refresh(spark: SparkSession, tables_dir: str, store_dir: str
     marts = {
         "daily_avg_temp": avg_temp,
         "daily_price_and_temp": daily_price_and_temp(lots, avg_temp),
-        "daily_price_and_event_list": daily_price_and_event_list(lots, typed_events(spark, tables_dir, budget=10)),
+        "daily_price_and_event_list": daily_price_and_event_list(lots, typed_events(spark, tables_dir, budget=10), **event_params),
     }
     root = f"{store_dir or new_run_dir(spark, 'marts')}/marts"
     release = store.version_path(root, store.next_version(spark, root))
@@ -259,9 +259,9 @@ def read_released_mart(spark: SparkSession, store_dir: str, name: str) -> DataFr
     return spark.read.parquet(f"{path}/{name}") if path else None
 
 
-def run_daily_event_weight(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_daily_event_weight(spark: SparkSession, tables_dir: str, **event_params) -> DataFrame:
     """Per day: revenue beside the day's total event weight, each event counted once."""
-    return daily_event_weight(read_table(spark, tables_dir, "auction_lots"), typed_events(spark, tables_dir))
+    return daily_event_weight(read_table(spark, tables_dir, "auction_lots"), typed_events(spark, tables_dir), **event_params)
 
 
 def run_monthly_price_and_temp(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -136,3 +136,12 @@ def test_monthly_refresh_runs_one_at_a_time(spark, store_dir):
     result = calendar.run_monthly_calendar_refresh(spark, tables, store_dir)
     assert result.count() == result.select("event_date").distinct().count()
     assert not store.exists(spark, lock)
+
+
+def test_event_parameters_reach_the_mart(spark, store_dir):
+    import os
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    default = marts.run_daily_price_and_event_list(spark, tables, store_dir).where("event_name IS NOT NULL").count()
+    none_cut = marts.run_daily_price_and_event_list(spark, tables, store_dir, cutoff="2000-01-01").where("event_name IS NOT NULL").count()
+    assert default > 0 and none_cut == 0
