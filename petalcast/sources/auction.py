@@ -136,7 +136,7 @@ def published_items(parsed: DataFrame, published: DataFrame) -> DataFrame:
         F.col("current_page").cast("int").alias("current_page"),
         F.col("item_pos").cast("int").alias("item_pos"),
         iso_date(item["saleDate"]).alias("saleDate"),
-        json_long(item["flowerGubn"]).cast("int").alias("flowerGubn"),
+        json_long(item["flowerGubn"]).try_cast("int").alias("flowerGubn"),
         *[item[c].alias(c) for c in ITEM_TEXT_FIELDS],
         *[json_long(item[c]).alias(c) for c in ITEM_LONG_FIELDS],
     )
