@@ -13,6 +13,7 @@ from petalcast.functions.numbers import (
     decimal_double,
     json_long,
     ratio,
+    ratio_of_nonzero,
     ratio_or_fail,
     strict_long,
 )
@@ -30,6 +31,7 @@ __all__ = [
     "normalize_name",
     "previous_day",
     "ratio",
+    "ratio_of_nonzero",
     "ratio_or_fail",
     "strict_long",
 ]

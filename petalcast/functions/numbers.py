@@ -37,6 +37,12 @@ def ratio(num, den) -> Column:
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))
 
 
+def ratio_of_nonzero(num, den) -> Column:
+    """``num / den``, NULL when either side is NULL or 0 (a price needs both sums)."""
+    num, den = _col(num), _col(den)
+    return F.when((num != 0) & (den != 0), ratio(num, den))
+
+
 def ratio_or_fail(num, den, message: str) -> Column:
     """``num / den`` that fails the job when the divisor is exactly 0, whatever the ANSI setting."""
     den = _col(den)

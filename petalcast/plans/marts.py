@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petalcast.functions.numbers import ratio, ratio_or_fail
+from petalcast.functions.numbers import ratio, ratio_of_nonzero, ratio_or_fail
 from petalcast.session import new_run_dir, read_table, spread
 from petalcast.sinks import store
 from petalcast.sources import weather as W
@@ -82,7 +82,7 @@ def monthly_price_and_temp(lots: DataFrame, avg_temp: DataFrame) -> DataFrame:
         F.date_format("date", "yyyy-MM").alias("month")).agg(F.count(F.lit(1)).alias("temp_days"), F.avg("avg_temp").alias("mean_temp"))
     joined = sales.join(temp, "month", "full")
     return joined.select(
-        "month", F.coalesce("sale_days", F.lit(0)).cast("bigint").alias("sale_days"), ratio("_a", "_q").alias("unit_price"),
+        "month", F.coalesce("sale_days", F.lit(0)).cast("bigint").alias("sale_days"), ratio_of_nonzero("_a", "_q").alias("unit_price"),
         F.coalesce("temp_days", F.lit(0)).cast("bigint").alias("temp_days"), "mean_temp")
 
 
@@ -155,7 +155,8 @@ def event_window_price_effect(lots: DataFrame, events: DataFrame, days: int = 7)
     g = j.groupBy("event_date", "event_name").agg(
         F.sum(F.when(before, F.col("amt"))).alias("ba"), F.sum(F.when(before, F.col("qty"))).alias("bq"),
         F.sum(F.when(after, F.col("amt"))).alias("aa"), F.sum(F.when(after, F.col("qty"))).alias("aq"))
-    out = g.select("event_date", "event_name", ratio("ba", "bq").alias("before_price"), ratio("aa", "aq").alias("after_price"))
+    out = g.select("event_date", "event_name", ratio_of_nonzero("ba", "bq").alias("before_price"),
+                   ratio_of_nonzero("aa", "aq").alias("after_price"))
     return out.withColumn("lift", ratio("after_price", "before_price") - F.lit(1.0))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from petalcast.functions.dates import month_key
-from petalcast.functions.numbers import ratio
+from petalcast.functions.numbers import ratio, ratio_of_nonzero
 from petalcast.functions.text import normalize_name
 from petalcast.session import read_table
 from petalcast.sources.auction import LOT_COLUMNS
@@ -85,7 +85,7 @@ def weekday_price_profile(df: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lots"), F.countDistinct("saleDate").alias("sale_days"),
         F.sum("totAmt").alias("_amt"), F.sum("totQty").alias("_qty"),
     )
-    return out.select("weekday", "flower_gubn", "lots", "sale_days", ratio("_amt", "_qty").alias("unit_price"))
+    return out.select("weekday", "flower_gubn", "lots", "sale_days", ratio_of_nonzero("_amt", "_qty").alias("unit_price"))
 
 
 def top_items_monthly(df: DataFrame, k: int = 5) -> DataFrame:
@@ -119,7 +119,7 @@ def item_price_moving_average(df: DataFrame, days: int = 7) -> DataFrame:
     return daily.select(
         "pum_name", "sale_date",
         F.count(F.lit(1)).over(w).alias("days_in_window"),
-        ratio(F.sum("amt").over(w), F.sum("qty").over(w)).alias("ma7_price"),
+        ratio_of_nonzero(F.sum("amt").over(w), F.sum("qty").over(w)).alias("ma7_price"),
     )
 
 
@@ -136,7 +136,7 @@ def price_volatility_by_item(df: DataFrame) -> DataFrame:
 
 
 def _grade_price(amt, qty):
-    return F.when((amt != 0) & (qty != 0), ratio(amt, qty))
+    return ratio_of_nonzero(amt, qty)
 
 
 def grade_price_spread(df: DataFrame) -> DataFrame:

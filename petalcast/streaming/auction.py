@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from petalcast.functions.numbers import ratio
+from petalcast.functions.numbers import ratio_of_nonzero
 from petalcast.session import new_run_dir, spread
 from petalcast.sinks import store
 from petalcast.sources import auction as A
@@ -77,7 +77,7 @@ def totals_view(spark: SparkSession, root: str) -> DataFrame:
     current = C.latest_decisions(spark, root, ["base_date"]).where(F.col("run_id").isNotNull() & (F.col("lots") > 0))
     return current.select(
         F.to_date("base_date").alias("base_date"), "run_id", "lots", "tot_amt", "tot_qty",
-        ratio("tot_amt", "tot_qty").alias("unit_price"))
+        ratio_of_nonzero("tot_amt", "tot_qty").alias("unit_price"))
 
 
 def _item_schema() -> T.StructType:

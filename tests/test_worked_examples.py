@@ -145,3 +145,11 @@ def test_event_parameters_reach_the_mart(spark, store_dir):
     default = marts.run_daily_price_and_event_list(spark, tables, store_dir).where("event_name IS NOT NULL").count()
     none_cut = marts.run_daily_price_and_event_list(spark, tables, store_dir, cutoff="2000-01-01").where("event_name IS NOT NULL").count()
     assert default > 0 and none_cut == 0
+
+
+def test_zero_revenue_price_rules(spark):
+    from petalcast.plans import sales
+
+    df = lots(spark, [("2024-01-02", 0, 5), ("2024-01-02", 0, 3)])
+    assert sales.daily_sales_totals(df).first().unit_price == 0.0  # only a zero quantity makes it NULL
+    assert sales.weekday_price_profile(df).first().unit_price is None  # a price needs both sums non-zero
