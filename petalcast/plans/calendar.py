@@ -389,12 +389,15 @@ def _failed_schools_message(missing: DataFrame) -> str:
     return "no complete fetch for school(s): " + ", ".join(sample)
 
 
-def school_month_rows(pages: DataFrame, month: str | None = None) -> DataFrame:
-    """Landed rows of the kept fetches (one month when ``month`` is ``yyyy-MM``); fails naming the
-    schools that have no complete fetch."""
-    if month is not None:
-        pages = pages.where(F.substring("from_ymd", 1, 6) == month.replace("-", ""))
-    parsed = S.parse_pages(spread(pages)).persist(StorageLevel.MEMORY_AND_DISK)
+def month_pages(pages: DataFrame, month: str | None = None) -> DataFrame:
+    """Responses of one month (``yyyy-MM``, matched on the request's start day), or all."""
+    if month is None:
+        return pages
+    return pages.where(F.substring("from_ymd", 1, 6) == month.replace("-", ""))
+
+
+def rows_of_parsed(parsed: DataFrame) -> DataFrame:
+    """Landed rows of the kept fetches; fails naming the schools without a complete fetch."""
     fetches = S.kept_fetches(parsed)
     missing = S.schools_without_complete_fetch(fetches)
     if missing.limit(1).count():
@@ -402,11 +405,21 @@ def school_month_rows(pages: DataFrame, month: str | None = None) -> DataFrame:
     return S.calendar_rows(parsed, S.latest_complete(fetches))
 
 
+def school_month_rows(pages: DataFrame, month: str | None = None) -> DataFrame:
+    """Landed rows of the kept fetches (one month when ``month`` is ``yyyy-MM``); fails naming the
+    schools that have no complete fetch."""
+    return rows_of_parsed(S.parse_pages(spread(month_pages(pages, month))))
+
+
 def run_ingest_school_schedule(spark: SparkSession, tables_dir: str, store_dir: str | None = None, month: str = "2024-02") -> DataFrame:
     """Land one month of school responses, replacing the month partition even with zero rows."""
     root = _root(spark, store_dir)
-    rows = school_month_rows(read_table(spark, tables_dir, "school_schedule_pages"), month)
-    path = store.replace_partition(rows, f"{root}/landed_school_events", "landed_month", month)
+    pages = month_pages(read_table(spark, tables_dir, "school_schedule_pages"), month)
+    parsed = S.parse_pages(spread(pages)).persist(StorageLevel.MEMORY_AND_DISK)  # read by two branches
+    try:
+        path = store.replace_partition(rows_of_parsed(parsed), f"{root}/landed_school_events", "landed_month", month)
+    finally:
+        parsed.unpersist()
     landed = spark.read.parquet(path).select(F.lit(month).alias("landed_month"), *S.EVENT_COLUMNS)
     log.info("school calendar %s: landed %d rows", month, landed.count())
     return landed
@@ -415,10 +428,14 @@ def run_ingest_school_schedule(spark: SparkSession, tables_dir: str, store_dir:
 def run_school_schedule_backfill(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Every month of responses in one job, one landed partition per month."""
     root = _root(spark, store_dir)
-    rows = school_month_rows(read_table(spark, tables_dir, "school_schedule_pages"))
-    store.replace_partitions(rows, f"{root}/landed_school_events", ["landed_month"])
-    if not store.exists(spark, f"{root}/landed_school_events"):
-        return rows.limit(0)
+    parsed = S.parse_pages(spread(read_table(spark, tables_dir, "school_schedule_pages"))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = rows_of_parsed(parsed)
+        store.replace_partitions(rows, f"{root}/landed_school_events", ["landed_month"])
+        if not store.exists(spark, f"{root}/landed_school_events"):  # no month had rows
+            return spark.createDataFrame([], rows.schema)
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(f"{root}/landed_school_events").select(*S.LANDED_COLUMNS)
 
 
