@@ -35,8 +35,14 @@ def run_ingest_auction_pages(spark: SparkSession, tables_dir: str, store_dir: st
     A day with zero published items or only failed runs writes nothing.  Rows landed per day are
     written beside the data as a small report table.
     """
-    root = store_dir or new_run_dir(spark, "auction")
-    raw = land_raw_pages(pages(spark, tables_dir), root)
+    return ingest_auction_frame(pages(spark, tables_dir), store_dir or new_run_dir(spark, "auction"))
+
+
+def ingest_auction_frame(raw_pages: DataFrame, root: str) -> DataFrame:
+    """Ingest auction pages given as a DataFrame (recorded, or just fetched by
+    ``sources.http.fetch_auction_pages``): store them once, parse from the stored copy, publish."""
+    spark = raw_pages.sparkSession
+    raw = land_raw_pages(raw_pages, root)
     parsed = A.parse_pages(spread(raw)).persist(StorageLevel.MEMORY_AND_DISK)  # read by two branches
     try:
         published = A.published_runs(A.run_status(parsed))

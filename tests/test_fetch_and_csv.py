@@ -155,3 +155,11 @@ def test_command_line_runs_a_job_with_parameters(spark, store_dir):
     assert main(["load_event_list", os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "--store", store_dir,
                  "--param", "budget=10", "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_fetched_pages_go_through_the_ingest(spark, store_dir):
+    from petalcast.plans import auction
+
+    pages = http.fetch_auction_pages(requests(spark, run_id=7), RecordedAuction({1: 4, 2: 1, 3: 0, 4: 2}), page_size=3)
+    landed = auction.ingest_auction_frame(pages, store_dir)
+    assert landed.count() == 7 and {r.run_id for r in landed.select("run_id").collect()} == {7}
