@@ -413,8 +413,16 @@ def school_month_rows(pages: DataFrame, month: str | None = None) -> DataFrame:
 
 def run_ingest_school_schedule(spark: SparkSession, tables_dir: str, store_dir: str | None = None, month: str = "2024-02") -> DataFrame:
     """Land one month of school responses, replacing the month partition even with zero rows."""
-    root = _root(spark, store_dir)
-    pages = month_pages(read_table(spark, tables_dir, "school_schedule_pages"), month)
+    return land_school_frame(read_table(spark, tables_dir, "school_schedule_pages"), _root(spark, store_dir), month)
+
+
+def land_school_frame(raw_pages: DataFrame, root: str, month: str) -> DataFrame:
+    """Land one month of school responses given as a DataFrame (recorded, or just fetched by
+    ``sources.http.fetch_school_pages``), replacing the month partition even with zero rows."""
+    spark = raw_pages.sparkSession
+    # store the responses once: a recomputed partition then re-reads storage, never the API
+    raw_path = store.write_version(month_pages(raw_pages, month), f"{root}/raw_school_pages/month={month}")
+    pages = spark.read.parquet(raw_path)
     parsed = S.parse_pages(spread(pages)).persist(StorageLevel.MEMORY_AND_DISK)  # read by two branches
     try:
         path = store.replace_partition(rows_of_parsed(parsed), f"{root}/landed_school_events", "landed_month", month)

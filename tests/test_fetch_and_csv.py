@@ -163,3 +163,12 @@ def test_fetched_pages_go_through_the_ingest(spark, store_dir):
     pages = http.fetch_auction_pages(requests(spark, run_id=7), RecordedAuction({1: 4, 2: 1, 3: 0, 4: 2}), page_size=3)
     landed = auction.ingest_auction_frame(pages, store_dir)
     assert landed.count() == 7 and {r.run_id for r in landed.select("run_id").collect()} == {7}
+
+
+def test_fetched_school_pages_land_a_month(spark, store_dir):
+    from petalcast.plans import calendar
+
+    codes = spark.createDataFrame([("J10", "7000001"), ("J10", "7000002")], "office_code string, school_code string")
+    pages = http.fetch_school_pages(S.fetch_plan(codes, "2024-02-01"), RecordedSchool(6), page_size=5)
+    landed = calendar.land_school_frame(pages, store_dir, "2024-02")
+    assert landed.count() == 6 and {r.landed_month for r in landed.select("landed_month").collect()} == {"2024-02"}
