@@ -20,7 +20,7 @@ def pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def land_raw_pages(raw: DataFrame, root: str) -> DataFrame:
     """Store the raw responses once, by request day, and parse from the stored copy from then on."""
-    store.replace_partitions(raw, f"{root}/raw_auction_pages", ["base_date"], rebalance=False)
+    store.replace_partitions(raw, f"{root}/raw_auction_pages", ["base_date"], rebalance="auto")
     return raw.sparkSession.read.parquet(f"{root}/raw_auction_pages").select(*raw.columns)
 
 
@@ -131,10 +131,10 @@ def run_auction_store_refresh(spark: SparkSession, tables_dir: str, store_dir: s
     published = items.select(F.col("base_date").alias("saleDate"), *A.LOT_COLUMNS[1:]).select(*A.LOT_COLUMNS)
     sales_root = f"{root}/sales_store"
     if not store.exists(spark, sales_root):
-        # first run: the store starts as the current landed table, one partition per sale day,
-        # written from the input splits as they are (no shuffle of the whole table)
+        # first run: the store starts as the current landed table, one partition per sale day;
+        # a large table is written from its input splits as they are (no shuffle of the whole table)
         seed = lots.withColumn("_part", F.coalesce(F.col("saleDate").cast("string"), F.lit("none")))
-        store.replace_partitions(seed, sales_root, ["_part"], rebalance=False)
+        store.replace_partitions(seed, sales_root, ["_part"], rebalance="auto")
     staged = store.write_version(published.withColumn("issues", lot_issues()), f"{root}/staged_publish")
     staged_df = spark.read.parquet(staged)
     bad_days = staged_df.where(F.col("saleDate").isNull()).limit(1).count()
