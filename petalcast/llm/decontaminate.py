@@ -116,6 +116,12 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, keep: list[str],
         T.StructField("items", T.ArrayType(T.StringType())), T.StructField("spans", T.ArrayType(span))])
 
 
+def keep_clean(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
+    """``docs`` without those that hold any window of any benchmark item."""
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col(text_col).alias("text"))
+    return find_benchmark_text(rows, benchmark, ["doc"], **options).where("n_hit = 0").select("doc.*")
+
+
 def run_decontaminate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Look for every benchmark item in every document."""
     found = find_benchmark_text(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), ["doc_id"])

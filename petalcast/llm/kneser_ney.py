@@ -125,7 +125,7 @@ def score_texts(docs: DataFrame, log_p: np.ndarray, keep: list[str], text_col: s
 
 def judge_quality(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   lang_col: str = "lang", quantile: float = 0.99, slack: float = 1.1) -> DataFrame:
-    """Per document: doc_id, n_letters, perplexity, its language's limit, and ``kept``.
+    """Per document: doc_id, n_letters, perplexity, its language's limit, ``kept``, and the text's hash.
 
     ``trusted_ids`` has the doc_id of known good documents.  The limit is ``slack`` times the perplexity
     that the share ``quantile`` of a language's trusted documents stays below; languages without trusted
@@ -134,8 +134,9 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id
     """
     trusted = small_side(saved(trusted_ids.select(F.col("doc_id").alias("trusted_id")).where("trusted_id IS NOT NULL").distinct(), "trusted"))
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).join(
-        trusted, F.col("doc_id") == F.col("trusted_id"), "left").select("doc_id", "text", "lang", F.col("trusted_id").isNotNull().alias("trusted"))
-    scored = saved(score_texts(rows, fit(rows.where("trusted")), ["doc_id", "lang", "trusted"]), "perplexity")
+        trusted, F.col("doc_id") == F.col("trusted_id"), "left").select(
+        "doc_id", "text", "lang", F.xxhash64("text").alias("text_hash"), F.col("trusted_id").isNotNull().alias("trusted"))
+    scored = saved(score_texts(rows, fit(rows.where("trusted")), ["doc_id", "lang", "text_hash", "trusted"]), "perplexity")
     mean = scored.where("trusted").agg((F.sum("log_p") / F.sum("n_letters")).alias("m")).first()["m"] or 0.0
     perplexity = F.exp(-(F.col("log_p") + PRIOR_LETTERS * mean) / (F.col("n_letters") + PRIOR_LETTERS))
     scored = scored.withColumn("perplexity", perplexity)
@@ -145,7 +146,15 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id
     limits = saved(good.groupBy("lang").agg(bound.alias("limit")), "limits")
     limit = F.coalesce("limit", F.lit(overall if overall is not None else float("inf")))
     return scored.alias("d").join(limits.alias("l"), F.expr("d.lang <=> l.lang"), "left").select(
-        "doc_id", "n_letters", "perplexity", limit.alias("limit"), (F.col("perplexity") <= limit).alias("kept"))
+        "doc_id", "n_letters", "perplexity", limit.alias("limit"), (F.col("perplexity") <= limit).alias("kept"), "text_hash")
+
+
+def keep_good(docs: DataFrame, trusted_ids: DataFrame, **options) -> DataFrame:
+    """``docs`` (with doc_id, text and lang) without those that the model rejects."""
+    rejected = saved(judge_quality(docs, trusted_ids, **options).where("NOT kept").select(
+        F.col("doc_id").alias("rejected_id"), F.col("text_hash").alias("rejected_text")), "rejected")
+    same = F.expr("doc_id <=> rejected_id") & (F.xxhash64(docs["text"]) == F.col("rejected_text"))
+    return docs.join(small_side(rejected), same, "left_anti")
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:
@@ -155,4 +164,4 @@ def trusted_documents(labels: DataFrame) -> DataFrame:
 
 def run_kneser_ney(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge every document by a model of the well-labelled ones."""
-    return judge_quality(read_table(spark, tables_dir, "documents"), trusted_documents(read_table(spark, tables_dir, "labels")))
+    return judge_quality(read_table(spark, tables_dir, "documents"), trusted_documents(read_table(spark, tables_dir, "labels"))).drop("text_hash")

@@ -91,6 +91,12 @@ def with_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                                F.col(source_col).alias("source"), size.alias("size")), sized, **options)
 
 
+def repeat_documents(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` with each row as often as the mix takes it: not at all, once, or several times."""
+    mixed = with_copies(docs, **options).where("copies > 0")
+    return mixed.select("doc", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))).alias("copy")).select("doc.*")
+
+
 def _copies(rows: DataFrame, sized: DataFrame, seed: int = 17, **options) -> DataFrame:
     cuts = saved(source_cuts(sized, seed=seed, **options), "cuts")
     rank = sampling_rank(F.col("doc_id"), F.col("size"), F.col("mean_size"), seed)
