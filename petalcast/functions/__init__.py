@@ -1,37 +1 @@
-"""Column functions shared by the jobs (all JVM-side except ``normalize_name``)."""
-
-from petalcast.functions.dates import (
-    compact_date,
-    format_compact,
-    inclusive_day_count,
-    iso_date,
-    month_key,
-    month_window,
-    previous_day,
-)
-from petalcast.functions.numbers import (
-    decimal_double,
-    json_long,
-    ratio,
-    ratio_of_nonzero,
-    ratio_or_fail,
-    strict_long,
-)
-from petalcast.functions.text import normalize_name
-
-__all__ = [
-    "compact_date",
-    "decimal_double",
-    "format_compact",
-    "inclusive_day_count",
-    "iso_date",
-    "json_long",
-    "month_key",
-    "month_window",
-    "normalize_name",
-    "previous_day",
-    "ratio",
-    "ratio_of_nonzero",
-    "ratio_or_fail",
-    "strict_long",
-]
+"""Column functions shared by the jobs."""

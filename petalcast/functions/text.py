@@ -16,6 +16,12 @@ from pyspark.sql.functions import pandas_udf
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def strip_ws(c) -> Column:
+    """Remove outer ASCII white space (tabs and newlines too, unlike ``trim``)."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.regexp_replace(c, r"^\s+|\s+$", "")
+
+
 def nfc_collapse(value):
     """Unicode NFC, outer white space removed, inner white-space runs collapsed to one space."""
     if not isinstance(value, str):

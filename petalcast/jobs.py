@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from petalcast.plans import auction, calendar, marts, models, quality, sales, weather
+from petalcast.plans import auction, calendar, dashboard, marts, models, quality, sales, weather
 from petalcast.streaming import auction as auction_stream
 from petalcast.streaming import calendar as calendar_stream
 from petalcast.streaming import school as school_stream
 from petalcast.streaming import weather as weather_stream
 
-MODULES = (marts, sales, auction, weather, calendar, quality, models,
+MODULES = (marts, sales, auction, weather, calendar, quality, models, dashboard,
            auction_stream, weather_stream, school_stream, calendar_stream)
 
 

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petalcast.functions.dates import iso_date
-from petalcast.session import new_run_dir, read_table, spread
+from petalcast.operators.spine import date_spine
+from petalcast.session import new_run_dir, read_table, spread, stored
 from petalcast.sinks import store
 from petalcast.sources import auction as A
 from petalcast.plans.quality import lot_issues
 
+log = logging.getLogger(__name__)
+
 
 def pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw auction responses of ``tables_dir``, spread for parsing."""
@@ -19,9 +24,20 @@ def pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def land_raw_pages(raw: DataFrame, root: str) -> DataFrame:
-    """Store the raw responses once, by request day, and parse from the stored copy from then on."""
-    store.replace_partitions(raw, f"{root}/raw_auction_pages", ["base_date"], rebalance="auto")
-    return raw.sparkSession.read.parquet(f"{root}/raw_auction_pages").select(*raw.columns)
+    """Store the raw replies once, by request day and run, and return all stored replies of their days.
+
+    Earlier runs of a day stay, so the newest complete one wins in whatever order runs are ingested.
+    Only the folders of the days just stored are read.
+    """
+    spark = raw.sparkSession
+    # ``raw`` may be a live fetch: everything after this line reads the stored copy
+    arrived = spark.read.schema(raw.schema).parquet(store.write_version(raw, f"{root}/arrived_auction_pages"))
+    folder = f"{root}/raw_auction_pages"
+    store.replace_partitions(arrived.withColumns({"_day": F.col("base_date"), "_run": F.col("run_id")}), folder, ["_day", "_run"])
+    days = [r[0] for r in arrived.select("base_date").distinct().collect()]
+    if not days:
+        return arrived
+    return spark.read.schema(raw.schema).parquet(*[f"{folder}/_day={day}" for day in days])
 
 
 def publish_days(items: DataFrame, root: str) -> None:
@@ -56,14 +72,16 @@ def ingest_auction_frame(raw_pages: DataFrame, root: str) -> DataFrame:
 
 
 def landed_items(spark: SparkSession, root: str) -> DataFrame:
-    """The landed auction items, one partition per published day."""
-    df = spark.read.parquet(f"{root}/landed_auction_items")
-    return df.select(F.col("base_date").cast("date").alias("base_date"), *[c for c in A.PUBLISHED_COLUMNS if c != "base_date"])
+    """The landed auction items, one partition per published day; no rows before the first."""
+    path = f"{root}/landed_auction_items"
+    if not store.exists(spark, path):
+        return spark.createDataFrame([], A.PUBLISHED_SCHEMA)
+    return spark.read.schema(A.PUBLISHED_SCHEMA).parquet(path).select(*A.PUBLISHED_COLUMNS)
 
 
 def auction_late_revisions(pages_df: DataFrame) -> DataFrame:
     """Days with at least two complete runs: first versus last complete run."""
-    parsed = A.parse_pages(pages_df)
+    parsed = stored(A.parse_pages(pages_df), "parsed-pages")
     complete = A.run_status(parsed).where("complete")
     amounts = A.published_items(parsed, complete.select("run_id", "base_date")).groupBy("run_id").agg(
         F.sum("totAmt").alias("amt"))
@@ -100,7 +118,7 @@ def auction_record_keys(pages_df: DataFrame) -> DataFrame:
 
 def auction_schema_drift(pages_df: DataFrame) -> DataFrame:
     """Runs with items carrying keys their first item lacks."""
-    parsed = A.parse_pages(pages_df)
+    parsed = stored(A.parse_pages(pages_df), "parsed-pages")
     status = A.run_status(parsed).where(F.size("extra_keys") > 0).select("run_id", "base_date", "first_keys", "extra_keys")
     items = parsed.select("run_id", F.explode_outer("items").alias("item")).where(F.col("item").isNotNull()).join(status.select("run_id", "extra_keys"), "run_id", "left_semi")
     affected = items.join(status.select("run_id", "first_keys"), "run_id").where(
@@ -118,29 +136,44 @@ def refresh_store(lots: DataFrame, items: DataFrame) -> DataFrame:
     return kept.select(*A.LOT_COLUMNS).unionByName(published.select(*A.LOT_COLUMNS))
 
 
-def run_auction_store_refresh(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+def seed_sales_store(lots: DataFrame, root: str) -> str:
+    """The sales store of ``root``, started from ``lots`` unless that was done before.
+
+    A marker is written once all days are in place, so a seed that was interrupted starts over.
+    """
+    spark, sales_root, marker = lots.sparkSession, f"{root}/sales_store", f"{root}/sales_store_seeded"
+    if not store.exists(spark, marker):
+        seed = lots.select(*A.LOT_COLUMNS).withColumn("_part", F.coalesce(F.col("saleDate").cast("string"), F.lit("none")))
+        store.replace_partitions(seed, sales_root, ["_part"])
+        store.write_marker(spark, marker, "seeded")
+    return sales_root
+
+
+def validate_published(published: DataFrame, max_issue_share: float) -> None:
+    """Log the problems of ``published`` (with ``issues``) by kind; fail on a record without a day, or when
+    more than ``max_issue_share`` of the records have any problem."""
+    total = published.count()
+    found = {r["issue"]: r["count"] for r in published.select(F.explode("issues").alias("issue")).groupBy("issue").count().collect()}
+    log.info("sales store: %d published records, problems %s", total, found)
+    with_issues = published.where(F.size("issues") > 0).count()
+    if found.get("no_date") or with_issues > max_issue_share * total:
+        raise ValueError(f"published records fail validation, the store is left unchanged: {with_issues} of {total}, {found}")
+
+
+def run_auction_store_refresh(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
+                              max_issue_share: float = 0.2) -> DataFrame:
     """Upsert published days into the sales store, overwriting only the touched day partitions.
 
-    The store is partitioned by ``saleDate``.  The published items are validated (quality issues
-    counted) and materialised first, then only their day partitions are replaced; re-running
-    replaces the same partitions with the same rows.
+    The published items are written and validated first, then only their day partitions are
+    replaced; re-running replaces the same partitions with the same rows.
     """
     root = store_dir or new_run_dir(spark, "auction")
-    lots = read_table(spark, tables_dir, "auction_lots")
+    sales_root = seed_sales_store(read_table(spark, tables_dir, "auction_lots"), root)
     items = A.landed_auction_items(pages(spark, tables_dir))
     published = items.select(F.col("base_date").alias("saleDate"), *A.LOT_COLUMNS[1:]).select(*A.LOT_COLUMNS)
-    sales_root = f"{root}/sales_store"
-    if not store.exists(spark, sales_root):
-        # first run: the store starts as the current landed table, one partition per sale day;
-        # a large table is written from its input splits as they are (no shuffle of the whole table)
-        seed = lots.withColumn("_part", F.coalesce(F.col("saleDate").cast("string"), F.lit("none")))
-        store.replace_partitions(seed, sales_root, ["_part"], rebalance="auto")
-    staged = store.write_version(published.withColumn("issues", lot_issues()), f"{root}/staged_publish")
-    staged_df = spark.read.parquet(staged)
-    bad_days = staged_df.where(F.col("saleDate").isNull()).limit(1).count()
-    if bad_days:
-        raise ValueError("published items without a sale day; the store is left unchanged")
-    store.replace_partitions(staged_df.drop("issues").withColumn("_part", F.col("saleDate").cast("string")), sales_root, ["_part"])
+    staged = spark.read.parquet(store.write_version(published.withColumn("issues", lot_issues()), f"{root}/staged_publish"))
+    validate_published(staged, max_issue_share)
+    store.replace_partitions(staged.drop("issues").withColumn("_part", F.col("saleDate").cast("string")), sales_root, ["_part"])
     return spark.read.parquet(sales_root).select(*A.LOT_COLUMNS)
 
 
@@ -151,6 +184,31 @@ def run_auction_day_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.day_status(pages(spark, tables_dir))
 
 
+def auction_day_audit(lots: DataFrame, status: DataFrame, holidays: DataFrame, first_day: str = "2022-01-01") -> DataFrame:
+    """Per calendar day since fetching began: landed records, fetch status and what to make of them.
+
+    ``unlanded``, ``failed`` and ``missing`` days need another run; the others are in order.
+    """
+    landed = lots.where("saleDate IS NOT NULL").groupBy(F.col("saleDate").alias("date")).agg(F.count(F.lit(1)).alias("lots"))
+    fetched = status.select(F.col("base_date").alias("date"), F.col("status").alias("fetch_status"))
+    last = landed.select("date").union(fetched.select("date")).agg(F.max("date")).first()[0]
+    days = date_spine(lots.sparkSession, first_day, last or "1970-01-01")
+    off = holidays.select("date", F.lit(True).alias("holiday")).distinct()
+    known = days.join(landed, "date", "left").join(fetched, "date", "left").join(off, "date", "left").select(
+        "date", F.coalesce("lots", F.lit(0)).cast("bigint").alias("lots"), "fetch_status",
+        ((F.dayofweek("date") == 1) | F.coalesce("holiday", F.lit(False))).alias("closed"))
+    verdict = (F.when(F.col("lots") > 0, "landed").when(F.col("fetch_status") == "published", "unlanded")
+               .when(F.col("fetch_status") == "empty", "no_auction").when(F.col("fetch_status") == "failed", "failed")
+               .when(F.col("closed"), "closed").otherwise("missing"))
+    return known.withColumn("verdict", verdict)
+
+
+def run_auction_day_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tell missing fetches from days without auctions."""
+    return auction_day_audit(read_table(spark, tables_dir, "auction_lots"), A.day_status(pages(spark, tables_dir)),
+                             read_table(spark, tables_dir, "public_holidays"))
+
+
 def run_auction_late_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days fetched completely more than once: first versus last complete run, hours between them, and
     their item counts and revenue.

@@ -12,14 +12,15 @@ import datetime as dt
 import logging
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from petalcast.functions.dates import compact_date, month_window, to_py_date
-from petalcast.functions.text import normalize_name
+from petalcast.functions.text import normalize_name, strip_ws
 from petalcast.operators.merge import keep_first, merge_existing_wins, merge_new_wins
 from petalcast.operators.spine import date_spine
-from petalcast.session import new_run_dir, read_table, spread
+from petalcast.session import new_run_dir, read_table, spread, stored
 from petalcast.sinks import store
 from petalcast.sources import school as S
 from petalcast.sources.typed_load import (
@@ -38,12 +39,6 @@ REHEARSAL = "예행연습"  # rehearsal
 DEFAULT_RUN_DATE = "2023-02-01"
 
 
-def strip_ws(c):
-    """Remove outer ASCII white space (tabs and newlines too, unlike ``trim``)."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
-
-
 def graduation_event_detail(events: DataFrame) -> DataFrame:
     """Graduation-ceremony entries with a valid ``yyyyMMdd`` date, one row per entry."""
     return events.where(F.col("event_name").contains(GRADUATION)).select(
@@ -384,11 +379,6 @@ def run_school_fetch_plan(spark: SparkSession, tables_dir: str, run_date="2024-0
     return S.fetch_plan(read_table(spark, tables_dir, "school_codes"), to_py_date(run_date).isoformat())
 
 
-def _failed_schools_message(missing: DataFrame) -> str:
-    sample = [f"{r['office_code']}/{r['school_code']} ({r['month6']})" for r in missing.limit(20).collect()]
-    return "no complete fetch for school(s): " + ", ".join(sample)
-
-
 def month_pages(pages: DataFrame, month: str | None = None) -> DataFrame:
     """Responses of one month (``yyyy-MM``, matched on the request's start day), or all."""
     if month is None:
@@ -397,17 +387,18 @@ def month_pages(pages: DataFrame, month: str | None = None) -> DataFrame:
 
 
 def rows_of_parsed(parsed: DataFrame) -> DataFrame:
-    """Landed rows of the kept fetches; fails naming the schools without a complete fetch."""
+    """Landed rows of the kept fetches; fails if any school lacks a complete fetch, and the error
+    names the table that lists those schools."""
     fetches = S.kept_fetches(parsed)
-    missing = S.schools_without_complete_fetch(fetches)
-    if missing.limit(1).count():
-        raise RuntimeError(_failed_schools_message(missing))
+    missing = stored(S.schools_without_complete_fetch(fetches), "schools-without-fetch")
+    if count := missing.count():
+        raise RuntimeError(f"no complete fetch for school-months: {count}, listed in {missing.inputFiles()[0].rpartition('/')[0]}")
     return S.calendar_rows(parsed, S.latest_complete(fetches))
 
 
 def school_month_rows(pages: DataFrame, month: str | None = None) -> DataFrame:
-    """Landed rows of the kept fetches (one month when ``month`` is ``yyyy-MM``); fails naming the
-    schools that have no complete fetch."""
+    """Landed rows of the kept fetches (one month when ``month`` is ``yyyy-MM``); fails if a
+    school has no complete fetch."""
     return rows_of_parsed(S.parse_pages(spread(month_pages(pages, month))))
 
 
@@ -434,17 +425,50 @@ def land_school_frame(raw_pages: DataFrame, root: str, month: str) -> DataFrame:
 
 
 def run_school_schedule_backfill(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Every month of responses in one job, one landed partition per month."""
+    """Every month of responses in one job, one landed partition per month; a month whose current fetches
+    have no rows is emptied."""
     root = _root(spark, store_dir)
     parsed = S.parse_pages(spread(read_table(spark, tables_dir, "school_schedule_pages"))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = rows_of_parsed(parsed)
-        store.replace_partitions(rows, f"{root}/landed_school_events", ["landed_month"])
-        if not store.exists(spark, f"{root}/landed_school_events"):  # no month had rows
-            return spark.createDataFrame([], rows.schema)
+        folder = f"{root}/landed_school_events"
+        store.replace_partitions(rows, folder, ["landed_month"])
+        months = parsed.select(F.concat_ws("-", F.substring("from_ymd", 1, 4), F.substring("from_ymd", 5, 2)).alias("landed_month")).distinct()
+        for (month,) in months.join(rows.select("landed_month").distinct(), "landed_month", "left_anti").collect():
+            store.replace_partition(rows.limit(0), folder, "landed_month", month)
     finally:
         parsed.unpersist()
-    return spark.read.parquet(f"{root}/landed_school_events").select(*S.LANDED_COLUMNS)
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in S.LANDED_COLUMNS])
+    return spark.read.schema(schema).parquet(folder).select(*S.LANDED_COLUMNS)
+
+
+def school_schedule_changes(parsed: DataFrame) -> DataFrame:
+    """Entries that a school's month gained or lost from one complete fetch to the next.
+
+    Each fetch counts its own entries up and those of the fetch before it down; what does not cancel out
+    has changed.
+    """
+    order = Window.partitionBy("month6", "office_code", "school_code").orderBy("max_fetched_at", "fetch_id")
+    fetches = S.kept_fetches(parsed).where("complete").select(
+        "month6", "office_code", "school_code", "fetch_id", F.lag("fetch_id").over(order).alias("earlier"))
+    compared = fetches.where("earlier IS NOT NULL")
+    sides = compared.select("*", F.explode(F.array(
+        F.struct(F.col("fetch_id").alias("source"), F.lit(1).alias("sign")),
+        F.struct(F.col("earlier").alias("source"), F.lit(-1).alias("sign")))).alias("side"))
+    rows = parsed.select(F.col("fetch_id").alias("source"), F.explode_outer(F.when(F.col("good"), F.col("rows"))).alias("r")).where(
+        F.col("r").isNotNull()).groupBy("source", F.col("r.AA_YMD").alias("event_ymd"), F.col("r.EVENT_NM").alias("event_name")).count()
+    changed = sides.select("month6", "office_code", "school_code", "fetch_id", "side.*").join(rows, "source").groupBy(
+        "month6", "office_code", "school_code", "fetch_id", "event_ymd", "event_name").agg(
+        F.sum(F.col("sign") * F.col("count")).alias("n")).where("n <> 0")
+    return changed.select(
+        F.concat_ws("-", F.substring("month6", 1, 4), F.substring("month6", 5, 2)).alias("month"), "office_code", "school_code",
+        "fetch_id", "event_ymd", "event_name", F.when(F.col("n") > 0, "added").otherwise("removed").alias("change"), F.abs("n").alias("copies"))
+
+
+def run_school_schedule_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log moved and cancelled calendar entries, which the stored event list never hears of."""
+    parsed = S.parse_pages(spread(read_table(spark, tables_dir, "school_schedule_pages")))
+    return school_schedule_changes(stored(parsed, "parsed-school-pages"))
 
 
 def run_monthly_calendar_refresh(spark: SparkSession, tables_dir: str, store_dir: str | None = None,

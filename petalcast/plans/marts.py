@@ -203,19 +203,44 @@ def typed_events(spark: SparkSession, tables_dir: str, budget: int | None = None
 
 # Jobs ---------------------------------------------------------------------------------------------
 
+MART_NAMES = ("daily_avg_temp", "daily_price_and_temp", "daily_price_and_event_list")
+
+
+def release_marts(marts: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Write marts as one release and read them back.
+
+    All go into one new version folder, whose marker is written once every mart has been, so
+    readers never see a part of a release.
+    """
+    spark = next(iter(marts.values())).sparkSession
+    release = store.version_path(f"{root}/marts", store.next_version(spark, f"{root}/marts"))
+    for name, df in marts.items():
+        df.write.mode("overwrite").parquet(f"{release}/{name}")
+    store.write_marker(spark, f"{release}/{store.RELEASE_MARKER}", dt.datetime.now(dt.timezone.utc).isoformat())
+    return {name: spark.read.parquet(f"{release}/{name}") for name in marts}
+
+
+def read_released_mart(spark: SparkSession, store_dir: str, name: str) -> DataFrame | None:
+    """A mart as of the latest release that holds it, or ``None`` when there is none."""
+    root = f"{store_dir}/marts"
+    for version in reversed(store.list_versions(spark, root, require=store.RELEASE_MARKER)):
+        path = f"{store.version_path(root, version)}/{name}"
+        if store.exists(spark, path):
+            return spark.read.parquet(path)
+    return None
+
+
 def run_daily_avg_temp(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Build the temperature mart and replace its table (a new version)."""
+    """Build the temperature mart and replace its table."""
     _, history = load_inputs(spark, tables_dir)
-    root = store_dir or new_run_dir(spark, "marts")
-    return spark.read.parquet(store.write_version(W.daily_avg_temp(history), f"{root}/daily_avg_temp"))
+    return release_marts({"daily_avg_temp": W.daily_avg_temp(history)}, store_dir or new_run_dir(spark, "marts"))["daily_avg_temp"]
 
 
 def run_daily_price_and_temp(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Flagship mart; the table is replaced only after the query succeeded."""
     lots, history = load_inputs(spark, tables_dir)
-    root = store_dir or new_run_dir(spark, "marts")
     mart = daily_price_and_temp(lots, W.daily_avg_temp(history))
-    return spark.read.parquet(store.write_version(mart, f"{root}/daily_price_and_temp"))
+    return release_marts({"daily_price_and_temp": mart}, store_dir or new_run_dir(spark, "marts"))["daily_price_and_temp"]
 
 
 def run_daily_price_and_event_list(spark: SparkSession, tables_dir: str, store_dir: str | None = None, **event_params) -> DataFrame:
@@ -223,41 +248,27 @@ def run_daily_price_and_event_list(spark: SparkSession, tables_dir: str, store_d
     its table.
     """
     lots = read_table(spark, tables_dir, "auction_lots")
-    root = store_dir or new_run_dir(spark, "marts")
     mart = daily_price_and_event_list(lots, typed_events(spark, tables_dir, budget=10), **event_params)
-    return spark.read.parquet(store.write_version(mart, f"{root}/daily_price_and_event_list"))
-
-
-MART_NAMES = ("daily_avg_temp", "daily_price_and_temp", "daily_price_and_event_list")
+    return release_marts({"daily_price_and_event_list": mart}, store_dir or new_run_dir(spark, "marts"))["daily_price_and_event_list"]
 
 
-def run_daily_mart_refresh(spark: SparkSession, tables_dir: str, store_dir: str | None = None, **event_params) -> DataFrame:
-    """Rebuild all three marts as one release: each is written into the same new version folder and
-    the release marker is written only after all three succeeded, so readers never see a mix."""
-    lots, history = load_inputs(spark, tables_dir)
-    avg_temp = W.daily_avg_temp(history)
-    marts = {
+def build_marts(lots: DataFrame, avg_temp: DataFrame, events: DataFrame, **event_params) -> dict[str, DataFrame]:
+    """The three dashboard marts from a sales, a temperature and an event table."""
+    return {
         "daily_avg_temp": avg_temp,
         "daily_price_and_temp": daily_price_and_temp(lots, avg_temp),
-        "daily_price_and_event_list": daily_price_and_event_list(lots, typed_events(spark, tables_dir, budget=10), **event_params),
+        "daily_price_and_event_list": daily_price_and_event_list(lots, events, **event_params),
     }
-    root = f"{store_dir or new_run_dir(spark, 'marts')}/marts"
-    release = store.version_path(root, store.next_version(spark, root))
-    for name, df in marts.items():
-        df.write.mode("overwrite").parquet(f"{release}/{name}")
-    store.write_marker(spark, f"{release}/{store.RELEASE_MARKER}", dt.datetime.now(dt.timezone.utc).isoformat())
-    sizes = [
-        spark.read.parquet(f"{release}/{name}").agg(
-            F.lit(name).alias("mart"), F.count(F.lit(1)).alias("rows"), F.min("date").alias("min_date"), F.max("date").alias("max_date"))
-        for name in MART_NAMES
-    ]
-    return sizes[0].unionByName(sizes[1]).unionByName(sizes[2])
 
 
-def read_released_mart(spark: SparkSession, store_dir: str, name: str) -> DataFrame | None:
-    """A mart of the latest complete release, or ``None`` when no release exists."""
-    path = store.latest_path(spark, f"{store_dir}/marts", require=store.RELEASE_MARKER)
-    return spark.read.parquet(f"{path}/{name}") if path else None
+def run_daily_mart_refresh(spark: SparkSession, tables_dir: str, store_dir: str | None = None, **event_params) -> DataFrame:
+    """Rebuild all three marts as one release and report the size and days of each."""
+    lots, history = load_inputs(spark, tables_dir)
+    built = release_marts(build_marts(lots, W.daily_avg_temp(history), typed_events(spark, tables_dir, budget=10), **event_params),
+                          store_dir or new_run_dir(spark, "marts"))
+    sizes = [df.agg(F.lit(name).alias("mart"), F.count(F.lit(1)).alias("rows"), F.min("date").alias("min_date"), F.max("date").alias("max_date"))
+             for name, df in built.items()]
+    return sizes[0].unionByName(sizes[1]).unionByName(sizes[2])
 
 
 def run_daily_event_weight(spark: SparkSession, tables_dir: str, **event_params) -> DataFrame:
@@ -300,6 +311,20 @@ def run_event_window_price_effect(spark: SparkSession, tables_dir: str) -> DataF
     return event_window_price_effect(read_table(spark, tables_dir, "auction_lots"), typed_events(spark, tables_dir))
 
 
+def holiday_price_effect(lots: DataFrame, holidays: DataFrame, days: int = 7) -> DataFrame:
+    """Per public holiday and item: weighted unit price in the week before and the week after, without the
+    holiday itself, and the change between them."""
+    offsets = F.array(*[F.lit(d) for d in range(-days, days + 1) if d])
+    windows = holidays.select(F.col("date").alias("holiday_date"), F.col("name").alias("holiday_name")).distinct().select(
+        "holiday_date", "holiday_name", F.explode(offsets).alias("offset")).select(
+        "holiday_date", "holiday_name", F.expr("date_add(holiday_date, offset)").alias("saleDate"), (F.col("offset") < 0).alias("before"))
+    per_day = lots.groupBy("saleDate", F.col("pumName").alias("pum_name")).agg(F.sum("totAmt").alias("amt"), F.sum("totQty").alias("qty"))
+    before = F.col("before")
+    sums = per_day.join(windows, "saleDate").groupBy("holiday_date", "holiday_name", "pum_name").agg(
+        F.sum(F.when(before, F.col("amt"))).alias("ba"), F.sum(F.when(before, F.col("qty"))).alias("bq"),
+        F.sum(F.when(~before, F.col("amt"))).alias("aa"), F.sum(F.when(~before, F.col("qty"))).alias("aq"))
+    out = sums.select("holiday_date", "holiday_name", "pum_name", ratio("ba", "bq").alias("before_price"), ratio("aa", "aq").alias("after_price"))
+    return out.withColumn("lift", ratio("after_price", "before_price") - F.lit(1.0))
 
 
 def run_event_item_price_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -307,3 +332,8 @@ def run_event_item_price_effect(spark: SparkSession, tables_dir: str) -> DataFra
     event day.
     """
     return event_item_price_effect(read_table(spark, tables_dir, "auction_lots"), typed_events(spark, tables_dir))
+
+
+def run_holiday_price_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each public holiday and item: unit price in the week before versus the week after."""
+    return holiday_price_effect(read_table(spark, tables_dir, "auction_lots"), read_table(spark, tables_dir, "public_holidays"))

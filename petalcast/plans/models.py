@@ -21,14 +21,15 @@ from pyspark.sql import types as T
 
 from petalcast.functions.numbers import ratio
 from petalcast.plans import marts
+from petalcast.session import stored
 from petalcast.sources import weather as W
 
 HORIZON = 14
 
 
-def event_weight_by_day(events: DataFrame) -> DataFrame:
+def event_weight_by_day(events: DataFrame, **event_params) -> DataFrame:
     """Per date, the weighted events of the price-and-event mart, each event counted once."""
-    return marts.weighted_events(events).groupBy(F.col("event_date").alias("date")).agg(
+    return marts.weighted_events(events, **event_params).groupBy(F.col("event_date").alias("date")).agg(
         F.sum("modified_event_count").alias("event_weight"))
 
 
@@ -68,7 +69,7 @@ def price_regression(lots: DataFrame, avg_temp: DataFrame, events: DataFrame) ->
 
 def day_clusters(lots: DataFrame, avg_temp: DataFrame, events: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Sale days grouped into ``k`` market regimes by standardised price, temperature and event weight."""
-    d = training_days(lots, avg_temp, events)
+    d = stored(training_days(lots, avg_temp, events), "training-days")  # the fits below read it several times
     assembled = VectorAssembler(inputCols=["y", "x1", "x2"], outputCol="raw").transform(d)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(assembled).transform(assembled)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(scaled)
@@ -94,12 +95,14 @@ def price_forecast(lots: DataFrame, avg_temp: DataFrame, events: DataFrame, hori
     if as_of is not None:
         daily = daily.where(F.col("date") <= F.to_date(F.lit(str(as_of))))
         avg_temp = avg_temp.where(F.col("date") <= F.to_date(F.lit(str(as_of))))
+    daily, avg_temp = stored(daily, "daily-sales"), stored(avg_temp, "daily-temperature")  # read by each step of the fit
     last = daily.agg(F.max("date")).first()[0]
     spark = lots.sparkSession
     future = spark.range(1, horizon + 1).select(F.date_add(F.lit(last), F.col("id").cast("int")).alias("date"))
     temps = avg_temp.where(F.col("date").isNotNull() & F.col("avg_temp").isNotNull())
     climate = temps.groupBy(F.month("date").alias("m")).agg(F.avg("avg_temp").alias("clim_temp"))
-    ev = event_weight_by_day(events)
+    # the mart's cutoff would hide the events of the days to forecast
+    ev = event_weight_by_day(events, cutoff="9999-12-31")
 
     history_and_future = daily.select("date", "amt", "qty").unionByName(
         future.select("date", F.lit(None).cast("bigint").alias("amt"), F.lit(None).cast("bigint").alias("qty")))

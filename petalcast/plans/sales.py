@@ -242,8 +242,30 @@ def approx_heavy_varieties(df: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 def stratified_lot_sample(df: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """Bernoulli sample: every row kept independently with ``fraction``, so each category is
-    sampled at the same rate.  The same seed and input give the same sample."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    sampled at the same rate.
+
+    A row's draw comes from its file, its place there and the seed, so the same files and seed give the
+    same sample however Spark splits them.  ``df`` must be read from Parquet.
+    """
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(2 ** 52))
+    return df.where(draw < fraction * 2 ** 52)
+
+
+def flower_price_index(df: DataFrame, base_year: int = 2022) -> DataFrame:
+    """Monthly price index over the basket of items also sold in the base year, weighted by the quantities
+    of that year, so that selling other flowers is no price change."""
+    def priced(rows: DataFrame, *keys) -> DataFrame:
+        sums = rows.groupBy(*keys, "pumName").agg(F.sum("totAmt").alias("amt"), F.sum("totQty").alias("qty"))
+        return sums.where("amt > 0 AND qty > 0")
+
+    base = priced(dated(df).where(F.year("saleDate") == base_year)).select(
+        "pumName", F.col("amt").alias("base_amt"), F.col("qty").alias("base_qty"))
+    total = base.agg(F.sum("base_amt")).first()[0]
+    months = priced(dated(df), month_key("saleDate").alias("month"))
+    return months.join(base, "pumName").groupBy("month").agg(
+        F.count(F.lit(1)).alias("items"),
+        (100 * F.sum(F.col("base_qty") * (F.col("amt") / F.col("qty"))) / F.sum("base_amt")).alias("price_index"),
+        (F.sum("base_amt") / F.lit(total)).alias("basket_share"))
 
 
 def landed_row_counts(auction: DataFrame, school_events: DataFrame) -> DataFrame:
@@ -289,6 +311,7 @@ run_approx_distinct_varieties = _job(approx_distinct_varieties)
 run_approx_item_price_quantiles = _job(approx_item_price_quantiles)
 run_approx_heavy_varieties = _job(approx_heavy_varieties)
 run_stratified_lot_sample = _job(stratified_lot_sample)
+run_flower_price_index = _job(flower_price_index)
 
 
 def run_landed_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,14 +52,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once to a new folder of the store and read it from there, so that an expensive
+    step that several branches need is computed once and outlives a lost executor."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy parsing enough tasks: an input read as fewer partitions than the cluster
-    has cores (one small file, one row group) is spread round-robin; larger inputs are untouched."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+def spread(pages: DataFrame) -> DataFrame:
+    """Deal API replies out by ``response_id`` before parsing, since one file may hold very many."""
+    return pages.repartition("response_id")

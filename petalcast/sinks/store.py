@@ -32,6 +32,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder on its file system."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create (or overwrite) a small marker file."""
     fs, p = _fs(spark, path)
@@ -111,17 +117,13 @@ def read_latest(spark: SparkSession, root: str, schema: T.StructType | None = No
     return reader.parquet(path)
 
 
-def replace_partitions(df: DataFrame, root: str, partition_by: list[str], rebalance: bool | str = True) -> None:
+def replace_partitions(df: DataFrame, root: str, partition_by: list[str], rebalance: bool = True) -> None:
     """Replace exactly the partitions present in ``df`` (dynamic partition overwrite).
 
     With ``rebalance`` the hint lets adaptive execution give each partition about one file while
     still splitting a hot partition (a busy day) across several tasks.  Without it the input
-    splits are written as they are, with no shuffle (for raw copies and seeds, where moving every
-    byte costs more than extra files).  ``"auto"`` rebalances only an input read as fewer
-    partitions than the cluster has cores, so large inputs are never shuffled.
+    splits are written as they are, up to one file per split and partition.
     """
-    if rebalance == "auto":
-        rebalance = df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
     out = df.hint("rebalance", *partition_by) if rebalance else df
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by).parquet(root))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from petalcast.functions.bodies import whole_json
 from petalcast.functions.dates import iso_date
 from petalcast.functions.numbers import json_long
 
@@ -29,6 +30,19 @@ LOT_COLUMNS = (
 
 PUBLISHED_COLUMNS = ("base_date", "run_id", "flower_gubn", "current_page", "item_pos") + LOT_COLUMNS
 
+_INTS, _DATES, _TEXTS = ("flower_gubn", "current_page", "item_pos", "flowerGubn"), ("base_date", "saleDate"), ITEM_TEXT_FIELDS
+PUBLISHED_SCHEMA = T.StructType([T.StructField(c, (
+    T.IntegerType() if c in _INTS else T.DateType() if c in _DATES else T.StringType() if c in _TEXTS else T.LongType()))
+    for c in PUBLISHED_COLUMNS])
+
+PAGE_SCHEMA = T.StructType([
+    T.StructField("response_id", T.LongType()), T.StructField("run_id", T.LongType()),
+    T.StructField("base_date", T.StringType()), T.StructField("flower_gubn", T.IntegerType()),
+    T.StructField("current_page", T.IntegerType()), T.StructField("count_per_page", T.IntegerType()),
+    T.StructField("status_code", T.IntegerType()), T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("body", T.StringType()),
+])
+
 PAGE_BODY_SCHEMA = T.StructType([
     T.StructField("response", T.StructType([
         T.StructField("items", T.ArrayType(T.MapType(T.StringType(), T.StringType()))),
@@ -47,7 +61,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     ``ok`` is true for a status-200 reply whose body parses with a ``response.items`` array.  Items
     stay maps so that missing keys, JSON nulls and extra keys remain visible.
     """
-    parsed = pages.select(*PAGE_COLUMNS, F.from_json(F.col("body"), PAGE_BODY_SCHEMA)["response"]["items"].alias("_items"))
+    parsed = pages.select(*PAGE_COLUMNS, whole_json("body", PAGE_BODY_SCHEMA)["response"]["items"].alias("_items"))
     ok = (F.col("status_code") == 200) & F.col("_items").isNotNull()
     return parsed.select(*PAGE_COLUMNS, F.when(ok, F.col("_items")).alias("items"), F.coalesce(ok, F.lit(False)).alias("ok"))
 

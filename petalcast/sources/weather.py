@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from petalcast.functions.bodies import whole_json
 from petalcast.functions.dates import compact_date, inclusive_day_count, iso_date
 from petalcast.functions.numbers import decimal_double
 
@@ -44,7 +45,7 @@ RESPONSE_COLUMNS = (
 def parse_responses(pages: DataFrame) -> DataFrame:
     """Per response: ``items`` (key->text maps) when usable, and the ``usable`` flag."""
     parsed = pages.select(*RESPONSE_COLUMNS,
-                          F.from_json(F.col("body"), BODY_SCHEMA)["response"]["body"]["items"]["item"].alias("_items"))
+                          whole_json("body", BODY_SCHEMA)["response"]["body"]["items"]["item"].alias("_items"))
     usable = (F.col("status_code") == 200) & F.col("_items").isNotNull()
     return parsed.select(*RESPONSE_COLUMNS, F.coalesce(usable, F.lit(False)).alias("usable"), F.when(usable, F.col("_items")).alias("items"))
 

@@ -2,7 +2,7 @@
 
 Each micro-batch stores its raw pages, recomputes the publish decision of every base_date it
 touched from all pages of that day seen so far, lands the published run's items under
-``landed/base_date=<d>/run_id=<r>`` and records the decision per batch.  The landed view is the
+``landed/_day=<d>/_batch=<b>`` and then records the decision, which is what readers follow.  The landed view is the
 items of each day's latest decision, so a later complete run replaces an earlier one however late
 it arrives, and a day whose current run is empty shows no rows.
 """
@@ -19,14 +19,7 @@ from petalcast.sinks import store
 from petalcast.sources import auction as A
 from petalcast.streaming import common as C
 
-PAGE_SCHEMA = T.StructType([
-    T.StructField("response_id", T.LongType()), T.StructField("run_id", T.LongType()),
-    T.StructField("base_date", T.StringType()), T.StructField("flower_gubn", T.IntegerType()),
-    T.StructField("current_page", T.IntegerType()), T.StructField("count_per_page", T.IntegerType()),
-    T.StructField("status_code", T.IntegerType()), T.StructField("fetched_at", T.TimestampType()),
-    T.StructField("body", T.StringType()),
-])
-ITEM_COLUMNS = ("base_date", "run_id", "flower_gubn", "current_page", "item_pos") + A.LOT_COLUMNS
+PAGE_SCHEMA = A.PAGE_SCHEMA
 
 
 def publish_batch(batch: DataFrame, batch_id: int, root: str) -> None:
@@ -43,8 +36,9 @@ def publish_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     items = A.published_items(parsed, published).cache()
     try:
         if items.limit(1).count():
-            store.replace_partitions(items.withColumn("_day", F.col("base_date").cast("string")).drop("base_date"),
-                                     f"{root}/landed", ["_day"])
+            # each batch lands beside the rows shown so far; the decision written last switches to them
+            landed = items.withColumns({"_day": F.col("base_date").cast("string"), "_batch": F.lit(batch_id).cast("bigint")})
+            store.replace_partitions(landed, f"{root}/landed", ["_day", "_batch"])
         totals = items.groupBy(F.col("base_date").cast("string").alias("base_date"), "run_id").agg(
             F.count(F.lit(1)).alias("lots"), F.sum("totAmt").alias("tot_amt"), F.sum("totQty").alias("tot_qty"))
         decisions = (touched.join(published.select("base_date", "run_id"), "base_date", "left")
@@ -54,22 +48,21 @@ def publish_batch(batch: DataFrame, batch_id: int, root: str) -> None:
         items.unpersist()
 
 
-def run_stream(spark: SparkSession, source_dir: str, root: str, file_filter: str | None = None,
-               max_files_per_trigger: int | None = None) -> None:
-    """Process every auction page file available in ``source_dir``, checkpointed under ``root``."""
-    stream = C.read_stream(spark, source_dir, PAGE_SCHEMA, file_filter, max_files_per_trigger)
+def run_stream(spark: SparkSession, tables_dir: str, root: str) -> None:
+    """Process every auction page available in ``tables_dir``, checkpointed under ``root``."""
+    stream = C.read_table_stream(spark, tables_dir, "auction_pages", PAGE_SCHEMA)
     C.run_until_caught_up(stream, lambda df, bid: publish_batch(df, bid, root), f"{root}/checkpoint", "auction_pages")
 
 
 def landed_view(spark: SparkSession, root: str) -> DataFrame:
     """Items of every day's current published run."""
-    current = C.latest_decisions(spark, root, ["base_date"]).where(F.col("run_id").isNotNull() & (F.col("lots") > 0))
-    if not store.exists(spark, f"{root}/landed"):
-        return spark.createDataFrame([], _item_schema())
-    landed = spark.read.parquet(f"{root}/landed").withColumnRenamed("_day", "base_date")
-    landed = landed.withColumn("base_date", F.col("base_date").cast("string")).withColumn("run_id", F.col("run_id").cast("bigint"))
-    joined = landed.join(current.select("base_date", "run_id"), ["base_date", "run_id"], "left_semi")
-    return joined.select(F.to_date("base_date").alias("base_date"), *ITEM_COLUMNS[1:])
+    if not store.exists(spark, f"{root}/landed") or not store.exists(spark, f"{root}/decisions"):
+        return spark.createDataFrame([], A.PUBLISHED_SCHEMA)
+    current = C.latest_decisions(spark, root, ["base_date"]).where(F.col("run_id").isNotNull() & (F.col("lots") > 0)).select(
+        F.col("base_date").alias("_day"), F.col("batch_id").cast("bigint").alias("_batch"))
+    schema = T.StructType([*A.PUBLISHED_SCHEMA.fields, T.StructField("_day", T.StringType()), T.StructField("_batch", T.LongType())])
+    landed = spark.read.schema(schema).parquet(f"{root}/landed")
+    return landed.join(current, ["_day", "_batch"], "left_semi").select(*A.PUBLISHED_COLUMNS)
 
 
 def totals_view(spark: SparkSession, root: str) -> DataFrame:
@@ -80,26 +73,15 @@ def totals_view(spark: SparkSession, root: str) -> DataFrame:
         ratio_of_nonzero("tot_amt", "tot_qty").alias("unit_price"))
 
 
-def _item_schema() -> T.StructType:
-    longs = {"run_id", "maxAmt", "minAmt", "avgAmt", "totAmt", "totQty"}
-    ints = {"flower_gubn", "current_page", "item_pos", "flowerGubn"}
-    dates = {"base_date", "saleDate"}
-    fields = []
-    for c in ITEM_COLUMNS:
-        t = T.LongType() if c in longs else T.IntegerType() if c in ints else T.DateType() if c in dates else T.StringType()
-        fields.append(T.StructField(c, t))
-    return T.StructType(fields)
-
-
 def run_auction_page_stream(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Stream the recorded auction pages of ``tables_dir`` and return the landed view."""
     root = store_dir or new_run_dir(spark, "auction-stream")
-    run_stream(spark, tables_dir, root, file_filter="auction_pages.parquet")
+    run_stream(spark, tables_dir, root)
     return landed_view(spark, root)
 
 
 def run_daily_sales_stream(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Stream the recorded auction pages and return the running per-day totals."""
     root = store_dir or new_run_dir(spark, "auction-stream")
-    run_stream(spark, tables_dir, root, file_filter="auction_pages.parquet")
+    run_stream(spark, tables_dir, root)
     return totals_view(spark, root)

@@ -49,7 +49,7 @@ def run_incremental_event_refresh(spark: SparkSession, tables_dir: str, store_di
     root = store_dir or new_run_dir(spark, "calendar-stream")
     initial_counts = CAL.stored_counts(read_table(spark, tables_dir, "graduation_counts"))
     initial_list = CAL.stored_event_list(read_table(spark, tables_dir, "event_list"))
-    stream = C.read_stream(spark, tables_dir, EVENT_SCHEMA, "school_events.parquet")
+    stream = C.read_table_stream(spark, tables_dir, "school_events", EVENT_SCHEMA)
     C.run_until_caught_up(stream, lambda df, bid: fold_batch(df, bid, root, initial_counts, initial_list),
                           f"{root}/checkpoint", "school_events")
     return list_view(spark, root)

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from petalcast.sinks import store
+
 
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType, file_filter: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -21,6 +23,14 @@ def read_stream(spark: SparkSession, folder: str, schema: T.StructType, file_fil
     return reader.parquet(folder)
 
 
+def read_table_stream(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """Input table ``name`` as a stream, whether it is one file or a folder of part files."""
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    if store.is_folder(spark, path):
+        return read_stream(spark, path, schema)
+    return read_stream(spark, tables_dir, schema, file_filter=f"{name}.parquet")
+
+
 def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, name: str) -> None:
     """Process everything available now, then stop; progress lives in ``checkpoint``.
 

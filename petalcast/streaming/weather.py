@@ -45,6 +45,6 @@ def history_view(spark: SparkSession, root: str) -> DataFrame:
 def run_weather_page_stream(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Stream the recorded weather responses of ``tables_dir`` and return the maintained history."""
     root = store_dir or new_run_dir(spark, "weather-stream")
-    stream = C.read_stream(spark, tables_dir, PAGE_SCHEMA, "weather_pages.parquet")
+    stream = C.read_table_stream(spark, tables_dir, "weather_pages", PAGE_SCHEMA)
     C.run_until_caught_up(stream, lambda df, bid: update_batch(df, bid, root), f"{root}/checkpoint", "weather_pages")
     return history_view(spark, root)

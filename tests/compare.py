@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("auction_lots", "auction_pages", "weather_pages", "school_codes", "school_events",
-          "school_schedule_pages", "graduation_counts", "event_list")
+          "school_schedule_pages", "graduation_counts", "event_list", "public_holidays")
 
 
 def data_dir(name: str) -> str:
