@@ -127,20 +127,23 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id
                   lang_col: str = "lang", quantile: float = 0.99, slack: float = 1.1) -> DataFrame:
     """Per document: doc_id, n_letters, perplexity, its language's limit, ``kept``, and the text's hash.
 
-    ``trusted_ids`` has the doc_id of known good documents.  The limit is ``slack`` times the perplexity
-    that the share ``quantile`` of a language's trusted documents stays below; languages without trusted
-    documents take the limit of all.  NULL languages are one language.  Empty and NULL texts have the average perplexity
+    ``trusted_ids`` has the doc_id of known good documents.  Four fifths of them teach the model.  The limit is
+    ``slack`` times the perplexity that the share ``quantile`` of the others, which the model has not seen,
+    stays below in each language; languages without any take the limit of all.  NULL languages are one language.  Empty and NULL texts have the average perplexity
     and are kept, as is everything when nothing is trusted.
     """
     trusted = small_side(saved(trusted_ids.select(F.col("doc_id").alias("trusted_id")).where("trusted_id IS NOT NULL").distinct(), "trusted"))
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).join(
         trusted, F.col("doc_id") == F.col("trusted_id"), "left").select(
         "doc_id", "text", "lang", F.xxhash64("text").alias("text_hash"), F.col("trusted_id").isNotNull().alias("trusted"))
-    scored = saved(score_texts(rows, fit(rows.where("trusted")), ["doc_id", "lang", "text_hash", "trusted"]), "perplexity")
-    mean = scored.where("trusted").agg((F.sum("log_p") / F.sum("n_letters")).alias("m")).first()["m"] or 0.0
+    unseen = F.pmod("text_hash", F.lit(5)) == 0
+    log_p = fit(rows.where(F.col("trusted") & ~unseen))
+    scored = saved(score_texts(rows, log_p, ["doc_id", "lang", "text_hash", "trusted"]), "perplexity")
+    good = scored.where(F.col("trusted") & unseen)
+    mean = good.agg((F.sum("log_p") / F.sum("n_letters")).alias("m")).first()["m"] or 0.0
     perplexity = F.exp(-(F.col("log_p") + PRIOR_LETTERS * mean) / (F.col("n_letters") + PRIOR_LETTERS))
     scored = scored.withColumn("perplexity", perplexity)
-    good = scored.where("trusted")
+    good = good.withColumn("perplexity", perplexity)
     bound = slack * F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000))
     overall = good.agg(bound.alias("b")).first()["b"]
     limits = saved(good.groupBy("lang").agg(bound.alias("limit")), "limits")
