@@ -47,7 +47,7 @@ class Grams:
         self.words: dict[str, int] = {}
 
     def __call__(self, text: str | None) -> np.ndarray:
-        if len(self.words) > 1_000_000:
+        if len(self.words) > 250_000:
             self.words.clear()
         known, hashes = self.words, []
         for word in (text or "").lower().split():

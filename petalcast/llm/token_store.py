@@ -94,7 +94,7 @@ class WordEncoder:
     tokenizers, and the rare texts whose words depend on more than the word, go through the whole tokenizer.
     """
 
-    MAX_WORDS = 1_500_000
+    MAX_WORDS = 800_000
 
     def __init__(self, tokenizer_json: str):
         import regex
