@@ -37,7 +37,9 @@ def land_raw_pages(raw: DataFrame, root: str) -> DataFrame:
     days = [r[0] for r in arrived.select("base_date").distinct().collect()]
     if not days:
         return arrived
-    return spark.read.schema(raw.schema).parquet(*[f"{folder}/_day={day}" for day in days])
+    # Spark stores a NULL partition value under its default partition name
+    paths = [f"{folder}/_day={'__HIVE_DEFAULT_PARTITION__' if day is None else day}" for day in days]
+    return spark.read.option("basePath", folder).schema(raw.schema).parquet(*paths).select(*raw.columns)
 
 
 def publish_days(items: DataFrame, root: str) -> None:

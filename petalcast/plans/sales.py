@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from petalcast.functions.dates import month_key
 from petalcast.functions.numbers import ratio, ratio_of_nonzero
 from petalcast.functions.text import normalize_name
+from petalcast.operators.median import exact_medians
 from petalcast.session import read_table
 from petalcast.sources.auction import LOT_COLUMNS
 
@@ -189,7 +190,7 @@ def duplicate_lot_report(df: DataFrame) -> DataFrame:
 def price_outlier_lots(df: DataFrame, factor: float = 10.0) -> DataFrame:
     """Rows priced above ``factor`` times the exact median bundle price of their item and month."""
     base = dated(df).where(F.col("avgAmt").isNotNull()).withColumn("_month", month_key("saleDate"))
-    medians = base.groupBy("pumName", "_month").agg(F.median("avgAmt").alias("median_amt"))
+    medians = exact_medians(base, ["pumName", "_month"], "avgAmt").withColumnRenamed("median", "median_amt")
     joined = base.join(medians, ["pumName", "_month"])
     return joined.where(F.col("avgAmt") > F.lit(factor) * F.col("median_amt")).select(
         "saleDate", "pumName", "goodName", "lvNm", "avgAmt", "totQty", "median_amt",

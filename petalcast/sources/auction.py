@@ -10,7 +10,7 @@ Everything here is aggregation over pages and runs; items are exploded only for
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -133,6 +133,33 @@ def published_runs(status: DataFrame) -> DataFrame:
     )
 
 
+def requested_pages(parsed: DataFrame) -> DataFrame:
+    """The pages a fetch asks for: per category from page 1 up to its first failed or short page.
+
+    ``parsed`` has one reply per request.  ``ended`` marks the short page that completes a category.
+    """
+    known = parsed.where(F.col("flower_gubn").isin(*CATEGORIES) & (F.col("current_page") >= 1))
+    short = F.coalesce(F.size("items") < F.col("count_per_page"), F.lit(False))
+    pages = Window.partitionBy("run_id", "flower_gubn").orderBy("current_page")
+    stops = F.sum((~F.col("ok") | F.col("ended")).cast("int")).over(pages.rowsBetween(Window.unboundedPreceding, -1))
+    placed = known.withColumn("ended", F.col("ok") & short).withColumns({"_stops": stops, "_place": F.row_number().over(pages)})
+    return placed.where((F.coalesce("_stops", F.lit(0)) == 0) & (F.col("_place") == F.col("current_page"))).drop("_stops", "_place")
+
+
+def successful_runs(requested: DataFrame) -> DataFrame:
+    """(run_id, base_date) of runs that completed every category and whose items have no key that the
+    run's first item lacks."""
+    has_items = F.col("ok") & (F.size("items") > 0)
+    pages = requested.select(
+        "run_id", "base_date", "flower_gubn", "ended", F.when(has_items, F.struct("flower_gubn", "current_page")).alias("place"),
+        F.when(has_items, F.map_keys(F.col("items")[0])).alias("first_keys"), F.when(has_items, _page_keys(F.col("items"))).alias("keys"))
+    runs = pages.groupBy("run_id", "base_date").agg(
+        F.count_distinct(F.when(F.col("ended"), F.col("flower_gubn"))).alias("categories"),
+        F.min_by("first_keys", "place").alias("first_keys"), F.array_distinct(F.flatten(F.collect_set("keys"))).alias("keys"))
+    extra = F.size(F.array_except("keys", F.coalesce("first_keys", F.array().cast("array<string>"))))
+    return runs.where((F.col("categories") == len(CATEGORIES)) & (extra == 0)).select("run_id", "base_date")
+
+
 def published_items(parsed: DataFrame, published: DataFrame) -> DataFrame:
     """Explode the items of the published runs into typed lot columns."""
     # ``items`` is NULL unless the page is ok; exploding it (rather than filtering on ``ok``) keeps

@@ -48,10 +48,10 @@ def publish_batch(batch: DataFrame, batch_id: int, root: str) -> None:
         items.unpersist()
 
 
-def run_stream(spark: SparkSession, tables_dir: str, root: str) -> None:
+def run_stream(spark: SparkSession, tables_dir: str, root: str, table: str = "auction_pages") -> None:
     """Process every auction page available in ``tables_dir``, checkpointed under ``root``."""
-    stream = C.read_table_stream(spark, tables_dir, "auction_pages", PAGE_SCHEMA)
-    C.run_until_caught_up(stream, lambda df, bid: publish_batch(df, bid, root), f"{root}/checkpoint", "auction_pages")
+    stream = C.read_table_stream(spark, tables_dir, table, PAGE_SCHEMA)
+    C.run_until_caught_up(stream, lambda df, bid: publish_batch(df, bid, root), f"{root}/checkpoint", table)
 
 
 def landed_view(spark: SparkSession, root: str) -> DataFrame:

@@ -42,9 +42,14 @@ def history_view(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/history").select(*HISTORY_SCHEMA.fieldNames())
 
 
+def run_stream(spark: SparkSession, tables_dir: str, root: str) -> None:
+    """Process every weather response available in ``tables_dir``, checkpointed under ``root``."""
+    stream = C.read_table_stream(spark, tables_dir, "weather_pages", PAGE_SCHEMA)
+    C.run_until_caught_up(stream, lambda df, bid: update_batch(df, bid, root), f"{root}/checkpoint", "weather_pages")
+
+
 def run_weather_page_stream(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Stream the recorded weather responses of ``tables_dir`` and return the maintained history."""
     root = store_dir or new_run_dir(spark, "weather-stream")
-    stream = C.read_table_stream(spark, tables_dir, "weather_pages", PAGE_SCHEMA)
-    C.run_until_caught_up(stream, lambda df, bid: update_batch(df, bid, root), f"{root}/checkpoint", "weather_pages")
+    run_stream(spark, tables_dir, root)
     return history_view(spark, root)
