@@ -305,25 +305,36 @@ def run_school_level_graduation_dates(spark: SparkSession, tables_dir: str) -> D
 
 
 class MonthNotLanded(RuntimeError):
-    """The run month has no landed calendar rows, so counting it would zero out stored days."""
+    """The run month was never landed, so counting it would zero out stored days."""
 
 
-def require_landed(events: DataFrame, run_date) -> None:
-    """Fail with ``MonthNotLanded`` when the run month has no landed calendar rows."""
+def landed_month(spark: SparkSession, tables_dir: str, root: str, run_date) -> DataFrame:
+    """Calendar rows of the run month: those that the landing job stored under ``root``, which may be
+    none, or else the table's.
+
+    Fails with ``MonthNotLanded`` when neither has the month.
+    """
     month = to_py_date(run_date).strftime("%Y-%m")
-    if not events.where(F.col("landed_month") == month).limit(1).count():
-        raise MonthNotLanded(f"no school calendar rows were landed for {month}")
+    path = f"{root}/landed_school_events/landed_month={month}"
+    if store.exists(spark, path):
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in S.EVENT_COLUMNS])
+        landed = spark.read.schema(schema).parquet(path)
+        if landed.inputFiles():  # a month without entries still has a file; a write cut short has none
+            return landed.withColumn("landed_month", F.lit(month))
+    events = _events(spark, tables_dir).where(F.col("landed_month") == month)
+    if events.isEmpty():
+        raise MonthNotLanded(f"the school calendar of {month} was not landed")
+    return events
 
 
 def run_daily_graduation_counts(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
                                 run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Count one landed month and merge it over the count state, written as a new version.
 
-    A month that was never landed is an error rather than a month of zeros.
+    A month landed without entries counts as zeros; one that was never landed is an error.
     """
     root = _root(spark, store_dir)
-    events = _events(spark, tables_dir)
-    require_landed(events, run_date)
+    events = landed_month(spark, tables_dir, root, run_date)
     merged = daily_graduation_counts(events, counts_state(spark, tables_dir, root), run_date)
     return write_counts_state(merged, root)
 

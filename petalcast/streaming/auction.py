@@ -43,7 +43,7 @@ def publish_batch(batch: DataFrame, batch_id: int, root: str) -> None:
             F.count(F.lit(1)).alias("lots"), F.sum("totAmt").alias("tot_amt"), F.sum("totQty").alias("tot_qty"))
         decisions = (touched.join(published.select("base_date", "run_id"), "base_date", "left")
                      .join(totals, ["base_date", "run_id"], "left"))
-        C.write_decisions(decisions, root, batch_id)
+        C.write_decisions(decisions, root, batch_id, ["base_date"])
     finally:
         items.unpersist()
 

@@ -11,6 +11,9 @@ from pyspark.sql import types as T
 
 from petalcast.sinks import store
 
+#: Micro-batches after which the decisions so far are summed up in one table.
+BATCHES_PER_SUMMARY = 100
+
 
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType, file_filter: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -79,13 +82,30 @@ def read_raw(spark: SparkSession, root: str, schema: T.StructType, key: str, val
     return df.select(*schema.fieldNames())
 
 
-def write_decisions(decisions: DataFrame, root: str, batch_id: int) -> None:
-    """Decisions of one micro-batch; a replay rewrites the same folder."""
-    decisions.write.mode("overwrite").parquet(f"{root}/decisions/batch_id={batch_id}")
-
+def write_decisions(decisions: DataFrame, root: str, batch_id: int, keys: list[str]) -> None:
+    """Decisions of one micro-batch; a replay rewrites the same folder.
 
-def latest_decisions(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
-    """Per key, the decision of the latest batch that touched it."""
-    d = spark.read.option("basePath", f"{root}/decisions").parquet(f"{root}/decisions/batch_id=*")
+    Every ``BATCHES_PER_SUMMARY`` batches, the latest decision of each key goes to one table, so that
+    readers open few folders however long the stream has run.
+    """
+    decisions.write.mode("overwrite").parquet(f"{root}/decisions/batch_id={batch_id}")
+    if (batch_id + 1) % BATCHES_PER_SUMMARY == 0:
+        latest = latest_decisions(decisions.sparkSession, root, keys, before=batch_id)
+        store.write_version(latest, f"{root}/decision_summaries", version=batch_id)
+
+
+def latest_decisions(spark: SparkSession, root: str, keys: list[str], before: int | None = None) -> DataFrame:
+    """Per key, the decision of the latest batch that touched it: from the newest summary (the newest
+    ``before`` a batch, if given) and the batches since."""
+    folder = f"{root}/decisions"
+    summaries = [v for v in store.list_versions(spark, f"{root}/decision_summaries") if before is None or v < before]
+    if summaries:
+        since = [f"{folder}/batch_id={b}" for b in range(summaries[-1] + 1, summaries[-1] + 1 + BATCHES_PER_SUMMARY)]
+        since = [path for path in since if store.exists(spark, path)]
+        d = spark.read.parquet(store.version_path(f"{root}/decision_summaries", summaries[-1]))
+        if since:
+            d = d.unionByName(spark.read.option("basePath", folder).parquet(*since))
+    else:
+        d = spark.read.option("basePath", folder).parquet(f"{folder}/batch_id=*")
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return d.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")

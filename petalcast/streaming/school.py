@@ -51,7 +51,7 @@ def land_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     store.replace_partitions(landed, f"{root}/landed", ["month6", "_batch"])
     decisions = (fetches.select(*SCHOOL_KEY).distinct().join(touched, "month6", "left_semi")
                  .join(current, SCHOOL_KEY, "left"))
-    C.write_decisions(decisions, root, batch_id)
+    C.write_decisions(decisions, root, batch_id, SCHOOL_KEY)
 
 
 def landed_view(spark: SparkSession, root: str) -> DataFrame:

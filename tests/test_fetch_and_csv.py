@@ -147,6 +147,17 @@ def test_unlanded_month_is_an_error(spark, store_dir):
         calendar.run_daily_graduation_counts(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), store_dir, run_date="2030-01-01")
 
 
+def test_month_landed_without_entries_counts_as_zeros(spark, store_dir):
+    from petalcast.plans import calendar
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    codes = spark.createDataFrame([("J10", "7000001")], "office_code string, school_code string")
+    pages = http.fetch_school_pages(S.fetch_plan(codes, "2030-02-01"), RecordedSchool(0), page_size=5)
+    assert calendar.land_school_frame(pages, store_dir, "2030-02").count() == 0
+    counts = calendar.run_daily_graduation_counts(spark, tables, store_dir, run_date="2030-02-01").where("date >= '2030-01-01'")
+    assert sorted((r.date.day, r.event_count) for r in counts.collect()) == [(d, 0) for d in range(1, 29)]
+
+
 def test_command_line_runs_a_job_with_parameters(spark, store_dir):
     from petalcast.__main__ import _value, main
 

@@ -85,3 +85,16 @@ def test_event_refresh_stream_equals_backfill(spark, store_dir):
     events = spark.read.parquet(f"{tables}/school_events.parquet")
     _, expected = calendar.backfill(events, counts, stored)
     assert rows(calendar_stream.list_view(spark, store_dir)) == rows(expected)
+
+
+def test_summed_up_decisions_equal_all_decisions(spark, store_dir, monkeypatch):
+    monkeypatch.setattr(C, "BATCHES_PER_SUMMARY", 3)
+    expected = {}
+    for batch, days in enumerate(["ab", "bc", "a", "d", "bd", "e", "e", "ab"]):
+        decisions = spark.createDataFrame([(d, 10 * batch) for d in days], "base_date string, run_id long")
+        for _ in range(2):  # a restarted stream repeats its last batch
+            C.write_decisions(decisions, store_dir, batch, ["base_date"])
+        expected |= {d: (10 * batch, batch) for d in days}
+        found = C.latest_decisions(spark, store_dir, ["base_date"]).collect()
+        assert {r.base_date: (r.run_id, r.batch_id) for r in found} == expected and len(found) == len(expected)
+    assert C.store.list_versions(spark, f"{store_dir}/decision_summaries") == [2, 5]
