@@ -15,8 +15,9 @@ from petalcast.session import read_table
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that read unlike those labelled as good."""
-    return kneser_ney.keep_good(docs, kneser_ney.trusted_documents(read_table(spark, sf_dir, "labels")))
+    """Drop documents that read unlike those labelled as good, or use words of those labelled as bad."""
+    labels = read_table(spark, sf_dir, "labels")
+    return kneser_ney.keep_good(docs, kneser_ney.trusted_documents(labels), distrusted_ids=kneser_ney.distrusted_documents(labels))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

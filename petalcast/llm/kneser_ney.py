@@ -2,7 +2,8 @@
 
 An interpolated modified Kneser-Ney model over letters is fitted to trusted documents.  Counting, discounts
 and back-off weights are DataFrame aggregations and joins of count tables.  There are 48 letter classes, so
-the table of all four-letter probabilities has a fixed size, which every task can hold.
+the table of all four-letter probabilities has a fixed size, which every task can hold.  Letters judge the
+form of a text; a second model judges its words, see ``word_model``.
 """
 
 from __future__ import annotations
@@ -16,12 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from petalcast.llm.common import map_texts, saved, small_side
+from petalcast.llm.word_model import gram_weights, score_words
 from petalcast.session import read_table
 
 CLASSES = 48
 ORDER = 4
 #: Letters' worth of average text that a document's mean is blended with, so short ones aren't judged by chance.
 PRIOR_LETTERS = 60
+#: The same in words.
+PRIOR_WORDS = 12
 
 
 def letter_classes() -> np.ndarray:
@@ -124,32 +128,47 @@ def score_texts(docs: DataFrame, log_p: np.ndarray, keep: list[str], text_col: s
 
 
 def judge_quality(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  lang_col: str = "lang", quantile: float = 0.99, slack: float = 1.1) -> DataFrame:
-    """Per document: doc_id, n_letters, perplexity, its language's limit, ``kept``, and the text's hash.
-
-    ``trusted_ids`` has the doc_id of known good documents.  Four fifths of them teach the model.  The limit is
-    ``slack`` times the perplexity that the share ``quantile`` of the others, which the model has not seen,
-    stays below in each language; languages without any take the limit of all.  NULL languages are one language.  Empty and NULL texts have the average perplexity
-    and are kept, as is everything when nothing is trusted.
+                  lang_col: str = "lang", quantile: float = 0.99, slack: float = 1.1,
+                  distrusted_ids: DataFrame | None = None, max_distrust: float = 0.9) -> DataFrame:
+    """Per document: doc_id, n_letters, perplexity and its language's limit, the same by words, the highest
+    ``distrust`` of its words and word pairs, ``kept``, and the text's hash.
+
+    ``trusted_ids`` has the doc_id of known good documents, ``distrusted_ids`` that of known bad ones.  Four
+    fifths of them teach the models.  A limit is ``slack`` times, for each letter a word has on average in the limit
+    by words, the perplexity that the share ``quantile`` of the other trusted documents, which the models have not seen, stays below in each language; languages without any
+    take the limit of all.  NULL languages are one language.  A document is kept when it stays within both limits
+    and has no n-gram whose share of distrusted documents reaches ``max_distrust``.  Empty and NULL texts have the
+    average perplexity and are kept, as is everything when nothing is labelled.
     """
-    trusted = small_side(saved(trusted_ids.select(F.col("doc_id").alias("trusted_id")).where("trusted_id IS NOT NULL").distinct(), "trusted"))
+    known = trusted_ids.select(F.col("doc_id").alias("known_id"), F.lit(1).alias("known"))
+    if distrusted_ids is not None:
+        known = known.unionAll(distrusted_ids.select("doc_id", F.lit(2)))
+    known = small_side(saved(known.where("known_id IS NOT NULL").groupBy("known_id").agg(F.max("known").alias("known")), "trusted"))
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).join(
-        trusted, F.col("doc_id") == F.col("trusted_id"), "left").select(
-        "doc_id", "text", "lang", F.xxhash64("text").alias("text_hash"), F.col("trusted_id").isNotNull().alias("trusted"))
+        known, F.col("doc_id") == F.col("known_id"), "left").select(
+        "doc_id", "text", "lang", F.xxhash64("text").alias("text_hash"), F.coalesce("known", F.lit(0)).alias("trust"))
     unseen = F.pmod("text_hash", F.lit(5)) == 0
-    log_p = fit(rows.where(F.col("trusted") & ~unseen))
-    scored = saved(score_texts(rows, log_p, ["doc_id", "lang", "text_hash", "trusted"]), "perplexity")
-    good = scored.where(F.col("trusted") & unseen)
-    mean = good.agg((F.sum("log_p") / F.sum("n_letters")).alias("m")).first()["m"] or 0.0
-    perplexity = F.exp(-(F.col("log_p") + PRIOR_LETTERS * mean) / (F.col("n_letters") + PRIOR_LETTERS))
-    scored = scored.withColumn("perplexity", perplexity)
-    good = good.withColumn("perplexity", perplexity)
-    bound = slack * F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000))
-    overall = good.agg(bound.alias("b")).first()["b"]
-    limits = saved(good.groupBy("lang").agg(bound.alias("limit")), "limits")
-    limit = F.coalesce("limit", F.lit(overall if overall is not None else float("inf")))
+    taught = rows.where((F.col("trust") == 1) & ~unseen)
+    scored = saved(score_texts(rows, fit(taught), ["doc_id", "lang", "text_hash", "trust"]), "perplexity")
+    n_letters = scored.agg(F.sum("n_letters")).first()[0] or 0
+    by_words = saved(score_words(rows.withColumn("trust", F.when(unseen, 0).otherwise(F.col("trust"))),
+                                 *gram_weights(taught), n_letters), "word-perplexity")
+    scored = scored.join(by_words, "text_hash", "left")
+    good = saved(scored.where((F.col("trust") == 1) & unseen), "unseen-trusted")
+    bounds = []
+    for name, limit, n, log_p, prior in (("perplexity", "limit", "n_letters", "log_p", PRIOR_LETTERS),
+                                         ("word_perplexity", "word_limit", "n_words", "word_log_p", PRIOR_WORDS)):
+        whole = good.agg((F.sum(log_p) / F.sum(n)).alias("mean"), (F.sum("n_letters") / F.sum(n)).alias("letters")).first()
+        perplexity = F.exp(-(F.col(log_p) + prior * (whole["mean"] or 0.0)) / (F.col(n) + prior))
+        scored, good = scored.withColumn(name, perplexity), good.withColumn(name, perplexity)
+        bounds.append((slack ** (whole["letters"] or 1.0) * F.percentile_approx(name, F.lit(quantile), F.lit(10_000))).alias(limit))
+    overall = good.agg(*bounds).first()
+    limits = saved(good.groupBy("lang").agg(*bounds), "limits")
+    limit, word_limit = (F.coalesce(c, F.lit(overall[c] if overall[c] is not None else float("inf"))) for c in ("limit", "word_limit"))
+    kept = (F.col("perplexity") <= limit) & (F.col("word_perplexity") <= word_limit) & (F.col("distrust") < max_distrust)
     return scored.alias("d").join(limits.alias("l"), F.expr("d.lang <=> l.lang"), "left").select(
-        "doc_id", "n_letters", "perplexity", limit.alias("limit"), (F.col("perplexity") <= limit).alias("kept"), "text_hash")
+        "doc_id", "n_letters", "perplexity", limit.alias("limit"), "word_perplexity", word_limit.alias("word_limit"),
+        "distrust", kept.alias("kept"), "text_hash")
 
 
 def keep_good(docs: DataFrame, trusted_ids: DataFrame, **options) -> DataFrame:
@@ -165,6 +184,13 @@ def trusted_documents(labels: DataFrame) -> DataFrame:
     return labels.where("quality = 1 AND toxic = 0").select("doc_id")
 
 
+def distrusted_documents(labels: DataFrame) -> DataFrame:
+    """Ids of documents labelled as bad or toxic."""
+    return labels.where("quality = 0 OR toxic = 1").select("doc_id")
+
+
 def run_kneser_ney(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Judge every document by a model of the well-labelled ones."""
-    return judge_quality(read_table(spark, tables_dir, "documents"), trusted_documents(read_table(spark, tables_dir, "labels"))).drop("text_hash")
+    """Judge every document by models of the labelled ones."""
+    labels = read_table(spark, tables_dir, "labels")
+    return judge_quality(read_table(spark, tables_dir, "documents"), trusted_documents(labels),
+                         distrusted_ids=distrusted_documents(labels)).drop("text_hash")
