@@ -30,12 +30,12 @@ def learn_dictionaries(docs: DataFrame, text_col: str = "text", lang_col: str =
                        passages: int = 300, passage_chars: int = 300) -> dict[str, bytes]:
     """One dictionary per language, the most common language first, from at most ``passages`` random passages of ``passage_chars`` each.
 
-    Rows with a NULL text or language are ignored.  The passages depend on the texts only, so a rerun
-    learns the same.
+    Rows with a NULL text or language are ignored, and copies of a text count once in each language.  The
+    passages depend on the texts only, so a rerun learns the same.
     """
     labelled = docs.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0)).select(
         F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("draw"))
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    counts = {r["lang"]: r["count"] for r in labelled.select("lang", "draw").distinct().groupBy("lang").count().collect()}
     if not counts:
         return {}
     # thin each language to a few times the passages needed before ranking what is left
@@ -43,7 +43,7 @@ def learn_dictionaries(docs: DataFrame, text_col: str = "text", lang_col: str =
     thinned = labelled.where(F.pmod("draw", F.lit(1_000_003)) < limit * 1_000_003)
     start = (F.pmod("draw", F.greatest(F.length("text") - passage_chars, F.lit(0)) + 1) + 1).cast("int")
     passage = F.substring(F.col("text"), start, F.lit(passage_chars))
-    chosen = thinned.select("lang", "draw", passage.alias("passage")).withColumn(
+    chosen = thinned.select("lang", "draw", passage.alias("passage")).distinct().withColumn(
         "place", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "passage"))).where(F.col("place") <= passages)
     found: dict[str, list[bytes]] = {}
     for row in chosen.orderBy("lang", "place").collect():

@@ -21,6 +21,14 @@ def test_languages_of_held_out_documents(spark):
     assert found.where("score < 0 OR score > 1").count() == 0
 
 
+def test_copies_of_a_text_teach_a_language_once(spark):
+    texts = [(lang, f"{word} {lang}") for lang in ("aa", "bb", "cc", "dd") for word in ("one", "two", "three", "four", "five")]
+    docs = spark.createDataFrame(texts * 100, "lang string, text string")
+    learned = language_id.learn_dictionaries(docs, passages=10)
+    assert {lang: sorted(data.decode().split()) for lang, data in learned.items()} == {
+        lang: sorted(["one", "two", "three", "four", "five"] + [lang] * 5) for lang in ("aa", "bb", "cc", "dd")}
+
+
 def test_quality_of_held_out_documents(spark):
     docs, labels = table(spark, "documents"), table(spark, "labels")
     trusted = kneser_ney.trusted_documents(labels.where("doc_id % 2 = 0"))
