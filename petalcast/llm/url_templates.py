@@ -1,8 +1,8 @@
 """URL filter: explicit rules first, then templates learned from each host's paths.
 
 Pages made by one template share their quality.  The paths of a host form a tree of segments.  Numbers
-and segments with many rare values become wildcards, sibling templates whose labelled pages look alike
-pool their evidence, and a template whose smoothed share of bad pages is high is blocked as a whole.
+and segments with many rare values become wildcards, sibling branches whose labelled pages look alike
+pool their evidence at every depth, and a template whose smoothed share of bad pages is high is blocked as a whole.
 Everything is built-in DataFrame functions.
 """
 
@@ -61,26 +61,46 @@ def path_templates(shapes: DataFrame, min_children: int = 8, max_pages_per_child
 def template_verdicts(pages: DataFrame, min_purity: float = 0.8, z: float = 1.96) -> DataFrame:
     """Blocked (host, shape) pairs.  ``pages`` has host, path and ``bad`` (NULL where unlabelled).
 
-    Templates that differ in their last segment only are merged when their share of bad pages is within
-    ``z`` standard errors of the siblings' joint share.  A template is blocked when (bad + 1) / (labelled
-    + 2) reaches ``min_purity``, so one with little evidence never is.
+    At every depth of a host's tree, the branches below one parent fall into those whose share of bad pages is
+    within ``z`` standard errors of their joint share, those above and those below it; each group is merged,
+    without branches that differ from it in turn.  A template takes the evidence of the highest merged branches
+    on its way up, as far as the first that differs from the joint share.  It is blocked when (bad + 1) / (labelled + 2)
+    reaches ``min_purity``, so one with little evidence never is.
     """
     shape = F.regexp_replace("path", "[0-9]+", "#")
     shapes = saved(pages.groupBy("host", shape.alias("shape")).agg(
         F.count(F.lit(1)).alias("n_pages"), F.count("bad").alias("labelled"),
         F.coalesce(F.sum(F.col("bad").cast("long")), F.lit(0)).alias("bad")), "path-shapes")
     known = shapes.join(path_templates(shapes), ["host", "shape"])
-    parent = F.slice("template", F.lit(1), F.size("template") - 1)
-    known = known.withColumns({"template": F.array_join("template", "/"), "parent": F.array_join(parent, "/")})
-    templates = known.groupBy("host", "parent", "template").agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
-    siblings = Window.partitionBy("host", "parent")
-    pooled = templates.withColumns({"all_labelled": F.sum("labelled").over(siblings), "all_bad": F.sum("bad").over(siblings)})
-    rate = F.col("all_bad") / F.greatest("all_labelled", F.lit(1))
-    error = F.sqrt(rate * (1 - rate) / F.greatest("labelled", F.lit(1)))
-    alike = (F.col("labelled") == 0) | (F.abs(F.col("bad") / F.greatest("labelled", F.lit(1)) - rate) <= z * error)
-    purity = (F.when(alike, F.col("all_bad")).otherwise(F.col("bad")) + 1) / (
-        F.when(alike, F.col("all_labelled")).otherwise(F.col("labelled")) + 2)
-    blocked = pooled.where(purity >= min_purity).select("host", "template")
+    # "/" ends a template, which tells a page from the branch below it
+    known = known.withColumn("template", F.concat("template", F.array(F.lit("/"))))
+    templates = known.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
+
+    def branch(depth: Column) -> Column:
+        return F.xxhash64(depth, F.array_join(F.slice("template", F.lit(1), depth), "/"))
+
+    steps = templates.withColumn("depth", F.explode(F.sequence(F.lit(2), F.size("template")))).withColumns(
+        {"branch": branch(F.col("depth")), "parent": branch(F.col("depth") - 1)})
+    branches = steps.groupBy("host", "parent", "branch").agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
+
+    def apart(family: list[str]) -> Column:
+        """-1, 0 or 1: the branch has a lower, a like or a higher share of bad pages than its family."""
+        among = Window.partitionBy(*family)
+        rate = F.sum("bad").over(among) / F.greatest(F.sum("labelled").over(among), F.lit(1))
+        gap = F.col("bad") / F.greatest("labelled", F.lit(1)) - rate
+        error = F.sqrt(rate * (1 - rate) / F.greatest("labelled", F.lit(1)))
+        return F.when((F.col("labelled") == 0) | (F.abs(gap) <= z * error + 1e-9), 0).otherwise(F.signum(gap).cast("int"))
+
+    branches = branches.withColumn("side", apart(["host", "parent"]))
+    branches = branches.withColumn("place", apart(["host", "parent", "side"]))
+    merged = Window.partitionBy("host", "parent", "side", "place")
+    own = F.col("place") != 0
+    labelled, bad = (F.when(own, F.col(c)).otherwise(F.sum(c).over(merged)) for c in ("labelled", "bad"))
+    branches = branches.select("host", "parent", "branch", (F.col("side") == 0).alias("alike"), ((bad + 1) / (labelled + 2)).alias("purity"))
+    way = Window.partitionBy("host", "template")
+    differs = F.coalesce(F.max(F.when(~F.col("alike"), F.col("depth"))).over(way), F.lit(2))
+    reached = steps.drop("labelled", "bad").join(branches, ["host", "parent", "branch"]).withColumn("reached", differs)
+    blocked = reached.where((F.col("depth") == F.col("reached")) & (F.col("purity") >= min_purity)).select("host", "template")
     return known.join(blocked, ["host", "template"]).select("host", "shape")
 
 
@@ -105,6 +125,17 @@ def filter_urls(pages: DataFrame, rules: dict[str, str] = RULES, id_col: str = "
                          F.coalesce("by_rule", "by_template", F.lit("allow")).alias("verdict"))
 
 
+def label_pages(pages: DataFrame, labels: DataFrame, url_col: str = "url") -> DataFrame:
+    """``pages`` with ``bad``: whether the document that a page shows is labelled bad or toxic, NULL if unlabelled.
+
+    The number after the language in a page's path is the doc_id of its document.
+    """
+    number = F.regexp_extract(url_parts(F.col(url_col))[1], "^/[a-z]+/([0-9]+)", 1).try_cast("long")
+    verdicts = labels.groupBy(F.col("doc_id").alias("labelled_id")).agg(F.max((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    return pages.join(verdicts, number == F.col("labelled_id"), "left").drop("labelled_id")
+
+
 def run_url_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Judge the URL of every crawled page."""
-    return filter_urls(read_table(spark, tables_dir, "pages"))
+    """Judge the URL of every crawled page, learning from the labels of the documents they show."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    return filter_urls(label_pages(pages, read_table(spark, tables_dir, "labels")), bad_col="bad")

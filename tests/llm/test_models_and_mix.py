@@ -88,3 +88,22 @@ def test_templates_of_bad_pages_are_blocked(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, bad boolean")
     found = url_templates.filter_urls(pages, rules={"org/none/": "block"}, bad_col="bad").toPandas().set_index("page_id").verdict
     assert (found[:20] == "block").all() and (found[20:] == "allow").all()
+
+
+def test_alike_branches_are_merged_at_every_depth(spark):
+    rows = [(f"http://{host}/{section}/{part}/page", bad) for host, bad in (("bad.org", True), ("mixed.org", True), ("good.org", False))
+            for section in "abc" for part in "xy"]
+    rows += [("http://bad.org/d/x/page", None), ("http://good.org/d/x/page", None)]
+    rows += [(f"http://mixed.org/fine/{part}/page", False) for part in "xyz" for _ in range(5)]
+    pages = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id long, url string, bad boolean")
+    found = url_templates.filter_urls(pages, rules={"org/none/": "block"}, bad_col="bad").join(pages, "page_id")
+    blocked = {r.url for r in found.where("verdict = 'block'").collect()}
+    assert blocked == {u for u, bad in rows if bad or "bad.org" in u}
+
+
+def test_pages_take_the_labels_of_their_documents(spark, tmp_path):
+    pages = [(k, f"http://h.org/en/{k}.html?page=2") for k in range(12)] + [(12, "http://h.org/en/99999999999999999999"), (13, None)]
+    spark.createDataFrame(pages, "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    spark.createDataFrame([(k, 0, 0) for k in range(9)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    found = {r.page_id: r.verdict for r in url_templates.run_url_templates(spark, str(tmp_path)).collect()}
+    assert len(found) == 14 and all(found[k] == "block" for k in range(12)) and found[13] == "allow"
