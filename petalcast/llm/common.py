@@ -41,6 +41,18 @@ def small_side(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: list[str], n_col: str, many: int = 10_000) -> DataFrame:
+    """Inner join of ``rows`` to ``table``, which has one row per key and in ``n_col`` how many rows ask for it.
+
+    Keys that very many rows share are at most 100,000, so they are broadcast; only the others are shuffled.
+    Both tables are read more than once and should be saved ones.
+    """
+    many = max(many, (table.agg(F.sum(n_col)).first()[0] or 0) // 100_000)
+    hot = F.broadcast(table.where(F.col(n_col) > many))
+    rest = rows.join(hot.select(*keys), keys, "left_anti").join(table.where(F.col(n_col) <= many), keys)
+    return rows.join(hot, keys).unionByName(rest)
+
+
 def map_texts(df: DataFrame, keep: list[str], text_col: str, start: Callable[[], Callable[[list], Iterable]],
               fields: list[T.StructField]) -> DataFrame:
     """Columns ``keep`` of every row beside ``fields`` computed from its text.
