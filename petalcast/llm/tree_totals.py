@@ -1,8 +1,8 @@
 """Totals over every subtree of a forest by parallel tree contraction.
 
 Each round rakes all leaves into their parents and compresses chains: a node with one child takes that
-child's place when the child has only one itself.  A chain loses about half of its nodes per round, so even
-a very deep tree is gone after few rounds, and the rounds together move a few times the nodes of the first.
+child's place when the child has only one itself.  A chain loses a third to half of its nodes per round, so
+even a very deep tree is gone after few rounds, and the rounds together move a few times the nodes of the first.
 Compressed nodes note what their parent held then; from that and the parent's total theirs follows.
 """
 
@@ -77,15 +77,16 @@ def subtree_totals(tree: DataFrame, values: list[str]) -> DataFrame:
 
     ``tree`` has node and parent (long; NULL for a root), depth (from 0 at a root), n_children and ``values``.
     """
-    rank = F.col("depth").bitwiseAND(-F.col("depth"))  # every other node of an untouched chain ranks lowest
-    live = saved(tree.select("node", "parent", rank.cast("long").alias("rank"), F.col("n_children").cast("long").alias("n_children"),
+    by_depth = F.col("depth").bitwiseAND(-F.col("depth"))  # every other node of an untouched chain ranks lowest
+    live = saved(tree.select("node", "parent", by_depth.cast("long").alias("rank"), F.col("n_children").cast("long").alias("n_children"),
                              *[F.col(v).cast("long").alias(v) for v in values]), "tree")
     raked, merged = [], []
     while not live.isEmpty():
         raked.append(live.where("n_children = 0").select("node", *values))
         inner = saved(_rake(live, values), "raked")
         merged.append(saved(_compress(inner, values), "compressed"))
-        live = saved(_without(inner, merged[-1], values), "tree")
+        by_chance = F.xxhash64("node", F.lit(len(merged)))  # shortens what chains are left in any order of depths
+        live = saved(_without(inner, merged[-1], values).withColumn("rank", by_chance), "tree")
     if not raked:
         return live.select("node", *values)
     known = reduce(DataFrame.union, raked)
