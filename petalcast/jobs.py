@@ -4,14 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from petalcast.plans import auction, auction_fetch, calendar, dashboard, marts, models, quality, sales, weather
+from petalcast.plans import (
+    auction,
+    auction_fetch,
+    calendar,
+    dashboard,
+    live_fetch,
+    marts,
+    models,
+    quality,
+    sales,
+    school_fetch,
+    school_keys,
+    weather,
+    weather_fetch,
+)
 from petalcast.streaming import auction as auction_stream
 from petalcast.streaming import calendar as calendar_stream
 from petalcast.streaming import price_and_temp as price_and_temp_stream
 from petalcast.streaming import school as school_stream
 from petalcast.streaming import weather as weather_stream
 
-MODULES = (marts, sales, auction, auction_fetch, weather, calendar, quality, models, dashboard,
+MODULES = (marts, sales, auction, auction_fetch, weather, weather_fetch, calendar, school_fetch, school_keys, live_fetch, quality,
+           models, dashboard,
            auction_stream, weather_stream, school_stream, calendar_stream,
            price_and_temp_stream)
 

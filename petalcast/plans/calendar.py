@@ -399,11 +399,12 @@ def month_pages(pages: DataFrame, month: str | None = None) -> DataFrame:
 
 def rows_of_parsed(parsed: DataFrame) -> DataFrame:
     """Landed rows of the kept fetches; fails if any school lacks a complete fetch, and the error
-    names the table that lists those schools."""
+    names the first of those schools and the table that lists them all."""
     fetches = S.kept_fetches(parsed)
     missing = stored(S.schools_without_complete_fetch(fetches), "schools-without-fetch")
     if count := missing.count():
-        raise RuntimeError(f"no complete fetch for school-months: {count}, listed in {missing.inputFiles()[0].rpartition('/')[0]}")
+        named = ", ".join(f"{r.office_code}/{r.school_code} in {r.month6}" for r in missing.orderBy(*missing.columns).take(10))
+        raise RuntimeError(f"no complete fetch for {count} school-months: {named}; all are listed in {missing.inputFiles()[0].rpartition('/')[0]}")
     return S.calendar_rows(parsed, S.latest_complete(fetches))
 
 

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from petalcast.session import new_run_dir
 from petalcast.sinks import store
 from petalcast.sources.csv_files import read_csv_korean_by_name
 
@@ -44,3 +45,8 @@ def import_school_keys(spark: SparkSession, path: str, root: str) -> DataFrame:
 def school_keys(spark: SparkSession, root: str) -> DataFrame | None:
     """The key list imported last, or ``None`` before the first import."""
     return store.read_latest(spark, f"{root}/school_keys")
+
+
+def run_import_school_keys(spark: SparkSession, path: str, store_dir: str | None = None) -> DataFrame:
+    """Import the key file at ``path``."""
+    return import_school_keys(spark, path, store_dir or new_run_dir(spark, "school-keys"))

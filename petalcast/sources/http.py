@@ -8,7 +8,8 @@ tables, so the same Spark parsers apply.  Write the fetched pages to storage bef
 Spark may recompute a partition, and a stored copy keeps the API from being called again.
 
 API keys live only inside the transport, never in the request table, the pages or any URL
-that is stored.  The number of partitions caps the concurrency against each API.
+that is stored.  The number of partitions caps the concurrency against each API, and ``Paced`` the
+requests per second of all tasks together.
 """
 
 from __future__ import annotations
@@ -65,6 +66,21 @@ class HttpTransport:
         return status, body
 
 
+class Paced:
+    """A transport that keeps ``tasks`` concurrent tasks together within ``per_second`` requests a second.
+
+    Each task has a copy of its own and leaves its share of the time between two requests.
+    """
+
+    def __init__(self, transport: Transport, per_second: float, tasks: int):
+        self.transport, self.pause, self.next = transport, tasks / per_second, 0.0
+
+    def __call__(self, api: str, params: dict) -> tuple[int, str | None]:
+        time.sleep(max(0.0, self.next - time.monotonic()))
+        self.next = time.monotonic() + self.pause
+        return self.transport(api, params)
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
@@ -136,10 +152,15 @@ def weather_fetcher(transport: Transport):
     return fetch
 
 
-def fetch_weather_pages(requests: DataFrame, transport: Transport, parallelism: int | None = None) -> DataFrame:
-    """``requests``: stn_id, start_dt, end_dt (yyyyMMdd); a response id is assigned per request."""
+def fetch_weather_pages(requests: DataFrame, transport: Transport, attempt: int = 1, parallelism: int | None = None) -> DataFrame:
+    """One reply per row of ``requests``: stn_id, start_dt, end_dt (yyyyMMdd).
+
+    ``attempt`` numbers the fetch round: a request sent again gets a new response id, a recomputed
+    partition keeps its ids.
+    """
     n = parallelism or requests.sparkSession.sparkContext.defaultParallelism
-    numbered = requests.select(F.xxhash64("stn_id", "start_dt", "end_dt").alias("response_id"), "stn_id", "start_dt", "end_dt")
+    response_id = F.xxhash64("stn_id", "start_dt", "end_dt", F.lit(attempt))
+    numbered = requests.select(response_id.alias("response_id"), "stn_id", "start_dt", "end_dt")
     return numbered.repartition(n).mapInPandas(weather_fetcher(transport), WEATHER_PAGE_SCHEMA)
 
 
