@@ -12,6 +12,7 @@ from petalcast.plans import (
     live_fetch,
     marts,
     models,
+    published,
     quality,
     sales,
     school_fetch,
@@ -26,7 +27,7 @@ from petalcast.streaming import school as school_stream
 from petalcast.streaming import weather as weather_stream
 
 MODULES = (marts, sales, auction, auction_fetch, weather, weather_fetch, calendar, school_fetch, school_keys, live_fetch, quality,
-           models, dashboard,
+           models, dashboard, published,
            auction_stream, weather_stream, school_stream, calendar_stream,
            price_and_temp_stream)
 

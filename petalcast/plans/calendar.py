@@ -360,12 +360,12 @@ def _typed_load(spark: SparkSession, checked: DataFrame, good: DataFrame, root:
     checked = checked.cache()
     try:
         enforce_budget(checked, budget, name)
-        path = store.write_version(good, f"{root}/tables/{name}")
+        table, n_rows = store.counted(good)
+        path = store.write_version(table, f"{root}/tables/{name}")
     finally:
         checked.unpersist()
-    loaded = spark.read.parquet(path)
-    log.info("%s: loaded %d rows", name, loaded.count())
-    return loaded
+    log.info("%s: loaded %d rows", name, n_rows())
+    return spark.read.parquet(path)
 
 
 def run_load_event_list(spark: SparkSession, tables_dir: str, store_dir: str | None = None, budget: int = BAD_ROW_BUDGET) -> DataFrame:
@@ -428,12 +428,12 @@ def land_school_frame(raw_pages: DataFrame, root: str, month: str) -> DataFrame:
     pages = spark.read.parquet(raw_path)
     parsed = S.parse_pages(spread(pages)).persist(StorageLevel.MEMORY_AND_DISK)  # read by two branches
     try:
-        path = store.replace_partition(rows_of_parsed(parsed), f"{root}/landed_school_events", "landed_month", month)
+        rows, n_rows = store.counted(rows_of_parsed(parsed))
+        path = store.replace_partition(rows, f"{root}/landed_school_events", "landed_month", month)
     finally:
         parsed.unpersist()
-    landed = spark.read.parquet(path).select(F.lit(month).alias("landed_month"), *S.EVENT_COLUMNS)
-    log.info("school calendar %s: landed %d rows", month, landed.count())
-    return landed
+    log.info("school calendar %s: landed %d rows", month, n_rows())
+    return spark.read.parquet(path).select(F.lit(month).alias("landed_month"), *S.EVENT_COLUMNS)
 
 
 def run_school_schedule_backfill(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -37,9 +37,11 @@ def import_school_keys(spark: SparkSession, path: str, root: str) -> DataFrame:
     keys = found.select(*[
         (F.nullif(F.col(f"`{header}`"), F.lit("")) if header in found.columns else F.lit(None).cast("string")).alias(name)
         for name, header in KEY_FILE_HEADER.items()])
-    written = spark.read.schema(keys.schema).parquet(store.write_version(keys, f"{root}/school_keys"))
-    log.info("school keys: %d rows imported", written.count())
-    return written
+    schema = keys.schema
+    keys, n_rows = store.counted(keys)
+    path = store.write_version(keys, f"{root}/school_keys")
+    log.info("school keys: %d rows imported", n_rows())
+    return spark.read.schema(schema).parquet(path)
 
 
 def school_keys(spark: SparkSession, root: str) -> DataFrame | None:

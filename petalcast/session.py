@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 STORE_CONF = "petalcast.store.dir"
+CATALOG = "catalog:"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -48,7 +49,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read input table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
+    """Read input table ``name`` stored as ``<tables_dir>/<name>.parquet``.
+
+    With ``catalog:<database>`` as ``tables_dir``, every job reads its inputs from the catalog by name.
+    """
+    if tables_dir.startswith(CATALOG):
+        return spark.table(f"`{tables_dir[len(CATALOG):]}`.`{name}`")
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 

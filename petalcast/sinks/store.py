@@ -12,8 +12,10 @@ from __future__ import annotations
 import contextlib
 import re
 import time
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 VERSION_PREFIX = "version="
@@ -102,6 +104,12 @@ def write_version(df: DataFrame, root: str, version: int | None = None, partitio
     return path
 
 
+def counted(df: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """``df``, and a function that tells after the first write of it how many rows went through."""
+    seen = Observation()
+    return df.observe(seen, F.count(F.lit(1)).alias("rows")), lambda: seen.get.get("rows", 0)
+
+
 def latest_path(spark: SparkSession, root: str, require: str = "_SUCCESS") -> str | None:
     """Folder of the latest finished version of ``root``, or ``None``."""
     versions = list_versions(spark, root, require)

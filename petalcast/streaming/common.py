@@ -94,9 +94,13 @@ def write_decisions(decisions: DataFrame, root: str, batch_id: int, keys: list[s
         store.write_version(latest, f"{root}/decision_summaries", version=batch_id)
 
 
-def latest_decisions(spark: SparkSession, root: str, keys: list[str], before: int | None = None) -> DataFrame:
+def latest_decisions(spark: SparkSession, root: str, keys: list[str], before: int | None = None, below: int | None = None) -> DataFrame:
     """Per key, the decision of the latest batch that touched it: from the newest summary (the newest
-    ``before`` a batch, if given) and the batches since."""
+    ``before`` a batch, if given) and the batches since.
+
+    With ``below`` a batch, only earlier batches count, so a batch that is repeated after a restart finds what
+    it found the first time.
+    """
     folder = f"{root}/decisions"
     summaries = [v for v in store.list_versions(spark, f"{root}/decision_summaries") if before is None or v < before]
     if summaries:
@@ -107,5 +111,7 @@ def latest_decisions(spark: SparkSession, root: str, keys: list[str], before: in
             d = d.unionByName(spark.read.option("basePath", folder).parquet(*since))
     else:
         d = spark.read.option("basePath", folder).parquet(f"{folder}/batch_id=*")
+    if below is not None:
+        d = d.where(F.col("batch_id") < below)
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return d.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")

@@ -1,5 +1,7 @@
 """Streams over shuffled, split input, stopped and restarted, end equal to the batch jobs."""
 
+import datetime as dt
+import json
 import os
 import tempfile
 
@@ -98,3 +100,23 @@ def test_summed_up_decisions_equal_all_decisions(spark, store_dir, monkeypatch):
         found = C.latest_decisions(spark, store_dir, ["base_date"]).collect()
         assert {r.base_date: (r.run_id, r.batch_id) for r in found} == expected and len(found) == len(expected)
     assert C.store.list_versions(spark, f"{store_dir}/decision_summaries") == [2, 5]
+
+
+def test_weather_batches_parse_and_rewrite_only_what_is_new(spark, store_dir, monkeypatch):
+    """Made-up replies: a repeated batch changes nothing, and months without news are not written again."""
+    def page(response_id, day, minute, temp):
+        body = json.dumps({"response": {"body": {"items": {"item": [{"tm": day, "avgTa": temp}]}}}})
+        return response_id, 108, "", "", 1, 1, 200, dt.datetime(2024, 1, 1, 0, minute), body
+
+    parsed = []
+    parse = W.parse_responses
+    monkeypatch.setattr(weather_stream.W, "parse_responses", lambda pages: parsed.append(pages.count()) or parse(pages))
+    batches = [[page(1, "2024-01-01", 1, "1"), page(2, "2024-02-01", 5, "2")], [page(3, "2024-02-01", 3, "old"), page(4, "2024-02-02", 3, "3")],
+               [page(5, None, 1, "no day")]]
+    for number, batch in enumerate(batches):
+        for _ in range(2):  # a restarted stream repeats its last batch
+            weather_stream.update_batch(spark.createDataFrame(batch, weather_stream.PAGE_SCHEMA), number, store_dir)
+    assert parsed == [2, 2, 2, 2, 1, 1]
+    found = weather_stream.history_view(spark, store_dir).collect()
+    assert sorted((r.tm or "", r.avgTa) for r in found) == [("", "no day"), ("2024-01-01", "1"), ("2024-02-01", "2"), ("2024-02-02", "3")]
+    assert sorted(os.listdir(f"{store_dir}/state/month=2024-01")) == ["batch_id=0"]
