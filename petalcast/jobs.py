@@ -9,6 +9,7 @@ from petalcast.plans import (
     auction_fetch,
     calendar,
     dashboard,
+    event_list,
     live_fetch,
     marts,
     models,
@@ -27,7 +28,7 @@ from petalcast.streaming import school as school_stream
 from petalcast.streaming import weather as weather_stream
 
 MODULES = (marts, sales, auction, auction_fetch, weather, weather_fetch, calendar, school_fetch, school_keys, live_fetch, quality,
-           models, dashboard, published,
+           models, dashboard, published, event_list,
            auction_stream, weather_stream, school_stream, calendar_stream,
            price_and_temp_stream)
 

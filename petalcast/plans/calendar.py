@@ -103,13 +103,13 @@ def landed_months(events: DataFrame) -> DataFrame:
     return events.select("landed_month").distinct()
 
 
-def month_window_counts(events: DataFrame) -> DataFrame:
-    """Per landed month: zero-filled graduation entries for every day of that month.
+def month_window_counts(events: DataFrame, months: DataFrame | None = None) -> DataFrame:
+    """Per landed month (or each of ``months``): zero-filled graduation entries for every day of that month.
 
     A month's run uses the 1st of the month as run date, so its window is the whole month; an
     entry counts only in the month it was landed for.
     """
-    months = landed_months(events).where(F.col("landed_month").rlike(r"^[0-9]{4}-[0-9]{2}$"))
+    months = (months if months is not None else landed_months(events)).where(F.col("landed_month").rlike(r"^[0-9]{4}-[0-9]{2}$"))
     first_day = F.to_date(F.concat("landed_month", F.lit("-01")))
     window = months.select("landed_month", F.explode(F.sequence(first_day, F.last_day(first_day), F.expr("interval 1 day"))).alias("date"))
     detail = in_landed_month(graduation_event_detail(events))
@@ -127,20 +127,25 @@ def fold_months(new: DataFrame, counts_state: DataFrame, list_state: DataFrame)
     with that run's count: days of the first month take their new counts; other days take the
     stored count if positive, else their own month's new count.
     """
-    first_month = new.agg(F.min("landed_month")).first()[0]  # one scalar reaches the driver
     final_counts = merge_new_wins(new.select("date", F.col("new_count").alias("event_count")), counts_state, ["date"])
-    final_counts = final_counts.select("date", "event_count")
+    return final_counts.select("date", "event_count"), list_with_entry(new, counts_state, list_state).drop("since")
+
+
+def list_with_entry(new: DataFrame, counts_state: DataFrame, list_state: DataFrame) -> DataFrame:
+    """The event list after all months of ``new``, with the month ``since`` whose run added each row; NULL for
+    rows that were stored before."""
+    first_month = new.agg(F.min("landed_month")).first()[0]  # one scalar reaches the driver
     days = new.join(counts_state.select("date", F.col("event_count").alias("stored_count")), "date", "full")
     entered = F.when(F.col("landed_month") == F.lit(first_month), F.col("new_count")).when(
         F.col("stored_count") > 0, F.col("stored_count")).otherwise(F.col("new_count"))
+    since = F.when(F.col("stored_count") > 0, F.lit(first_month)).otherwise(F.coalesce("landed_month", F.lit(first_month)))
     new_events = days.where(F.lit(first_month is not None)).select(
-        F.col("date").alias("event_date"), F.lit(GRADUATION).alias("event_name"), entered.alias("event_count"))
+        F.col("date").alias("event_date"), F.lit(GRADUATION).alias("event_name"), entered.alias("event_count"), since.alias("since"))
     positive = "event_count > 0"
-    list_rows = merge_existing_wins(
-        list_state.where(positive), new_events.where(positive), ["event_date"],
+    return merge_existing_wins(
+        list_state.where(positive).withColumn("since", F.lit(None).cast("string")), new_events.where(positive), ["event_date"],
         ties=[F.col("event_name").asc_nulls_last(), F.col("event_count").desc()],
-    ).select("event_date", "event_name", "event_count")
-    return final_counts, list_rows
+    ).select("event_date", "event_name", "event_count", "since")
 
 
 def backfill(events: DataFrame, counts_state: DataFrame, list_state: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -4,7 +4,7 @@ Parquet in the default catalog cannot be replaced atomically, and overwriting a
 same plan reads destroys it.  So every replacement writes a *new version directory* and readers
 pick the latest version that finished (Spark's committer writes ``_SUCCESS`` last).  Groups of
 tables that must change together are released by one marker file written after all succeed.
-Nothing here deletes data.
+Data is deleted only by ``OwnVersions``, and only what the same run wrote.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import contextlib
 import re
 import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -104,6 +105,52 @@ def write_version(df: DataFrame, root: str, version: int | None = None, partitio
     return path
 
 
+class OwnVersions:
+    """Versions of the table ``root`` that one run writes and may remove again."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root, self.written = spark, root, []
+
+    def write(self, df: DataFrame, version: int) -> None:
+        """Write one version; it stays as it is until it is removed whole."""
+        write_version(df, self.root, version=version)
+        self.written.append(version)
+
+    def keep_newest(self, n: int) -> list[int]:
+        """Remove all but the newest ``n`` versions of the table, as far as this run wrote them, and return
+        those removed.  A version that someone reads stays until a later clean-up."""
+        old = list_versions(self.spark, self.root)[:-n] if n > 0 else []
+        removed = []
+        for version in [v for v in old if v in self.written]:
+            path = version_path(self.root, version)
+            fs, done = _fs(self.spark, f"{path}/_SUCCESS")
+            fs.delete(done, False)  # from here on, nobody starts to read this version
+            if _readers(self.spark, self.root, version):
+                write_marker(self.spark, f"{path}/_SUCCESS")
+            else:
+                fs.delete(done.getParent(), True)
+                removed.append(version)
+        return removed
+
+
+def _readers(spark: SparkSession, root: str, version: int) -> bool:
+    fs, folder = _fs(spark, f"{root}/_readers/{VERSION_PREFIX}{version:020d}")
+    return bool(fs.exists(folder) and len(fs.listStatus(folder)))
+
+
+@contextlib.contextmanager
+def reading(spark: SparkSession, root: str, version: int):
+    """A version's rows, which no clean-up removes while the block runs."""
+    fs, sign = _fs(spark, f"{root}/_readers/{VERSION_PREFIX}{version:020d}/{uuid.uuid4().hex}")
+    fs.create(sign, True).close()
+    try:
+        if version not in list_versions(spark, root):
+            raise FileNotFoundError(f"{root} has no version {version}")
+        yield spark.read.parquet(version_path(root, version))
+    finally:
+        fs.delete(sign, False)
+
+
 def counted(df: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
     """``df``, and a function that tells after the first write of it how many rows went through."""
     seen = Observation()
