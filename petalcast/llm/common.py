@@ -32,13 +32,17 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def small_side(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Mark a saved table of ids and numbers for broadcast if it has at most ``max_rows`` rows.
+def small_side(df: DataFrame, max_rows: int = 2_000_000, list_col: str | None = None, max_items: int = 4_000_000) -> DataFrame:
+    """Mark a saved table of ids and numbers for broadcast if it has at most ``max_rows`` rows, and at most
+    ``max_items`` items in the lists of ``list_col``, if it has such a column.
 
     Joined to documents, a small list then picks rows without moving any text.  A longer one is joined by
     shuffling both sides.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    small = df.limit(max_rows + 1).count() <= max_rows
+    if small and list_col:
+        small = (df.agg(F.sum(F.size(list_col))).first()[0] or 0) <= max_items
+    return F.broadcast(df) if small else df
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: list[str], n_col: str, many: int = 10_000) -> DataFrame:
