@@ -8,6 +8,7 @@ n-gram and meet there; no task holds the whole table, and the number of shards f
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,12 @@ from petalcast.llm.common import ROWS_AT_ONCE, saved
 LETTERS_A_SHARD = 20_000_000
 #: Stands before the first and after the last word.
 EDGE = 0x5851F42D4C957F2D
+#: Texts whose n-grams are packed together.
+TEXTS_A_PACK = 4 * ROWS_AT_ONCE
+#: Columns of a pack: hash and trust of each text, then each different n-gram with the number of texts that
+#: have it and whether it is a word, then text and occurrences of each of those.  Most are small numbers, which
+#: compress well side by side.
+PACK = {"texts": "<i8", "trust": "i1", "grams": "<i8", "held": "<i4", "word": "i1", "of": "<u2", "n": "<i4"}
 #: One n-gram of one text: occurrences, trust (0 unknown, 1 trusted, 2 distrusted), and whether it is a single word.
 ENTRY = np.dtype([("gram", "<i8"), ("n", "<i4"), ("trust", "i1"), ("word", "i1"), ("text", "<i8")])
 LETTER = np.array([chr(c).isalpha() or c > 127 for c in range(256)], dtype=np.int8)
@@ -60,6 +67,39 @@ def text_grams(text: str | None) -> np.ndarray:
     return np.concatenate(parts)
 
 
+def pack_grams(rows: Iterable[tuple[int, int, str | None]], shards: int) -> Iterator[tuple]:
+    """The n-grams of (text_hash, trust, text) rows by shard, in the columns of ``PACK``.  Copies of a text go once."""
+    texts: dict[int, tuple[int, str | None]] = {}
+    for text_hash, trust, text in rows:
+        texts[text_hash] = max(texts.get(text_hash, (-1,))[0], trust), text
+    parts = [text_grams(text) for _, text in texts.values()]
+    entries = np.concatenate(parts)
+    of = np.repeat(np.arange(len(parts), dtype=np.uint16), [len(p) for p in parts])
+    shard = entries["gram"] % shards
+    order = np.lexsort((of, entries["word"], entries["gram"], shard))
+    entries, of, shard = entries[order], of[order], shard[order]
+    hashes, trust = np.array(list(texts), dtype=np.int64).tobytes(), np.array([t for t, _ in texts.values()], dtype=np.int8).tobytes()
+    edges = [0, *(np.flatnonzero(np.diff(shard)) + 1), len(shard)]
+    for start, end in zip(edges, edges[1:]):
+        part = entries[start:end]
+        first = np.flatnonzero(np.r_[True, (np.diff(part["gram"]) != 0) | (np.diff(part["word"]) != 0)])
+        held = np.diff(np.r_[first, len(part)]).astype(np.int32)
+        yield (int(shard[start]), hashes, trust, part["gram"][first].tobytes(), held.tobytes(), part["word"][first].tobytes(),
+               of[start:end].tobytes(), part["n"].tobytes())
+
+
+def unpack_grams(packs: list[dict[str, bytes]]) -> np.ndarray:
+    """One ``ENTRY`` per n-gram and text of all packs."""
+    parts = [np.zeros(0, dtype=ENTRY)]
+    for pack in packs:
+        columns = {c: np.frombuffer(pack[c], dtype=kind) for c, kind in PACK.items()}
+        part = np.zeros(len(columns["n"]), dtype=ENTRY)
+        part["gram"], part["word"] = np.repeat(columns["grams"], columns["held"]), np.repeat(columns["word"], columns["held"])
+        part["n"], part["text"], part["trust"] = columns["n"], columns["texts"][columns["of"]], columns["trust"][columns["of"]]
+        parts.append(part)
+    return np.concatenate(parts)
+
+
 def count_pairs(texts: DataFrame, text_col: str = "text") -> DataFrame:
     """Occurrences ``c`` of each pair of words ``a``, ``b`` in all texts."""
     def run(batches):
@@ -114,20 +154,13 @@ def score_words(docs: DataFrame, weights: DataFrame, unseen: float, n_letters: i
 
     def deal(batches):
         for batch in batches:
-            for at in range(0, batch.num_rows, 4 * ROWS_AT_ONCE):
-                rows = []
-                for text_hash, trust, text in zip(*(c.to_pylist() for c in batch.slice(at, 4 * ROWS_AT_ONCE).columns)):
-                    rows.append(text_grams(text))
-                    rows[-1]["text"], rows[-1]["trust"] = text_hash, trust
-                entries = np.concatenate(rows)
-                shard = entries["gram"] % shards
-                order = np.argsort(shard, kind="stable")
-                found, starts = np.unique(shard[order], return_index=True)
-                parts = [p.tobytes() for p in np.split(entries[order], starts[1:])]
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(parts, type=pa.binary())], names=["shard", "entries"])
+            for at in range(0, batch.num_rows, TEXTS_A_PACK):
+                packs = pack_grams(zip(*(c.to_pylist() for c in batch.slice(at, TEXTS_A_PACK).columns)), shards)
+                columns = [pa.array(list(c), type=pa.binary() if k else pa.int64()) for k, c in enumerate(zip(*packs))]
+                yield pa.RecordBatch.from_arrays(columns, names=["shard", *PACK])
 
     def meet(entries: pa.Table, model: pa.Table) -> pa.Table:
-        rows = np.frombuffer(b"".join(entries.column("entries").to_pylist()), dtype=ENTRY)
+        rows = unpack_grams(entries.select(list(PACK)).to_pylist())
         rows = rows[np.lexsort((-rows["trust"], rows["text"], rows["gram"]))]
         new = np.ones(len(rows), dtype=bool)
         new[1:] = (rows["gram"][1:] != rows["gram"][:-1]) | (rows["text"][1:] != rows["text"][:-1])
@@ -146,7 +179,7 @@ def score_words(docs: DataFrame, weights: DataFrame, unseen: float, n_letters: i
         return pa.table({"text_hash": texts, "n_words": np.bincount(of, rows["n"] * rows["word"], len(texts)).astype(np.int64),
                          "word_log_p": np.bincount(of, rows["n"] * weight, len(texts)), "distrust": distrust})
 
-    dealt = docs.select("text_hash", "trust", "text").mapInArrow(deal, "shard long, entries binary")
+    dealt = docs.select("text_hash", "trust", "text").mapInArrow(deal, "shard long, " + ", ".join(f"`{c}` binary" for c in PACK))
     model = weights.select(F.pmod("g", F.lit(shards)).cast("long").alias("shard"), "g", "w")
     parts = dealt.groupBy("shard").cogroup(model.groupBy("shard")).applyInArrow(
         meet, "text_hash long, n_words long, word_log_p double, distrust double")
