@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from petalcast.llm.common import ROWS_AT_ONCE, saved
+from petalcast.llm.common import ROWS_AT_ONCE, saved, small_side
 
 #: Letters of text whose n-grams one shard takes.
 LETTERS_A_SHARD = 20_000_000
@@ -135,6 +135,7 @@ def gram_weights(texts: DataFrame, text_col: str = "text") -> tuple[DataFrame, f
     off = discounted(pairs)
     contexts = saved(pairs.groupBy("a").agg(F.sum("c").alias("total"), F.sum(off).alias("off")).select(
         "a", "total", (F.col("off") / F.col("total")).alias("backoff")), "word-contexts")
+    alone, contexts = small_side(alone, 1_000_000), small_side(contexts, 1_000_000)  # one row per word, where pairs are many
     share = (F.col("c") - off) / F.col("total")
     lower = F.col("backoff") * F.col("p")
     of_pairs = pairs.join(contexts, "a").join(alone, "b").select(
