@@ -19,6 +19,8 @@ from petalcast.llm.common import ROWS_AT_ONCE, saved, small_side
 
 #: Letters of text whose n-grams one shard takes.
 LETTERS_A_SHARD = 20_000_000
+#: Shards of a small input.  Each text gets a row per shard that has n-grams of it, so more would not help.
+LEAST_SHARDS = 8
 #: Stands before the first and after the last word.
 EDGE = 0x5851F42D4C957F2D
 #: Texts whose n-grams are packed together.
@@ -150,8 +152,7 @@ def score_words(docs: DataFrame, weights: DataFrame, unseen: float, n_letters: i
     ``docs`` has text_hash, trust (see ``ENTRY``) and text.  ``distrust`` is the highest smoothed share of
     distrusted texts among the labelled ones that have one of the text's n-grams.
     """
-    spark = docs.sparkSession
-    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n_letters // LETTERS_A_SHARD))
+    shards = max(LEAST_SHARDS, -(-n_letters // LETTERS_A_SHARD))
 
     def deal(batches):
         for batch in batches:
