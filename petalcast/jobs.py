@@ -20,6 +20,7 @@ from petalcast.plans import (
     school_keys,
     weather,
     weather_fetch,
+    weather_lead,
 )
 from petalcast.streaming import auction as auction_stream
 from petalcast.streaming import calendar as calendar_stream
@@ -27,7 +28,7 @@ from petalcast.streaming import price_and_temp as price_and_temp_stream
 from petalcast.streaming import school as school_stream
 from petalcast.streaming import weather as weather_stream
 
-MODULES = (marts, sales, auction, auction_fetch, weather, weather_fetch, calendar, school_fetch, school_keys, live_fetch, quality,
+MODULES = (marts, sales, auction, auction_fetch, weather, weather_fetch, weather_lead, calendar, school_fetch, school_keys, live_fetch, quality,
            models, dashboard, published, event_list,
            auction_stream, weather_stream, school_stream, calendar_stream,
            price_and_temp_stream)
