@@ -162,20 +162,45 @@ def validate_published(published: DataFrame, max_issue_share: float) -> None:
         raise ValueError(f"published records fail validation, the store is left unchanged: {with_issues} of {total}, {found}")
 
 
+def reply_days(replies: DataFrame) -> DataFrame:
+    """Per request day, how many replies there are and a digest of them, computed without reading any body."""
+    digest = F.sum(F.xxhash64(*A.PAGE_COLUMNS).cast("decimal(20,0)"))
+    return replies.groupBy("base_date").agg(F.count(F.lit(1)).alias("replies"), digest.alias("digest"))
+
+
+def replies_of_changed_days(replies: DataFrame, days: DataFrame, before: DataFrame | None) -> DataFrame:
+    """All replies of the days whose row in ``days`` is not in ``before``, the same table of an earlier run.
+
+    A new reply brings back the earlier ones of its day, since any run of the day may be the one to publish.
+    The list of days is at most a calendar long; as a filter, it reaches the scan.
+    """
+    if before is None:
+        return replies
+    changed = [r[0] for r in days.exceptAll(before).select("base_date").distinct().collect()]
+    wanted = F.col("base_date").isin([d for d in changed if d is not None])
+    return replies.where(wanted | F.col("base_date").isNull() if None in changed else wanted)
+
+
 def run_auction_store_refresh(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
                               max_issue_share: float = 0.2) -> DataFrame:
     """Upsert published days into the sales store, overwriting only the touched day partitions.
 
     The published items are written and validated first, then only their day partitions are
-    replaced; re-running replaces the same partitions with the same rows.
+    replaced; re-running replaces the same partitions with the same rows.  Only days with replies that
+    the last finished refresh of this store did not see are parsed.
     """
     root = store_dir or new_run_dir(spark, "auction")
     sales_root = seed_sales_store(read_table(spark, tables_dir, "auction_lots"), root)
-    items = A.landed_auction_items(pages(spark, tables_dir))
+    replies = read_table(spark, tables_dir, "auction_pages")
+    days = stored(reply_days(replies), "reply-days")
+    fresh = replies_of_changed_days(replies, days, store.read_latest(spark, f"{root}/refreshed_days", days.schema))
+    parsed = stored(A.parse_pages(spread(fresh)), "parsed-pages")
+    items = A.published_items(parsed, A.published_runs(A.run_status(parsed)))
     published = items.select(F.col("base_date").alias("saleDate"), *A.LOT_COLUMNS[1:]).select(*A.LOT_COLUMNS)
     staged = spark.read.parquet(store.write_version(published.withColumn("issues", lot_issues()), f"{root}/staged_publish"))
     validate_published(staged, max_issue_share)
     store.replace_partitions(staged.drop("issues").withColumn("_part", F.col("saleDate").cast("string")), sales_root, ["_part"])
+    store.write_version(days, f"{root}/refreshed_days")  # last, so that a refresh that failed is done again
     return spark.read.parquet(sales_root).select(*A.LOT_COLUMNS)
 
 
@@ -235,7 +260,7 @@ def run_auction_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_revision_impact(pages_df: DataFrame) -> DataFrame:
     """Per day with a late complete re-fetch and per item: revenue and quantity in the first and
     the last complete run, and the revenue change, to see how long marts should stay open."""
-    parsed = A.parse_pages(pages_df)
+    parsed = stored(A.parse_pages(pages_df), "parsed-pages")
     complete = A.run_status(parsed).where("complete")
     order = F.struct("max_fetched_at", "run_id")
     ends = complete.groupBy("base_date").agg(

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from petalcast.plans import auction, calendar, dashboard, marts, models, sales
+from petalcast.plans import auction, calendar, dashboard, marts, models, sales, weather_lead
 from petalcast.sinks import store
 from petalcast.sources import auction as A
 from petalcast.sources import school as S
@@ -171,3 +171,35 @@ def test_day_audit_verdicts(spark):
     audit = auction.auction_day_audit(lots, status, holidays).orderBy("date").collect()
     assert [r.verdict for r in audit] == ["closed", "closed", "landed", "unlanded", "no_auction", "failed", "missing", "no_auction"]
     assert audit[2].lots == 2
+
+
+def test_refresh_parses_only_days_with_new_replies(spark, store_dir):
+    replies = spark.read.parquet(f"{data_dir('sf0.001')}/auction_pages.parquet")
+    days = sorted(r[0] for r in replies.select("base_date").distinct().collect())[-4:]
+    replies = replies.where(F.col("base_date").isin(days))
+    lots = spark.read.parquet(f"{data_dir('sf0.001')}/auction_lots.parquet").where("saleDate IS NULL OR saleDate >= '2024-01-01'").limit(20)
+    earlier, later, root = f"{store_dir}/earlier", f"{store_dir}/later", f"{store_dir}/sales"
+    for folder, known in ((earlier, replies.where(F.col("base_date") != days[-1])), (later, replies)):
+        lots.write.parquet(f"{folder}/auction_lots.parquet")
+        known.write.parquet(f"{folder}/auction_pages.parquet")
+    auction.run_auction_store_refresh(spark, earlier, root)
+
+    def fresh():
+        return auction.replies_of_changed_days(replies, auction.reply_days(replies), store.read_latest(spark, f"{root}/refreshed_days"))
+
+    assert [r[0] for r in fresh().select("base_date").distinct().collect()] == [days[-1]]
+    assert rows(auction.run_auction_store_refresh(spark, later, root)) == rows(auction.run_auction_store_refresh(spark, later))
+    assert fresh().count() == 0
+    before = rows(spark.read.parquet(f"{root}/sales_store").select(*A.LOT_COLUMNS))
+    assert rows(auction.run_auction_store_refresh(spark, later, root)) == before
+
+
+def test_price_that_follows_the_temperature_of_two_days_before(spark):
+    warm = [3.0, 9.0, 1.0, 7.0, 2.0, 8.0, 5.0, 4.0]
+    readings = spark.createDataFrame([(90, f"2024-03-{d + 1:02d}", t, None, None, None) for d, t in enumerate(warm)],
+                                     "stn_id long, tm string, avgTa double, minTa double, maxTa double, sumRn double").withColumn("tm", F.to_date("tm"))
+    lots = spark.createDataFrame([(f"2024-03-{d + 3:02d}", "rose", int(100 * t), 1) for d, t in enumerate(warm)],
+                                 "saleDate string, pumName string, totAmt long, totQty long").withColumn("saleDate", F.to_date("saleDate"))
+    found = {r.lag_days: r for r in weather_lead.weather_lead_by_item(lots, readings, max_lag=12).collect()}
+    assert round(found[2].pearson, 9) == 1 and found[2].days == 8 and found[0].pearson < 0.9
+    assert found[9].days == 1 and found[9].pearson is None
