@@ -1,21 +1,23 @@
 """Personal data, and the words around it that give it away.
 
-Addresses, card and phone numbers are found by their form.  A word that keeps standing beside one
+Addresses, card and phone numbers are found by their form.  A word that keeps standing in texts with one
 person's data and hardly anywhere else points at that person as the data does.  How much a word discloses
-is measured over the whole corpus: the pointwise mutual information of word and entity, as a share of all
-the information that identifies the entity.
+is measured over whole texts of the whole corpus: the pointwise mutual information of word and entity, as a
+share of all the information that identifies the entity.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from petalcast.llm.common import map_texts, saved
+from petalcast.llm.common import map_texts, saved, small_side
 from petalcast.session import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -25,8 +27,8 @@ IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 TERM = re.compile(r"[^\W\d_]{3,}")
-#: Words on either side of an entity that count as its context, and the characters searched for them.
-NEAR_WORDS, NEAR_CHARS = 5, 100
+#: Characters on either side of an entity that tell copies of its passage from other passages.
+NEAR_CHARS = 40
 
 
 def emails(text: str) -> list[tuple[int, int]]:
@@ -67,72 +69,106 @@ def personal_data(text: str) -> list[tuple[str, int, int]]:
     return [(KINDS[k], s, e) for s, k, e in sorted(found)]
 
 
-def near_terms(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
-    """Words near each entity, with hashes of the entity and of the passage they stand in.
-
-    Words that belong to an entity themselves are left out.
-    """
-    out = []
-    taken = {i for _, s, e in spans for i in range(s, e)}
+def entities(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
+    """Hashes of each different entity of a text and of the passage that it first stands in."""
+    out = {}
     for _, start, end in spans:
-        low, high = max(0, start - NEAR_CHARS), min(len(text), end + NEAR_CHARS)
-        words = [m for m in TERM.finditer(text, low, high)
-                 if not (m.start() == low > 0 or m.end() == high < len(text)) and m.start() not in taken]
-        before, after = [m for m in words if m.end() <= start], [m for m in words if m.start() >= end]
-        near = before[-NEAR_WORDS:] + after[:NEAR_WORDS]
-        passage = xxhash.xxh64_intdigest(" ".join(m[0].lower() for m in near)) - 2 ** 63
         entity = xxhash.xxh64_intdigest(text[start:end].lower()) - 2 ** 63
-        out += [{"entity": entity, "passage": passage, "term": m[0].lower(), "start": m.start(), "end": m.end()} for m in near]
-    return out
+        passage = xxhash.xxh64_intdigest(text[max(0, start - NEAR_CHARS):end + NEAR_CHARS]) - 2 ** 63
+        out.setdefault(entity, passage)
+    return [{"entity": e, "passage": p} for e, p in out.items()]
+
+
+def terms_beside(text: str) -> list[str]:
+    """Different lower-case words of a text outside its entities."""
+    parts, at = [], 0
+    for _, start, end in personal_data(text):
+        parts.append(text[at:start])
+        at = max(at, end)
+    return sorted({w.lower() for w in TERM.findall("\n".join([*parts, text[at:]]))})
+
+
+def term_places(text: str, terms: list[str]) -> list[dict]:
+    """Spans of every occurrence of the terms outside the text's entities."""
+    wanted, found, spans, k = set(terms), [], [(s, e) for _, s, e in personal_data(text)], 0
+    for m in TERM.finditer(text):
+        while k < len(spans) and spans[k][1] <= m.start():
+            k += 1
+        if m[0].lower() in wanted and not (k < len(spans) and spans[k][0] < m.end()):
+            found.append({"start": m.start(), "place": len(KINDS), "kind": "term", "end": m.end()})
+    return found
+
+
+def count_terms(texts: DataFrame) -> DataFrame:
+    """``term_n``, the number of different texts with each term.  ``copies`` tells how many rows share a text."""
+    def run(batches):
+        for batch in batches:
+            n = Counter()
+            for text, copies in zip(*(c.to_pylist() for c in batch.columns)):
+                for term in {w.lower() for w in set(TERM.findall(text or ""))}:
+                    n[term] += 1 / copies
+            yield pa.RecordBatch.from_arrays([pa.array(list(n), pa.string()), pa.array(list(n.values()), pa.float64())], names=["term", "n"])
+
+    parts = texts.select("text", "copies").mapInArrow(run, "term string, n double")
+    return parts.groupBy("term").agg(F.round(F.sum("n"), 3).alias("term_n"))
 
 
-def disclosing_terms(contexts: DataFrame, min_passages: int = 3, min_share: float = 0.8) -> DataFrame:
+def disclosing_terms(held: DataFrame, terms: DataFrame, counts: DataFrame, n_texts: int, min_texts: int, min_share: float) -> DataFrame:
     """(entity, term) pairs where the term discloses at least ``min_share`` of the entity's information.
 
-    ``contexts`` has entity, passage and term.  Copies of a passage count once, and a term must stand
-    beside the entity in ``min_passages`` different ones.
+    ``held`` has text_hash, entity, passage and entity_n, ``terms`` the terms of these texts.  Texts with the
+    same passage around the entity count once, and the term must stand in ``min_texts`` others.
     """
-    seen = contexts.select("entity", "passage", "term").distinct()
-    pairs = seen.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together"))
-    terms = pairs.groupBy("term").agg(F.sum("together").alias("term_n"))
-    entities = contexts.select("entity", "passage").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("entity_n"))
-    entities = saved(entities, "entities")
-    total = entities.agg(F.sum("entity_n")).first()[0] or 1
-    information = F.log(F.lit(float(total)) / F.col("entity_n"))
-    mutual = F.log(F.col("together") * float(total) / (F.col("term_n") * F.col("entity_n")))
-    return pairs.where(F.col("together") >= min_passages).join(terms, "term").join(entities, "entity").where(
-        (information > 0) & (mutual >= min_share * information)).select("entity", "term")
-
-
-def find_disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **thresholds) -> DataFrame:
+    def information(n):
+        return F.log(F.lit(float(n_texts)) / n)
+
+    needed = min_share * information(F.col("entity_n"))
+    # a term too common to disclose the entity even if all its texts had it goes before the pairs are counted
+    pairs = terms.join(counts.where(F.col("term_n") >= min_texts), "term").join(held, "text_hash").where(
+        (information(F.col("entity_n")) > 0) & (information(F.col("term_n")) >= needed))
+    pairs = pairs.select("entity", "entity_n", "term", "term_n", "passage").distinct().groupBy(
+        "entity", "entity_n", "term", "term_n").agg(F.count(F.lit(1)).alias("together"))
+    mutual = F.log(F.col("together") * float(n_texts) / (F.col("term_n") * F.col("entity_n")))
+    return pairs.where((F.col("together") >= min_texts) & (mutual >= needed)).select("entity", "term")
+
+
+def find_disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_texts: int = 3,
+                     min_share: float = 0.8) -> DataFrame:
     """Per document: its id, ``base`` and ``spans``, arrays of (start, place of kind, kind, end) in order.
 
-    ``base`` holds the entities found by form, ``spans`` these and the disclosing terms beside them, as
-    kind ``term``.  Offsets count characters.  NULL and empty texts have none.
+    ``base`` holds the entities found by form, ``spans`` these and every occurrence of the terms that disclose
+    one of them, as kind ``term``.  Offsets count characters.  NULL and empty texts have none.
     """
-    span = T.StructType([T.StructField("start", T.IntegerType()), T.StructField("place", T.IntegerType()),
-                         T.StructField("kind", T.StringType()), T.StructField("end", T.IntegerType())])
-    context = T.StructType([T.StructField("entity", T.LongType()), T.StructField("passage", T.LongType()),
-                            T.StructField("term", T.StringType()), T.StructField("start", T.IntegerType()),
-                            T.StructField("end", T.IntegerType())])
-
-    def start():
-        def find(texts):
-            for text in texts:
-                spans = personal_data(text or "")
-                yield ([{"start": s, "place": KINDS.index(k), "kind": k, "end": e} for k, s, e in spans],
-                       near_terms(text, spans) if spans else [])
-
-        return find
-
-    rows = map_texts(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), ["doc_id"], "text", start,
-                     [T.StructField("base", T.ArrayType(span)), T.StructField("contexts", T.ArrayType(context))])
-    rows = saved(rows.withColumn("row", F.monotonically_increasing_id()), "personal-data")
-    contexts = rows.where(F.size("contexts") > 0).select("row", F.inline("contexts"))
-    flagged = saved(disclosing_terms(contexts, **thresholds), "disclosing-terms")
-    terms = contexts.join(flagged, ["entity", "term"]).groupBy("row").agg(F.collect_set(F.struct(
-        "start", F.lit(len(KINDS)).alias("place"), F.lit("term").alias("kind"), "end")).alias("terms"))
-    return rows.join(terms, "row", "left").select("doc_id", "base", F.when(
+    span = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("place", T.IntegerType()),
+                                     T.StructField("kind", T.StringType()), T.StructField("end", T.IntegerType())]))
+    entity = T.ArrayType(T.StructType([T.StructField("entity", T.LongType()), T.StructField("passage", T.LongType())]))
+
+    def find(texts):
+        for text in texts:
+            spans = personal_data(text or "")
+            yield [{"start": s, "place": KINDS.index(k), "kind": k, "end": e} for k, s, e in spans], entities(text or "", spans)
+
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash"))
+    rows = saved(map_texts(texts, ["doc_id", "text_hash"], "text", lambda: find,
+                           [T.StructField("base", span), T.StructField("entities", entity)]), "personal-data")
+    found = saved(rows.select("text_hash", F.inline("entities")).distinct(), "entities")
+    often = found.groupBy("entity").agg(F.count_distinct("passage").alias("entity_n")).where(F.col("entity_n") >= min_texts)
+    held = saved(found.join(often, "entity"), "recurring-entities")
+
+    holders = small_side(saved(held.select("text_hash").distinct(), "texts-with-entities"))
+    terms = map_texts(texts.join(holders, "text_hash"), ["text_hash"], "text", lambda: lambda part: ((terms_beside(t or ""),) for t in part),
+                      [T.StructField("terms", T.ArrayType(T.StringType()))]).select("text_hash", F.explode("terms").alias("term"))
+    copies = rows.groupBy("text_hash").agg(F.count(F.lit(1)).alias("copies"))
+    n_texts = copies.count()
+    copies = small_side(saved(copies.where("copies > 1"), "copied-texts"))
+    counts = count_terms(texts.join(copies, "text_hash", "left").withColumn("copies", F.coalesce("copies", F.lit(1))))
+    disclosing = disclosing_terms(held, terms, counts, n_texts, min_texts, min_share)
+
+    wanted = saved(held.join(disclosing, "entity").groupBy("text_hash").agg(F.collect_set("term").alias("terms")), "disclosing-terms")
+    work = texts.join(small_side(wanted, list_col="terms"), "text_hash").select("text_hash", F.struct("text", "terms").alias("work"))
+    marked = map_texts(work, ["text_hash"], "work", lambda: lambda part: ((term_places(w["text"] or "", w["terms"]),) for w in part),
+                       [T.StructField("terms", span)]).dropDuplicates(["text_hash"])
+    return rows.join(marked, "text_hash", "left").select("doc_id", "base", F.when(
         F.col("terms").isNotNull(), F.array_sort(F.concat("base", "terms"))).otherwise(F.col("base")).alias("spans"))
 
 

@@ -102,6 +102,23 @@ def test_terms_that_point_at_one_person_are_disclosed(spark):
     assert "zaphod" not in clean.text and "[email]" in clean.text and clean.source == "a"
 
 
+def test_terms_are_counted_and_marked_over_whole_texts(spark):
+    rng = random.Random(8)
+    common = [words(rng, 1, "abcdefgh") + "xyz" for _ in range(30)]
+
+    def some(k):
+        return rng.choices(common, k=k)
+
+    # invented addresses; "zaphod" stands far from the first one, "usual" beside it and in many texts without any
+    texts = [" ".join(["zaphod", *some(60), "usual", "p0@made.up", *some(4), "Zaphod"]) for _ in range(8)]
+    texts += [" ".join([*some(9), "usual"]) for _ in range(80)] + [" ".join(some(9)) for _ in range(80)]
+    # copies of one text are one text, so its words disclose nothing
+    texts += [" ".join(["ford", *some(5), "p1@made.up"])] * 9
+    found = disclosure.find_disclosures(documents(spark, texts)).collect()
+    marked = collections.Counter(texts[r.doc_id][s.start:s.end] for r in found for s in r.spans if s.kind == "term")
+    assert marked == {"zaphod": 8, "Zaphod": 8}
+
+
 def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 8)  # so that groups are cut into blocks
     rng = random.Random(6)
