@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petalcast.functions.dates import iso_date
+from petalcast.operators.changes import replies_of_changed, reply_digests
 from petalcast.operators.spine import date_spine
 from petalcast.session import new_run_dir, read_table, spread, stored
 from petalcast.sinks import store
@@ -162,25 +163,6 @@ def validate_published(published: DataFrame, max_issue_share: float) -> None:
         raise ValueError(f"published records fail validation, the store is left unchanged: {with_issues} of {total}, {found}")
 
 
-def reply_days(replies: DataFrame) -> DataFrame:
-    """Per request day, how many replies there are and a digest of them, computed without reading any body."""
-    digest = F.sum(F.xxhash64(*A.PAGE_COLUMNS).cast("decimal(20,0)"))
-    return replies.groupBy("base_date").agg(F.count(F.lit(1)).alias("replies"), digest.alias("digest"))
-
-
-def replies_of_changed_days(replies: DataFrame, days: DataFrame, before: DataFrame | None) -> DataFrame:
-    """All replies of the days whose row in ``days`` is not in ``before``, the same table of an earlier run.
-
-    A new reply brings back the earlier ones of its day, since any run of the day may be the one to publish.
-    The list of days is at most a calendar long; as a filter, it reaches the scan.
-    """
-    if before is None:
-        return replies
-    changed = [r[0] for r in days.exceptAll(before).select("base_date").distinct().collect()]
-    wanted = F.col("base_date").isin([d for d in changed if d is not None])
-    return replies.where(wanted | F.col("base_date").isNull() if None in changed else wanted)
-
-
 def run_auction_store_refresh(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
                               max_issue_share: float = 0.2) -> DataFrame:
     """Upsert published days into the sales store, overwriting only the touched day partitions.
@@ -192,8 +174,8 @@ def run_auction_store_refresh(spark: SparkSession, tables_dir: str, store_dir: s
     root = store_dir or new_run_dir(spark, "auction")
     sales_root = seed_sales_store(read_table(spark, tables_dir, "auction_lots"), root)
     replies = read_table(spark, tables_dir, "auction_pages")
-    days = stored(reply_days(replies), "reply-days")
-    fresh = replies_of_changed_days(replies, days, store.read_latest(spark, f"{root}/refreshed_days", days.schema))
+    days = stored(reply_digests(replies, "base_date", A.PAGE_COLUMNS), "reply-days")
+    fresh = replies_of_changed(replies, days, store.read_latest(spark, f"{root}/refreshed_days", days.schema), "base_date")
     parsed = stored(A.parse_pages(spread(fresh)), "parsed-pages")
     items = A.published_items(parsed, A.published_runs(A.run_status(parsed)))
     published = items.select(F.col("base_date").alias("saleDate"), *A.LOT_COLUMNS[1:]).select(*A.LOT_COLUMNS)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petalcast.plans import auction, calendar, marts, weather
-from petalcast.session import new_run_dir
+from petalcast.session import new_run_dir, read_table
 from petalcast.sources import weather as W
 
 log = logging.getLogger(__name__)
@@ -32,7 +32,7 @@ def run_daily_dashboard_run(spark: SparkSession, tables_dir: str, store_dir: str
     """Bring the sales, weather and event stores up to date, then release the three marts built from them."""
     root = store_dir or new_run_dir(spark, "dashboard")
     sales = auction.run_auction_store_refresh(spark, tables_dir, root)
-    history = weather.run_ingest_weather_history(spark, tables_dir, root)
+    history = weather.refreshed_history(read_table(spark, tables_dir, "weather_pages"), root)
     events = calendar.run_calendar_history_backfill(spark, tables_dir, root)
     built = marts.release_marts(marts.build_marts(sales, W.daily_avg_temp(history), events), root)
     for name, df in built.items():

@@ -6,7 +6,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from petalcast.plans import auction, calendar, dashboard, marts, models, sales, weather_lead
+from petalcast.operators.changes import replies_of_changed, reply_digests
+from petalcast.plans import auction, calendar, dashboard, marts, models, sales, weather, weather_lead
 from petalcast.sinks import store
 from petalcast.sources import auction as A
 from petalcast.sources import school as S
@@ -185,7 +186,8 @@ def test_refresh_parses_only_days_with_new_replies(spark, store_dir):
     auction.run_auction_store_refresh(spark, earlier, root)
 
     def fresh():
-        return auction.replies_of_changed_days(replies, auction.reply_days(replies), store.read_latest(spark, f"{root}/refreshed_days"))
+        days = reply_digests(replies, "base_date", A.PAGE_COLUMNS)
+        return replies_of_changed(replies, days, store.read_latest(spark, f"{root}/refreshed_days"), "base_date")
 
     assert [r[0] for r in fresh().select("base_date").distinct().collect()] == [days[-1]]
     assert rows(auction.run_auction_store_refresh(spark, later, root)) == rows(auction.run_auction_store_refresh(spark, later))
@@ -194,6 +196,32 @@ def test_refresh_parses_only_days_with_new_replies(spark, store_dir):
     assert rows(auction.run_auction_store_refresh(spark, later, root)) == before
 
 
+def test_weather_refresh_parses_only_months_with_new_replies(spark, store_dir):
+    def reply(response_id, month, minute, temp, status=200):
+        body = json.dumps({"response": {"body": {"items": {"item": [{"tm": f"{month[:4]}-{month[4:]}-02", "avgTa": temp}]}}}})
+        return response_id, 10, f"{month}01", f"{month}28", 1, 28, status, f"2024-05-01 00:{minute:02d}:00", body
+
+    def refreshed(*replies):
+        table = spark.createDataFrame(replies, ", ".join(
+            f"{c} {'long' if c in ('response_id', 'stn_id') else 'int' if c in ('page_no', 'num_of_rows', 'status_code') else 'string'}"
+            for c in weather_stream.PAGE_SCHEMA.names)).withColumn("fetched_at", F.to_timestamp("fetched_at"))
+        return sorted((r.tm, r.avgTa) for r in weather.refreshed_history(table, store_dir).collect())
+
+    def merged_months():
+        return store.list_versions(spark, f"{store_dir}/merged_weather_replies")
+
+    old = [reply(1, "202401", 1, "1"), reply(2, "202402", 5, "2")]
+    assert refreshed() == [] and refreshed(*old) == [("2024-01-02", "1"), ("2024-02-02", "2")] == refreshed(*old)
+    assert merged_months() == [0]
+    # a later reply revises its day; a failed one and one fetched earlier do not
+    new = [reply(3, "202401", 9, "3"), reply(4, "202402", 9, "4", status=500), reply(5, "202402", 4, "5")]
+    assert refreshed(*old, *new) == [("2024-01-02", "3"), ("2024-02-02", "2")]
+    # a body that was seen before is not parsed again: were it, the changed one would show
+    changed = (*new[0][:-1], new[0][-1].replace('"3"', '"7"'))
+    assert refreshed(*old, changed, *new[1:], reply(6, "202403", 9, "6")) == [("2024-01-02", "3"), ("2024-02-02", "2"), ("2024-03-02", "6")]
+    assert merged_months() == [0, 1, 2]
+
+
 def test_price_that_follows_the_temperature_of_two_days_before(spark):
     warm = [3.0, 9.0, 1.0, 7.0, 2.0, 8.0, 5.0, 4.0]
     readings = spark.createDataFrame([(90, f"2024-03-{d + 1:02d}", t, None, None, None) for d, t in enumerate(warm)],
