@@ -16,6 +16,7 @@ from petalcast.plans import auction, auction_fetch, school_fetch, weather, weath
 from petalcast.session import new_run_dir, read_table
 from petalcast.sources import school as S
 from petalcast.sources.http import HttpTransport, Paced, Transport
+from petalcast.sources.weather_api import FORMAT, register_weather_api
 
 KEY_VARIABLE = "PETALCAST_API_KEY"
 
@@ -47,6 +48,16 @@ def run_fetch_live_weather(spark: SparkSession, tables_dir: str, store_dir: str
                                                store_dir or new_run_dir(spark, "weather"))
 
 
+def run_fetch_live_stations(spark: SparkSession, tables_dir: str, store_dir: str | None = None, stations="", first_day="",
+                            last_day=None, url: str = "", key_param: str = "serviceKey", per_second: float = 5) -> DataFrame:
+    """Fetch all days from ``first_day`` to ``last_day`` (yesterday by default) of the ``stations`` (numbers between
+    commas), add them to the stored history and return it.  Months that failed are logged."""
+    register_weather_api(spark, live_transport(spark, "weather", url, key_param, per_second))
+    end = last_day or dt.date.today() - dt.timedelta(days=1)
+    replies = spark.read.format(FORMAT).options(stations=str(stations), start=str(first_day), end=str(end)).load()
+    return weather_fetch.add_replies(replies, store_dir or new_run_dir(spark, "weather"))
+
+
 def run_fetch_live_schools(spark: SparkSession, tables_dir: str, store_dir: str | None = None, url: str = "", month=None,
                            key_param: str = "KEY", per_second: float = 5) -> DataFrame:
     """Fetch one month (``yyyy-MM``, by default this one) of every listed school's calendar."""

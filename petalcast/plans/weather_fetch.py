@@ -60,6 +60,16 @@ def update_history(items: DataFrame, root: str) -> DataFrame:
     return spark.read.parquet(store.write_version(history, f"{root}/weather_history"))
 
 
+def add_replies(replies: DataFrame, root: str) -> DataFrame:
+    """Store replies once, merge their items into the history under ``root``, and log requests without any."""
+    spark = replies.sparkSession
+    raw = store.write_version(replies, f"{root}/fetched_weather_pages")
+    parsed = stored(W.parse_responses(spread(spark.read.schema(PAGE_SCHEMA).parquet(raw))), "parsed-weather")
+    failed = parsed.where("coalesce(size(items), 0) <= 0")
+    log.info("weather fetch: %d requests without items, such as %s", failed.count(), [tuple(r) for r in failed.select(*REQUEST).take(10)])
+    return update_history(W.candidate_items(parsed), root)
+
+
 def fetch_weather_history(requests: DataFrame, source: Source, root: str, attempts: int = 2) -> DataFrame:
     """Send ``requests`` (stn_id, start_dt, end_dt) and return the items of each one's successful attempt.
 

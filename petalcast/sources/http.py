@@ -69,16 +69,17 @@ class HttpTransport:
 class Paced:
     """A transport that keeps ``tasks`` concurrent tasks together within ``per_second`` requests a second.
 
-    Each task has a copy of its own and leaves its share of the time between two requests.
+    Each task has a copy of its own, in which a request takes at least the task's share of the time.
     """
 
     def __init__(self, transport: Transport, per_second: float, tasks: int):
-        self.transport, self.pause, self.next = transport, tasks / per_second, 0.0
+        self.transport, self.pause = transport, tasks / per_second
 
     def __call__(self, api: str, params: dict) -> tuple[int, str | None]:
-        time.sleep(max(0.0, self.next - time.monotonic()))
-        self.next = time.monotonic() + self.pause
-        return self.transport(api, params)
+        end = time.monotonic() + self.pause
+        reply = self.transport(api, params)
+        time.sleep(max(0.0, end - time.monotonic()))
+        return reply
 
 
 def _now() -> dt.datetime:
@@ -135,18 +136,22 @@ def fetch_auction_pages(requests: DataFrame, transport: Transport, page_size: in
     return spread.mapInPandas(auction_fetcher(transport, page_size), AUCTION_PAGE_SCHEMA)
 
 
+def weather_reply(transport: Transport, response_id: int, station: int, start: str, end: str) -> tuple:
+    """Reply row to one request, which is sized to the inclusive day count of ``start`` to ``end`` (yyyyMMdd)."""
+    days = (dt.datetime.strptime(end, "%Y%m%d") - dt.datetime.strptime(start, "%Y%m%d")).days + 1
+    params = {"pageNo": 1, "numOfRows": days, "dataType": "JSON", "dataCd": "ASOS", "dateCd": "DAY",
+              "startDt": start, "endDt": end, "stnIds": station}
+    status, body = transport("weather", params)
+    return response_id, station, start, end, 1, days, int(status), _now(), body
+
+
 def weather_fetcher(transport: Transport):
-    """One request per (stn_id, start_dt, end_dt), sized to the inclusive day count."""
+    """mapInPandas function: one reply per (response_id, stn_id, start_dt, end_dt)."""
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for requests in batches:
-            out = []
-            for rid, stn, start, end in zip(requests["response_id"], requests["stn_id"], requests["start_dt"], requests["end_dt"]):
-                days = (dt.date(int(end[:4]), int(end[4:6]), int(end[6:])) - dt.date(int(start[:4]), int(start[4:6]), int(start[6:]))).days + 1
-                params = {"pageNo": 1, "numOfRows": days, "dataType": "JSON", "dataCd": "ASOS", "dateCd": "DAY",
-                          "startDt": start, "endDt": end, "stnIds": int(stn)}
-                status, body = transport("weather", params)
-                out.append((int(rid), int(stn), start, end, 1, days, int(status), _now(), body))
+            out = [weather_reply(transport, int(rid), int(stn), start, end) for rid, stn, start, end in zip(
+                requests["response_id"], requests["stn_id"], requests["start_dt"], requests["end_dt"])]
             yield pd.DataFrame(out, columns=WEATHER_PAGE_SCHEMA.fieldNames())
 
     return fetch

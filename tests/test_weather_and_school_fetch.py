@@ -143,6 +143,22 @@ def test_live_commands_fetch_what_is_missing(spark, store_dir, monkeypatch):
     assert store.exists(spark, f"{store_dir}/landed_school_events/landed_month=2024-02")
 
 
+def test_history_of_new_stations_is_read_month_by_month(spark, store_dir, monkeypatch):
+    monkeypatch.setattr(live_fetch, "HttpTransport", FakeApi)
+    monkeypatch.setenv(live_fetch.KEY_VARIABLE, "made-up key")
+    span = {"first_day": "2023-12-30", "last_day": "2024-02-01", "url": "https://api.example", "per_second": 1000}
+    got = live_fetch.run_fetch_live_stations(spark, "", store_dir, stations="20, 10,10", **span)
+    firsts = ["20231230", "20240101", "20240201"]
+    assert sorted((r.stn_id, r.tm) for r in got.collect()) == [(s, d) for s in (10, 20) for d in firsts]
+    replies = spark.read.parquet(f"{store_dir}/fetched_weather_pages/version=*").where("stn_id = 10").orderBy("start_dt").collect()
+    assert [(r.start_dt, r.end_dt, r.num_of_rows) for r in replies] == list(zip(firsts, ["20231231", "20240131", "20240201"], [2, 31, 1]))
+    more = live_fetch.run_fetch_live_stations(spark, "", store_dir, stations=30, **span)
+    assert more.count() == 9
+    assert spark.read.format("daily_weather").options(stations="10", start="2024-01-02", end="2024-01-01").load().count() == 0
+    with pytest.raises(Exception, match="needs the options start, end"):
+        spark.read.format("daily_weather").options(stations="10").load().count()
+
+
 def test_paced_requests_keep_their_distance():
     paced = http.Paced(lambda api, params: (200, api), per_second=40, tasks=2)
     start = time.monotonic()
