@@ -13,6 +13,7 @@ import os
 import struct
 import unicodedata
 from array import array
+from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
@@ -233,6 +234,34 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     return blocks.join(starts, ["part", "seq"]).mapInArrow(run, "doc_id long, start long, tokens binary")
 
 
+def find_tokens(spark: SparkSession, path: str, doc_ids: list[int]) -> DataFrame:
+    """Columns doc_id and tokens (see ``read_tokens``) of the documents with the given ids.
+
+    Ids are searched and boundaries taken in their packed form, so nothing of the other documents is unpacked.
+    Ids that the store lacks have no row, repeated documents one each.
+    """
+    wanted = sorted(set(doc_ids))
+
+    def run(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                keys, ends, width, found, at = row["doc_ids"], row["ends"], row["width"], [], 0
+                n = row["n_docs"] - row["n_without_id"]
+                for key in wanted:
+                    at = bisect_left(range(n), key, lo=at, key=lambda i: elias_fano_select(keys, i))
+                    while at < n and elias_fano_select(keys, at) == key:
+                        entry = row["n_without_id"] + at
+                        start = elias_fano_select(ends, entry - 1) if entry else 0
+                        ids = np.frombuffer(row["tokens"], f"<u{width}", elias_fano_select(ends, entry) - start, start * width)
+                        found.append((key, ids.astype("<u4").tobytes()))
+                        at += 1
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(zip(*found), (pa.int64(), pa.binary()))],
+                                                     names=["doc_id", "tokens"])
+
+    return spark.read.schema(BLOCKS).parquet(f"{path}/blocks").mapInArrow(run, "doc_id long, tokens binary")
+
+
 def run_token_store(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None, end_id: int = 1) -> DataFrame:
     """Write all documents as tokens and list what the store holds: place, length and check sum of each."""
     return stored_tokens(read_table(spark, tables_dir, "documents"), tokenizer_file, end_id)

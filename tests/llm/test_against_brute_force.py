@@ -53,6 +53,19 @@ def test_tokens_survive_the_store(spark, tmp_path, monkeypatch):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
         assert row.start == start and np.frombuffer(row.tokens, "<u4").tolist() == ids
         start += len(ids)
+    tokens = {r.doc_id: r.tokens for r in stored}
+    found = token_store.find_tokens(spark, f"{tmp_path}/t", [54, 0, 31, 31, 51, 99, -1]).collect()
+    assert sorted((r.doc_id, r.tokens) for r in found) == [(k, tokens[k]) for k in (0, 31, 51, 54)]
+
+
+def test_single_documents_among_repeated_and_missing_ids(spark, tmp_path):
+    import os
+    rows = [(None, "x"), (None, "y z"), (3, "b"), (3, "a"), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    token_store.write_tokens(docs, f"{tmp_path}/t", os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 1)
+    stored = [(r.doc_id, r.tokens) for r in token_store.read_tokens(spark, f"{tmp_path}/t").collect() if r.doc_id in (3, 9)]
+    assert sorted(tuple(r) for r in token_store.find_tokens(spark, f"{tmp_path}/t", [9, 3]).collect()) == sorted(stored)
+    assert len(stored) == 3 and token_store.find_tokens(spark, f"{tmp_path}/t", []).count() == 0
 
 
 @pytest.mark.parametrize("values", [[], [5], [0, 0, 0], [-7, -7, 3, 2 ** 40], list(range(1000)), [-2 ** 63, 2 ** 63 - 1], [1] * 700 + [10 ** 9]])
