@@ -8,38 +8,44 @@ n-gram and meet there; no task holds the whole table, and the number of shards f
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from petalcast.llm.common import ROWS_AT_ONCE, saved, small_side
+from petalcast.llm.common import ROWS_AT_ONCE, passing, saved, small_side
 
 #: Letters of text whose n-grams one shard takes.
-LETTERS_A_SHARD = 20_000_000
-#: Shards of a small input.  Each text gets a row per shard that has n-grams of it, so more would not help.
-LEAST_SHARDS = 8
+LETTERS_A_SHARD = 30_000_000
+#: N-grams are dealt in so many rounds, one after the other.  Each stores a few numbers per text and frees its
+#: shuffle files, so that only this part of all n-grams is on disk at a time.
+ROUNDS = 3
+#: Shards of a round of a small input.  Each text gets a row per shard that has n-grams of it, so more would not help.
+LEAST_SHARDS = 6
 #: Stands before the first and after the last word.
 EDGE = 0x5851F42D4C957F2D
 #: Texts whose n-grams are packed together.
-TEXTS_A_PACK = 4 * ROWS_AT_ONCE
-#: Columns of a pack: hash and trust of each text, then each different n-gram with the number of texts that
-#: have it and whether it is a word, then text and occurrences of each of those.  Most are small numbers, which
-#: compress well side by side.
-PACK = {"texts": "<i8", "trust": "i1", "grams": "<i8", "held": "<i4", "word": "i1", "of": "<u2", "n": "<i4"}
-#: One n-gram of one text: occurrences, trust (0 unknown, 1 trusted, 2 distrusted), and whether it is a single word.
-ENTRY = np.dtype([("gram", "<i8"), ("n", "<i4"), ("trust", "i1"), ("word", "i1"), ("text", "<i8")])
+TEXTS_A_PACK = 10 * ROWS_AT_ONCE
+#: Entries that a shard looks at together.
+ENTRIES_AT_ONCE = 1_000_000
+#: Parts of a pack: hash and trust (0 unknown, 1 trusted, 2 distrusted) of each text, then each different n-gram, as the
+#: step from the one before, with the number of texts that have it, then text and occurrences of each of those.
+PACK = {"texts": "<u8", "trust": "<u1", "grams": "<u8", "held": "<u4", "of": "<u2", "n": "<u4"}
 LETTER = np.array([chr(c).isalpha() or c > 127 for c in range(256)], dtype=np.int8)
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """Hashes of the lower-case words of letters in order, between two edges."""
-    units = np.frombuffer((text or "").lower().encode("utf-8", "surrogatepass"), dtype=np.uint8)
+def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the lower-case words of letters of all texts in order, each text between two edges, and where
+    each text starts."""
+    data = [(t or "").lower().encode("utf-8", "surrogatepass") for t in texts]
+    units = np.frombuffer(b" ".join([*data, b""]), dtype=np.uint8)
     letter = LETTER[units]
     edges = np.flatnonzero(np.diff(letter, prepend=0, append=0))
-    out = np.full(len(edges) // 2 + 2, EDGE, dtype=np.uint64)
+    before = np.searchsorted(edges[::2], np.cumsum([0, *[len(d) + 1 for d in data]]))  # words before each text
+    out = np.full(len(edges) // 2 + 2 * len(data), EDGE, dtype=np.uint64)
     if len(edges):
         lengths = edges[1::2] - edges[::2]
         first = np.cumsum(lengths) - lengths
@@ -48,67 +54,131 @@ def word_hashes(text: str | None) -> np.ndarray:
         mixed = np.add.reduceat(units[letter == 1].astype(np.uint64) * powers[place], first)
         for _ in range(2):
             mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        out[1:-1] = mixed ^ (mixed >> np.uint64(32))
-    return out.view(np.int64)
+        text = np.repeat(np.arange(len(data)), np.diff(before))
+        out[np.arange(len(mixed)) + 2 * text + 1] = mixed ^ (mixed >> np.uint64(32))
+    return out, before[:-1] + 2 * np.arange(len(data))
 
 
-def pair_hash(first: Column, second: Column) -> Column:
-    """Number of a word pair, as ``text_grams`` computes it."""
-    return first.bitwiseXOR(F.shiftleft(second, 1))
+def word_pairs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Both words of each pair of neighbours, edges included, and the number of its text."""
+    words, starts = word_hashes(texts)
+    follows = np.ones(len(words), dtype=bool)
+    follows[starts] = False
+    second = np.flatnonzero(follows)
+    return words[second - 1], words[second], np.repeat(np.arange(len(starts)), np.diff([*starts, len(words)]) - 1)
 
 
-def text_grams(text: str | None) -> np.ndarray:
-    """Different words and word pairs of a text with their occurrences; the closing edge counts as a word."""
-    words = word_hashes(text)
+def word_gram(word: Column) -> Column:
+    """Number of a single word, as ``pack_grams`` computes it.  Words are odd, pairs even."""
+    return word.bitwiseOR(F.lit(1))
+
+
+def pair_gram(first: Column, second: Column) -> Column:
+    """Number of a word pair, as ``pack_grams`` computes it."""
+    return first.bitwiseXOR(F.shiftleft(second, 1)).bitwiseAND(F.lit(-2))
+
+
+def gram_shard(gram: Column, shards: int) -> Column:
+    """Shard of an n-gram.  Each shard has a range of the unsigned numbers."""
+    return F.shiftright(F.shiftrightunsigned(gram, 32) * F.lit(shards).cast("long"), 32)
+
+
+def pack_grams(text_hashes: list[int], trust: list[int], texts: pa.Array, shards: int, taken: range) -> Iterator[tuple[int, int, int, int, bytes]]:
+    """(shard, texts, n-grams, entries, parts of ``PACK``) for those of all ``shards`` that are ``taken``.
+
+    The closing edge counts as a word.  Copies of a text go once.
+    """
+    known: dict[int, tuple[int, int]] = {}
+    for row, (text_hash, label) in enumerate(zip(text_hashes, trust)):
+        at, other = known.get(text_hash, (row, 0))
+        known[text_hash] = at, max(label, other)
+    texts = texts.take(pa.array([row for row, _ in known.values()], type=pa.int64()))
+    low, high = (np.uint64(-(-(k << 32) // shards)) for k in (taken.start, taken.stop))
     parts = []
-    for word, grams in ((1, words[1:]), (0, words[:-1] ^ (words[1:] << 1))):
-        found, n = np.unique(grams, return_counts=True)
-        part = np.zeros(len(found), dtype=ENTRY)
-        part["gram"], part["n"], part["word"] = found, n, word
-        parts.append(part)
-    return np.concatenate(parts)
-
-
-def pack_grams(rows: Iterable[tuple[int, int, str | None]], shards: int) -> Iterator[tuple]:
-    """The n-grams of (text_hash, trust, text) rows by shard, in the columns of ``PACK``.  Copies of a text go once."""
-    texts: dict[int, tuple[int, str | None]] = {}
-    for text_hash, trust, text in rows:
-        texts[text_hash] = max(texts.get(text_hash, (-1,))[0], trust), text
-    parts = [text_grams(text) for _, text in texts.values()]
-    entries = np.concatenate(parts)
-    of = np.repeat(np.arange(len(parts), dtype=np.uint16), [len(p) for p in parts])
-    shard = entries["gram"] % shards
-    order = np.lexsort((of, entries["word"], entries["gram"], shard))
-    entries, of, shard = entries[order], of[order], shard[order]
-    hashes, trust = np.array(list(texts), dtype=np.int64).tobytes(), np.array([t for t, _ in texts.values()], dtype=np.int8).tobytes()
-    edges = [0, *(np.flatnonzero(np.diff(shard)) + 1), len(shard)]
-    for start, end in zip(edges, edges[1:]):
-        part = entries[start:end]
-        first = np.flatnonzero(np.r_[True, (np.diff(part["gram"]) != 0) | (np.diff(part["word"]) != 0)])
-        held = np.diff(np.r_[first, len(part)]).astype(np.int32)
-        yield (int(shard[start]), hashes, trust, part["gram"][first].tobytes(), held.tobytes(), part["word"][first].tobytes(),
-               of[start:end].tobytes(), part["n"].tobytes())
-
-
-def unpack_grams(packs: list[dict[str, bytes]]) -> np.ndarray:
-    """One ``ENTRY`` per n-gram and text of all packs."""
-    parts = [np.zeros(0, dtype=ENTRY)]
-    for pack in packs:
-        columns = {c: np.frombuffer(pack[c], dtype=kind) for c, kind in PACK.items()}
-        part = np.zeros(len(columns["n"]), dtype=ENTRY)
-        part["gram"], part["word"] = np.repeat(columns["grams"], columns["held"]), np.repeat(columns["word"], columns["held"])
-        part["n"], part["text"], part["trust"] = columns["n"], columns["texts"][columns["of"]], columns["trust"][columns["of"]]
-        parts.append(part)
-    return np.concatenate(parts)
+    for at in range(0, len(texts), ROWS_AT_ONCE):
+        first, second, of = word_pairs(texts.slice(at, ROWS_AT_ONCE).to_pylist())
+        for grams in (second | np.uint64(1), (first ^ (second << np.uint64(1))) & ~np.uint64(1)):
+            on = (grams >> np.uint64(32) >= low) & (grams >> np.uint64(32) < high)
+            parts.append((grams[on], (of[on] + at).astype(np.uint16)))
+    grams, of = (np.concatenate(c) for c in zip(*parts))
+    order = np.argsort(grams, kind="stable")  # the texts of an n-gram stay in order
+    grams, of = grams[order], of[order]
+    new = np.diff(grams, prepend=~grams[:1]) != 0
+    entries = np.flatnonzero(new | (np.diff(of, prepend=of[:1]) != 0))
+    n, of, new = np.diff(entries, append=len(grams)), of[entries], np.flatnonzero(new[entries])
+    grams = grams[entries[new]]
+    shard = (grams >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+    held = np.diff(new, append=len(entries))
+    bounds = np.searchsorted(shard, np.arange(taken.start, taken.stop + 1, dtype=np.uint64))
+    new = np.append(new, len(entries))
+    for k, (a, b) in zip(taken, zip(bounds, bounds[1:])):
+        if a < b:
+            found = {"texts": list(known), "trust": [label for _, label in known.values()], "grams": np.diff(grams[a:b], prepend=np.uint64(0)),
+                     "held": held[a:b], "of": of[new[a]:new[b]], "n": n[new[a]:new[b]]}
+            found["texts"] = np.array(found["texts"], dtype=np.int64).view(np.uint64)
+            # bytes of equal weight lie side by side, as most numbers are small
+            data = b"".join(np.asarray(found[c]).astype(kind).view(np.uint8).reshape(-1, np.dtype(kind).itemsize).T.tobytes() for c, kind in PACK.items())
+            yield k, len(known), int(b - a), int(new[b] - new[a]), pa.Codec("zstd", 1).compress(data, asbytes=True)
+
+
+def unpack_grams(n_texts: int, n_grams: int, n_entries: int, packed: bytes) -> dict[str, np.ndarray]:
+    """The parts of a pack, with whole n-grams."""
+    sizes = dict(zip(PACK, (n_texts, n_texts, n_grams, n_grams, n_entries, n_entries)))
+    data = np.frombuffer(pa.Codec("zstd").decompress(packed, sum(n * np.dtype(PACK[c]).itemsize for c, n in sizes.items())), dtype=np.uint8)
+    out, at = {}, 0
+    for c, n in sizes.items():
+        width = np.dtype(PACK[c]).itemsize
+        out[c] = np.ascontiguousarray(data[at:at + n * width].reshape(width, n).T).view(PACK[c]).ravel()
+        at += n * width
+    out["grams"] = np.cumsum(out["grams"], dtype=np.uint64)
+    return out
+
+
+def sum_weights(packs: list[dict[str, np.ndarray]], grams: np.ndarray, weights: np.ndarray, unseen: float) -> dict[str, np.ndarray]:
+    """What one shard knows of each text in ``packs``; ``weights`` are those of the model's ``grams``."""
+    texts, at = np.unique(np.concatenate([np.zeros(0, np.uint64), *[p["texts"] for p in packs]]), return_inverse=True)
+    trust, once = np.zeros(len(texts), np.uint8), np.zeros(len(at), dtype=bool)
+    np.maximum.at(trust, at, np.concatenate([np.zeros(0, np.uint8), *[p["trust"] for p in packs]]))
+    once[np.unique(at, return_index=True)[1]] = True  # copies of a text count once
+    order = np.argsort(grams)
+    grams, weights = grams[order], weights[order]
+    n_words, log_p, distrust = np.zeros(len(texts), np.int64), np.zeros(len(texts)), np.zeros(len(texts))
+    steps = sum(len(p["n"]) for p in packs) // ENTRIES_AT_ONCE + 1
+    low, high = (int(f(p["grams"][k] for p in packs)) if packs else 0 for f, k in ((min, 0), (max, -1)))
+    cuts = np.array([low + (high - low) * k // steps for k in range(1, steps)], dtype=np.uint64)
+    firsts = np.cumsum([0, *[len(p["texts"]) for p in packs]])
+    bounds = [[0, *np.searchsorted(p["grams"], cuts), len(p["grams"])] for p in packs]
+    ends = [np.cumsum([0, *p["held"]], dtype=np.int64) for p in packs]
+    for step in range(steps if packs else 0):
+        cut = [(p, first, end, b[step], b[step + 1]) for p, first, end, b in zip(packs, firsts, ends, bounds)]
+        found, gram = np.unique(np.concatenate([p["grams"][a:b] for p, _, _, a, b in cut]), return_inverse=True)
+        if not len(found):
+            continue
+        gram = np.repeat(gram, np.concatenate([p["held"][a:b] for p, _, _, a, b in cut]))
+        row = np.concatenate([p["of"][end[a]:end[b]] + first for p, first, end, a, b in cut])
+        n = np.concatenate([p["n"][end[a]:end[b]] for p, _, end, a, b in cut]).astype(np.int64)
+        gram, text, n = gram[once[row]], at[row[once[row]]], n[once[row]]
+        good, bad = (np.bincount(gram[trust[text] == k], minlength=len(found)) for k in (1, 2))
+        is_word = (found & np.uint64(1)).astype(np.int64)
+        weight = np.where(is_word == 1, unseen, 0.0)
+        if len(grams):
+            place = np.minimum(np.searchsorted(grams, found), len(grams) - 1)
+            weight = np.where(grams[place] == found, weights[place], weight)
+        n_words += np.bincount(text, n * is_word[gram], len(texts)).astype(np.int64)
+        log_p += np.bincount(text, n * weight[gram], len(texts))
+        np.maximum.at(distrust, text, ((bad + 1) / (good + bad + 2))[gram])
+    seen = distrust > 0
+    return {"text_hash": texts.view(np.int64)[seen], "n_words": n_words[seen], "word_log_p": log_p[seen], "distrust": distrust[seen]}
 
 
 def count_pairs(texts: DataFrame, text_col: str = "text") -> DataFrame:
     """Occurrences ``c`` of each pair of words ``a``, ``b`` in all texts."""
     def run(batches):
         for batch in batches:
-            words = [word_hashes(t) for t in batch.column(0).to_pylist()]
-            if words:
-                pairs = pa.table({"a": np.concatenate([w[:-1] for w in words]), "b": np.concatenate([w[1:] for w in words])})
+            for at in range(0, batch.num_rows, TEXTS_A_PACK):
+                parts = [word_pairs(batch.column(0).slice(k, min(ROWS_AT_ONCE, at + TEXTS_A_PACK - k)).to_pylist())[:2]
+                         for k in range(at, min(at + TEXTS_A_PACK, batch.num_rows), ROWS_AT_ONCE)]
+                pairs = pa.table({name: np.concatenate(c).view(np.int64) for name, c in zip("ab", zip(*parts))})
                 counted = pairs.group_by(["a", "b"]).aggregate([([], "count_all")]).rename_columns(["a", "b", "c"])
                 yield from counted.combine_chunks().to_batches()
 
@@ -127,63 +197,59 @@ def gram_weights(texts: DataFrame, text_col: str = "text") -> tuple[DataFrame, f
         d = [max(x, 0.01) for x in discounts(table)]
         return F.when(F.col("c") == 1, d[0]).when(F.col("c") == 2, d[1]).otherwise(d[2])
 
-    pairs = saved(count_pairs(texts, text_col), "word-pairs")
-    words = saved(pairs.groupBy("b").agg(F.count(F.lit(1)).alias("c")), "words")
-    off = discounted(words)
-    whole = words.agg(F.sum("c").alias("total"), F.sum(off).alias("off"), F.count(F.lit(1)).alias("n")).first()
-    total = float(whole["total"] or 1)
-    unseen = (whole["off"] or total) / total / (whole["n"] + 1)
-    alone = words.select("b", ((F.col("c") - off) / total + unseen).alias("p"))
-    off = discounted(pairs)
-    contexts = saved(pairs.groupBy("a").agg(F.sum("c").alias("total"), F.sum(off).alias("off")).select(
-        "a", "total", (F.col("off") / F.col("total")).alias("backoff")), "word-contexts")
-    alone, contexts = small_side(alone, 1_000_000), small_side(contexts, 1_000_000)  # one row per word, where pairs are many
-    share = (F.col("c") - off) / F.col("total")
-    lower = F.col("backoff") * F.col("p")
-    of_pairs = pairs.join(contexts, "a").join(alone, "b").select(
-        pair_hash(F.col("a"), F.col("b")).alias("g"), F.log1p(share / lower).cast("float").alias("w"))
-    of_words = contexts.join(alone, F.col("a") == F.col("b")).select(F.col("a").alias("g"), F.log(lower).cast("float").alias("w"))
-    return of_pairs.unionAll(of_words), math.log(unseen)
+    with passing(count_pairs(texts, text_col), "word-pairs") as pairs:
+        words = saved(pairs.groupBy("b").agg(F.count(F.lit(1)).alias("c")), "words")
+        off = discounted(words)
+        whole = words.agg(F.sum("c").alias("total"), F.sum(off).alias("off"), F.count(F.lit(1)).alias("n")).first()
+        total = float(whole["total"] or 1)
+        unseen = (whole["off"] or total) / total / (whole["n"] + 1)
+        alone = words.select("b", ((F.col("c") - off) / total + unseen).alias("p"))
+        off = discounted(pairs)
+        contexts = saved(pairs.groupBy("a").agg(F.sum("c").alias("total"), F.sum(off).alias("off")).select(
+            "a", "total", (F.col("off") / F.col("total")).alias("backoff")), "word-contexts")
+        alone, contexts = small_side(alone, 100_000), small_side(contexts, 100_000)
+        gram = pair_gram(F.col("a"), F.col("b"))
+        parts = []
+        for k in range(ROUNDS):  # joined in parts, as many words need a shuffle of all their pairs by each word
+            adds = pairs.where(gram_shard(gram, ROUNDS) == k).join(contexts, "a").select(
+                "b", gram.alias("g"), ((F.col("c") - off) / F.col("total") / F.col("backoff")).alias("share"))
+            parts.append(saved(adds.join(alone, "b").select("g", F.log1p(F.col("share") / F.col("p")).cast("float").alias("w")), "pair-weights"))
+        of_words = contexts.join(alone, F.col("a") == F.col("b")).select(
+            word_gram(F.col("a")).alias("g"), F.log(F.col("backoff") * F.col("p")).cast("float").alias("w"))
+        return reduce(DataFrame.unionAll, parts, saved(of_words, "word-weights")), math.log(unseen)
 
 
 def score_words(docs: DataFrame, weights: DataFrame, unseen: float, n_letters: int) -> DataFrame:
     """Per different text: ``text_hash``, ``n_words``, ``word_log_p``, and ``distrust``.
 
-    ``docs`` has text_hash, trust (see ``ENTRY``) and text.  ``distrust`` is the highest smoothed share of
+    ``docs`` has text_hash, trust (see ``PACK``) and text.  ``distrust`` is the highest smoothed share of
     distrusted texts among the labelled ones that have one of the text's n-grams.
     """
-    shards = max(LEAST_SHARDS, -(-n_letters // LETTERS_A_SHARD))
-
-    def deal(batches):
-        for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_A_PACK):
-                packs = pack_grams(zip(*(c.to_pylist() for c in batch.slice(at, TEXTS_A_PACK).columns)), shards)
-                columns = [pa.array(list(c), type=pa.binary() if k else pa.int64()) for k, c in enumerate(zip(*packs))]
-                yield pa.RecordBatch.from_arrays(columns, names=["shard", *PACK])
-
-    def meet(entries: pa.Table, model: pa.Table) -> pa.Table:
-        rows = unpack_grams(entries.select(list(PACK)).to_pylist())
-        rows = rows[np.lexsort((-rows["trust"], rows["text"], rows["gram"]))]
-        new = np.ones(len(rows), dtype=bool)
-        new[1:] = (rows["gram"][1:] != rows["gram"][:-1]) | (rows["text"][1:] != rows["text"][:-1])
-        rows = rows[new]  # copies of a text count once
-        grams, at = np.unique(rows["gram"], return_inverse=True)
-        good, bad = (np.bincount(at, rows["trust"] == k, len(grams)) for k in (1, 2))
-        weight = np.where(rows["word"] == 1, unseen, 0.0)
-        g, w = model.column("g").to_numpy(), model.column("w").to_numpy()
-        if len(g) and len(rows):
-            order = np.argsort(g)
-            place = np.minimum(np.searchsorted(g[order], rows["gram"]), len(g) - 1)
-            weight = np.where(g[order][place] == rows["gram"], w[order][place], weight)
-        texts, of = np.unique(rows["text"], return_inverse=True)
-        distrust = np.zeros(len(texts))
-        np.maximum.at(distrust, of, ((bad + 1) / (good + bad + 2))[at])
-        return pa.table({"text_hash": texts, "n_words": np.bincount(of, rows["n"] * rows["word"], len(texts)).astype(np.int64),
-                         "word_log_p": np.bincount(of, rows["n"] * weight, len(texts)), "distrust": distrust})
-
-    dealt = docs.select("text_hash", "trust", "text").mapInArrow(deal, "shard long, " + ", ".join(f"`{c}` binary" for c in PACK))
-    model = weights.select(F.pmod("g", F.lit(shards)).cast("long").alias("shard"), "g", "w")
-    parts = dealt.groupBy("shard").cogroup(model.groupBy("shard")).applyInArrow(
-        meet, "text_hash long, n_words long, word_log_p double, distrust double")
-    return parts.groupBy("text_hash").agg(F.sum("n_words").alias("n_words"), F.sum("word_log_p").alias("word_log_p"),
-                                          F.max("distrust").alias("distrust"))
+    in_a_round = max(LEAST_SHARDS, -(-n_letters // (LETTERS_A_SHARD * ROUNDS)))
+    shards = in_a_round * ROUNDS
+    result = {"text_hash": pa.int64(), "n_words": pa.int64(), "word_log_p": pa.float64(), "distrust": pa.float64()}
+
+    def one_round(taken: range) -> DataFrame:
+        def deal(batches):
+            for batch in batches:
+                for at in range(0, batch.num_rows, TEXTS_A_PACK):
+                    part = batch.slice(at, TEXTS_A_PACK)
+                    for pack in pack_grams(part.column(0).to_pylist(), part.column(1).to_pylist(), part.column(2), shards, taken):
+                        yield pa.RecordBatch.from_pylist([dict(zip(("shard", "n_texts", "n_grams", "n_entries", "packed"), pack))])
+
+        def meet(packs: pa.Table, model: pa.Table) -> pa.Table:
+            unpacked = [unpack_grams(**row) for row in packs.drop_columns("shard").to_pylist()]
+            found = sum_weights(unpacked, model.column("g").to_numpy().view(np.uint64), model.column("w").to_numpy(), unseen)
+            return pa.table({c: pa.array(found[c], type=kind) for c, kind in result.items()})
+
+        dealt = docs.select("text_hash", "trust", "text").mapInArrow(
+            deal, "shard long, n_texts long, n_grams long, n_entries long, packed binary")
+        model = weights.select(gram_shard(F.col("g"), shards).alias("shard"), "g", "w").where(
+            F.col("shard").between(taken.start, taken.stop - 1))
+        return dealt.groupBy("shard").cogroup(model.groupBy("shard")).applyInArrow(
+            meet, "text_hash long, n_words long, word_log_p double, distrust double").groupBy("text_hash").agg(
+            F.sum("n_words").alias("n_words"), F.sum("word_log_p").alias("word_log_p"), F.max("distrust").alias("distrust"))
+
+    rounds = [saved(one_round(range(k, k + in_a_round)), "word-sums") for k in range(0, shards, in_a_round)]
+    return reduce(DataFrame.unionAll, rounds).groupBy("text_hash").agg(
+        F.sum("n_words").alias("n_words"), F.sum("word_log_p").alias("word_log_p"), F.max("distrust").alias("distrust"))
