@@ -3,7 +3,7 @@
 import os
 import random
 
-from petalcast.llm import word_model
+from petalcast.llm import repeated_passages, word_model
 from petalcast.llm.common import saved
 from petalcast.session import checkpoint_dir
 from tests.llm.texts import words
@@ -26,3 +26,11 @@ def test_word_pairs_go_once_their_weights_are_stored(spark):
     before = folders(spark, "word-pairs")
     weights, _ = word_model.gram_weights(texts)
     assert folders(spark, "word-pairs") == before and weights.count() > 30
+
+
+def test_surroundings_of_repeats_go_once_they_are_compared(spark):
+    passage = words(random.Random(1), 200)
+    docs = spark.createDataFrame([(k, f"{k} {passage} {k}") for k in range(3)], "doc_id long, text string")
+    before = folders(spark, "surroundings")
+    assert all(r.removed for r in repeated_passages.remove_repeats(docs).collect())
+    assert folders(spark, "surroundings") == before
