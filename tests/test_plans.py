@@ -54,3 +54,11 @@ def test_joins_are_never_cartesian(spark):
     for name in ("daily_price_and_event_list", "event_window_price_effect", "asof_temperature_join", "calendar_history_backfill"):
         text = plan(job(name)(spark, data_dir("sf0.001")))
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text, name
+
+
+def test_lot_report_deals_records_out_before_it_holds_them(spark):
+    from petalcast.plans.sales import LOT_COLUMNS, duplicate_lot_report
+
+    lots = spark.range(100).select(*[F.col("id").alias(c) for c in LOT_COLUMNS])
+    plan = duplicate_lot_report(lots)._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Exchange") > plan.rindex("HashAggregate")
