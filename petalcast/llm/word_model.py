@@ -29,29 +29,48 @@ LEAST_SHARDS = 6
 EDGE = 0x5851F42D4C957F2D
 #: Texts whose n-grams are packed together.
 TEXTS_A_PACK = 10 * ROWS_AT_ONCE
-#: Entries that a shard looks at together.
-ENTRIES_AT_ONCE = 1_000_000
-#: Parts of a pack: hash and trust (0 unknown, 1 trusted, 2 distrusted) of each text, then each different n-gram, as the
-#: step from the one before, with the number of texts that have it, then text and occurrences of each of those.
-PACK = {"texts": "<u8", "trust": "<u1", "grams": "<u8", "held": "<u4", "of": "<u2", "n": "<u4"}
-LETTER = np.array([chr(c).isalpha() or c > 127 for c in range(256)], dtype=np.int8)
+#: Texts hashed together, few enough for their arrays to stay in the processor's cache.
+TEXTS_AT_ONCE = 25
+#: Ranges of a shard's n-grams.  Only one of them is unpacked at a time.
+RANGES = 16
+#: A range of a pack: each different n-gram, as the step from the one before, with the number of texts that have it,
+#: then text and occurrences of each of those.
+RANGE = {"grams": "<u8", "held": "<u4", "of": "<u2", "n": "<u4"}
+#: A pack: hash and trust (0 unknown, 1 trusted, 2 distrusted) of each of its texts, and its ranges.
+PACK = pa.schema([("shard", pa.int64()), ("texts", pa.binary()), ("trust", pa.binary()), ("ranges", pa.list_(pa.struct(
+    [("n_grams", pa.int64()), ("n_entries", pa.int64()), ("packed", pa.binary())])))])
+LETTER = np.array([chr(c).isalpha() or c > 127 for c in range(256)])
+FACTOR = 0x9E3779B97F4A7C15
+
+
+def powers(factor: int, n: int) -> np.ndarray:
+    """``factor`` to the power of 0 to n - 1, modulo 2 ** 64."""
+    out = np.full(n, factor, dtype=np.uint64)
+    out[:1] = 1
+    return np.cumprod(out, dtype=np.uint64)
+
+
+#: Powers of the factor and of its inverse for the bytes of usual texts.
+POWERS, INVERSE = (powers(f, 2 ** 18) for f in (FACTOR, pow(FACTOR, -1, 2 ** 64)))
 
 
 def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the lower-case words of letters of all texts in order, each text between two edges, and where
     each text starts."""
     data = [(t or "").lower().encode("utf-8", "surrogatepass") for t in texts]
-    units = np.frombuffer(b" ".join([*data, b""]), dtype=np.uint8)
+    units = np.frombuffer(b" ".join([b"", *data, b""]), dtype=np.uint8)
     letter = LETTER[units]
-    edges = np.flatnonzero(np.diff(letter, prepend=0, append=0))
-    before = np.searchsorted(edges[::2], np.cumsum([0, *[len(d) + 1 for d in data]]))  # words before each text
-    out = np.full(len(edges) // 2 + 2 * len(data), EDGE, dtype=np.uint64)
-    if len(edges):
-        lengths = edges[1::2] - edges[::2]
-        first = np.cumsum(lengths) - lengths
-        place = np.arange(lengths.sum()) - np.repeat(first, lengths)
-        powers = np.cumprod(np.full(lengths.max(), 0x9E3779B97F4A7C15, dtype=np.uint64))
-        mixed = np.add.reduceat(units[letter == 1].astype(np.uint64) * powers[place], first)
+    edges = np.flatnonzero(letter[1:] != letter[:-1]) + 1
+    first, end = edges[::2], edges[1::2]
+    before = np.searchsorted(first, np.cumsum([1, *[len(d) + 1 for d in data]]))  # words before each text
+    out = np.full(len(first) + 2 * len(data), EDGE, dtype=np.uint64)
+    if len(first):
+        # a word's sum of letters times powers is that of all letters up to its end, less that up to its start
+        rising, falling = POWERS, INVERSE
+        if len(units) > len(rising):
+            rising, falling = powers(FACTOR, len(units)), powers(pow(FACTOR, -1, 2 ** 64), len(units))
+        sums = np.cumsum(units * rising[:len(units)], dtype=np.uint64)
+        mixed = (sums[end - 1] - sums[first - 1]) * falling[first - 1]
         for _ in range(2):
             mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
         text = np.repeat(np.arange(len(data)), np.diff(before))
@@ -83,8 +102,8 @@ def gram_shard(gram: Column, shards: int) -> Column:
     return F.shiftright(F.shiftrightunsigned(gram, 32) * F.lit(shards).cast("long"), 32)
 
 
-def pack_grams(text_hashes: list[int], trust: list[int], texts: pa.Array, shards: int, taken: range) -> Iterator[tuple[int, int, int, int, bytes]]:
-    """(shard, texts, n-grams, entries, parts of ``PACK``) for those of all ``shards`` that are ``taken``.
+def pack_grams(text_hashes: list[int], trust: list[int], texts: pa.Array, shards: int, taken: range) -> Iterator[dict]:
+    """A row of ``PACK`` for each of those of all ``shards`` that are ``taken``.
 
     The closing edge counts as a word.  Copies of a text go once.
     """
@@ -93,10 +112,11 @@ def pack_grams(text_hashes: list[int], trust: list[int], texts: pa.Array, shards
         at, other = known.get(text_hash, (row, 0))
         known[text_hash] = at, max(label, other)
     texts = texts.take(pa.array([row for row, _ in known.values()], type=pa.int64()))
+    hashes, labels = np.array(list(known), dtype="<i8"), np.array([label for _, label in known.values()], dtype="<u1")
     low, high = (np.uint64(-(-(k << 32) // shards)) for k in (taken.start, taken.stop))
     parts = []
-    for at in range(0, len(texts), ROWS_AT_ONCE):
-        first, second, of = word_pairs(texts.slice(at, ROWS_AT_ONCE).to_pylist())
+    for at in range(0, len(texts), TEXTS_AT_ONCE):
+        first, second, of = word_pairs(texts.slice(at, TEXTS_AT_ONCE).to_pylist())
         for grams in (second | np.uint64(1), (first ^ (second << np.uint64(1))) & ~np.uint64(1)):
             on = (grams >> np.uint64(32) >= low) & (grams >> np.uint64(32) < high)
             parts.append((grams[on], (of[on] + at).astype(np.uint16)))
@@ -107,68 +127,76 @@ def pack_grams(text_hashes: list[int], trust: list[int], texts: pa.Array, shards
     entries = np.flatnonzero(new | (np.diff(of, prepend=of[:1]) != 0))
     n, of, new = np.diff(entries, append=len(grams)), of[entries], np.flatnonzero(new[entries])
     grams = grams[entries[new]]
-    shard = (grams >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
     held = np.diff(new, append=len(entries))
-    bounds = np.searchsorted(shard, np.arange(taken.start, taken.stop + 1, dtype=np.uint64))
-    new = np.append(new, len(entries))
-    for k, (a, b) in zip(taken, zip(bounds, bounds[1:])):
-        if a < b:
-            found = {"texts": list(known), "trust": [label for _, label in known.values()], "grams": np.diff(grams[a:b], prepend=np.uint64(0)),
-                     "held": held[a:b], "of": of[new[a]:new[b]], "n": n[new[a]:new[b]]}
-            found["texts"] = np.array(found["texts"], dtype=np.int64).view(np.uint64)
+    place = (grams >> np.uint64(32)) * np.uint64(shards * RANGES) >> np.uint64(32)
+    bounds = np.searchsorted(place, np.arange(taken.start * RANGES, taken.stop * RANGES + 1, dtype=np.uint64))
+    new, codec = np.append(new, len(entries)), pa.Codec("zstd", 1)
+    for k, shard in enumerate(taken):
+        cuts = bounds[k * RANGES:(k + 1) * RANGES + 1]
+        if cuts[0] == cuts[-1]:
+            continue
+        have = np.zeros(len(hashes), dtype=bool)
+        have[of[new[cuts[0]]:new[cuts[-1]]]] = True
+        number, ranges = np.cumsum(have) - 1, []
+        for a, b in zip(cuts, cuts[1:]):
+            found = {"grams": np.diff(grams[a:b], prepend=np.uint64(0)), "held": held[a:b],
+                     "of": number[of[new[a]:new[b]]], "n": n[new[a]:new[b]]}
             # bytes of equal weight lie side by side, as most numbers are small
-            data = b"".join(np.asarray(found[c]).astype(kind).view(np.uint8).reshape(-1, np.dtype(kind).itemsize).T.tobytes() for c, kind in PACK.items())
-            yield k, len(known), int(b - a), int(new[b] - new[a]), pa.Codec("zstd", 1).compress(data, asbytes=True)
+            data = b"".join(found[c].astype(kind).view(np.uint8).reshape(-1, np.dtype(kind).itemsize).T.tobytes() for c, kind in RANGE.items())
+            ranges.append({"n_grams": int(b - a), "n_entries": int(new[b] - new[a]), "packed": codec.compress(data, asbytes=True)})
+        yield {"shard": shard, "texts": hashes[have].tobytes(), "trust": labels[have].tobytes(), "ranges": ranges}
 
 
-def unpack_grams(n_texts: int, n_grams: int, n_entries: int, packed: bytes) -> dict[str, np.ndarray]:
-    """The parts of a pack, with whole n-grams."""
-    sizes = dict(zip(PACK, (n_texts, n_texts, n_grams, n_grams, n_entries, n_entries)))
-    data = np.frombuffer(pa.Codec("zstd").decompress(packed, sum(n * np.dtype(PACK[c]).itemsize for c, n in sizes.items())), dtype=np.uint8)
+def unpack_range(n_grams: int, n_entries: int, packed: pa.Buffer) -> dict[str, np.ndarray]:
+    """A range of a pack, with whole n-grams."""
+    sizes = dict(zip(RANGE, (n_grams, n_grams, n_entries, n_entries)))
+    data = np.frombuffer(pa.Codec("zstd").decompress(packed, sum(n * np.dtype(RANGE[c]).itemsize for c, n in sizes.items())), dtype=np.uint8)
     out, at = {}, 0
     for c, n in sizes.items():
-        width = np.dtype(PACK[c]).itemsize
-        out[c] = np.ascontiguousarray(data[at:at + n * width].reshape(width, n).T).view(PACK[c]).ravel()
+        width = np.dtype(RANGE[c]).itemsize
+        out[c] = np.ascontiguousarray(data[at:at + n * width].reshape(width, n).T).view(RANGE[c]).ravel()
         at += n * width
     out["grams"] = np.cumsum(out["grams"], dtype=np.uint64)
     return out
 
 
-def sum_weights(packs: list[dict[str, np.ndarray]], grams: np.ndarray, weights: np.ndarray, unseen: float) -> dict[str, np.ndarray]:
-    """What one shard knows of each text in ``packs``; ``weights`` are those of the model's ``grams``."""
-    texts, at = np.unique(np.concatenate([np.zeros(0, np.uint64), *[p["texts"] for p in packs]]), return_inverse=True)
-    trust, once = np.zeros(len(texts), np.uint8), np.zeros(len(at), dtype=bool)
-    np.maximum.at(trust, at, np.concatenate([np.zeros(0, np.uint8), *[p["trust"] for p in packs]]))
-    once[np.unique(at, return_index=True)[1]] = True  # copies of a text count once
-    order = np.argsort(grams)
-    grams, weights = grams[order], weights[order]
+def sum_weights(packs: pa.Table, model: pa.Table, shards: int, unseen: float) -> dict[str, np.ndarray]:
+    """What one shard knows of each text in ``packs``; ``model`` has the weights ``w`` of its n-grams ``g``.
+
+    The shard's ranges are unpacked one after the other, so it needs little more memory than its packs.
+    """
+    hashes, labels = ([np.frombuffer(v.as_buffer(), dtype=kind) for v in packs.column(c)] for c, kind in (("texts", "<i8"), ("trust", "<u1")))
+    firsts = np.cumsum([0, *[len(h) for h in hashes]])
+    texts, once, at = np.unique(np.concatenate([np.zeros(0, np.int64), *hashes]), return_index=True, return_inverse=True)
+    trust, first_copy = np.zeros(len(texts), np.uint8), np.zeros(len(at), dtype=bool)
+    np.maximum.at(trust, at, np.concatenate([np.zeros(0, np.uint8), *labels]))
+    first_copy[once] = True  # copies of a text count once
+    grams, weights = model.column("g").to_numpy().view(np.uint64), model.column("w").to_numpy()
+    range_of = ((grams >> np.uint64(32)) * np.uint64(shards * RANGES) >> np.uint64(32)) % np.uint64(RANGES)
     n_words, log_p, distrust = np.zeros(len(texts), np.int64), np.zeros(len(texts)), np.zeros(len(texts))
-    steps = sum(len(p["n"]) for p in packs) // ENTRIES_AT_ONCE + 1
-    low, high = (int(f(p["grams"][k] for p in packs)) if packs else 0 for f, k in ((min, 0), (max, -1)))
-    cuts = np.array([low + (high - low) * k // steps for k in range(1, steps)], dtype=np.uint64)
-    firsts = np.cumsum([0, *[len(p["texts"]) for p in packs]])
-    bounds = [[0, *np.searchsorted(p["grams"], cuts), len(p["grams"])] for p in packs]
-    ends = [np.cumsum([0, *p["held"]], dtype=np.int64) for p in packs]
-    for step in range(steps if packs else 0):
-        cut = [(p, first, end, b[step], b[step + 1]) for p, first, end, b in zip(packs, firsts, ends, bounds)]
-        found, gram = np.unique(np.concatenate([p["grams"][a:b] for p, _, _, a, b in cut]), return_inverse=True)
-        if not len(found):
+    ranges = [v.values for v in packs.column("ranges")]
+    for k in range(RANGES):
+        cut = [unpack_range(r.field("n_grams")[k].as_py(), r.field("n_entries")[k].as_py(), r.field("packed")[k].as_buffer()) for r in ranges]
+        if not any(len(p["grams"]) for p in cut):
             continue
-        gram = np.repeat(gram, np.concatenate([p["held"][a:b] for p, _, _, a, b in cut]))
-        row = np.concatenate([p["of"][end[a]:end[b]] + first for p, first, end, a, b in cut])
-        n = np.concatenate([p["n"][end[a]:end[b]] for p, _, end, a, b in cut]).astype(np.int64)
-        gram, text, n = gram[once[row]], at[row[once[row]]], n[once[row]]
-        good, bad = (np.bincount(gram[trust[text] == k], minlength=len(found)) for k in (1, 2))
+        found, gram = np.unique(np.concatenate([p["grams"] for p in cut]), return_inverse=True)
+        gram = np.repeat(gram, np.concatenate([p["held"] for p in cut]))
+        row = np.concatenate([p["of"] + first for p, first in zip(cut, firsts)])
+        on = first_copy[row]
+        gram, text, n = gram[on], at[row[on]], np.concatenate([p["n"] for p in cut])[on].astype(np.int64)
+        good, bad = (np.bincount(gram[trust[text] == label], minlength=len(found)) for label in (1, 2))
         is_word = (found & np.uint64(1)).astype(np.int64)
         weight = np.where(is_word == 1, unseen, 0.0)
-        if len(grams):
-            place = np.minimum(np.searchsorted(grams, found), len(grams) - 1)
-            weight = np.where(grams[place] == found, weights[place], weight)
+        here = np.flatnonzero(range_of == k)
+        if len(here):
+            here = here[np.argsort(grams[here])]
+            known, place = grams[here], np.searchsorted(grams[here], found)
+            place = np.minimum(place, len(known) - 1)
+            weight = np.where(known[place] == found, weights[here][place], weight)
         n_words += np.bincount(text, n * is_word[gram], len(texts)).astype(np.int64)
         log_p += np.bincount(text, n * weight[gram], len(texts))
         np.maximum.at(distrust, text, ((bad + 1) / (good + bad + 2))[gram])
-    seen = distrust > 0
-    return {"text_hash": texts.view(np.int64)[seen], "n_words": n_words[seen], "word_log_p": log_p[seen], "distrust": distrust[seen]}
+    return {"text_hash": texts, "n_words": n_words, "word_log_p": log_p, "distrust": distrust}
 
 
 def count_pairs(texts: DataFrame, text_col: str = "text") -> DataFrame:
@@ -176,8 +204,8 @@ def count_pairs(texts: DataFrame, text_col: str = "text") -> DataFrame:
     def run(batches):
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_A_PACK):
-                parts = [word_pairs(batch.column(0).slice(k, min(ROWS_AT_ONCE, at + TEXTS_A_PACK - k)).to_pylist())[:2]
-                         for k in range(at, min(at + TEXTS_A_PACK, batch.num_rows), ROWS_AT_ONCE)]
+                parts = [word_pairs(batch.column(0).slice(k, min(TEXTS_AT_ONCE, at + TEXTS_A_PACK - k)).to_pylist())[:2]
+                         for k in range(at, min(at + TEXTS_A_PACK, batch.num_rows), TEXTS_AT_ONCE)]
                 pairs = pa.table({name: np.concatenate(c).view(np.int64) for name, c in zip("ab", zip(*parts))})
                 counted = pairs.group_by(["a", "b"]).aggregate([([], "count_all")]).rename_columns(["a", "b", "c"])
                 yield from counted.combine_chunks().to_batches()
@@ -235,15 +263,14 @@ def score_words(docs: DataFrame, weights: DataFrame, unseen: float, n_letters: i
                 for at in range(0, batch.num_rows, TEXTS_A_PACK):
                     part = batch.slice(at, TEXTS_A_PACK)
                     for pack in pack_grams(part.column(0).to_pylist(), part.column(1).to_pylist(), part.column(2), shards, taken):
-                        yield pa.RecordBatch.from_pylist([dict(zip(("shard", "n_texts", "n_grams", "n_entries", "packed"), pack))])
+                        yield pa.RecordBatch.from_pylist([pack], schema=PACK)
 
         def meet(packs: pa.Table, model: pa.Table) -> pa.Table:
-            unpacked = [unpack_grams(**row) for row in packs.drop_columns("shard").to_pylist()]
-            found = sum_weights(unpacked, model.column("g").to_numpy().view(np.uint64), model.column("w").to_numpy(), unseen)
+            found = sum_weights(packs, model, shards, unseen)
             return pa.table({c: pa.array(found[c], type=kind) for c, kind in result.items()})
 
         dealt = docs.select("text_hash", "trust", "text").mapInArrow(
-            deal, "shard long, n_texts long, n_grams long, n_entries long, packed binary")
+            deal, "shard long, texts binary, trust binary, ranges array<struct<n_grams: long, n_entries: long, packed: binary>>")
         model = weights.select(gram_shard(F.col("g"), shards).alias("shard"), "g", "w").where(
             F.col("shard").between(taken.start, taken.stop - 1))
         return dealt.groupBy("shard").cogroup(model.groupBy("shard")).applyInArrow(

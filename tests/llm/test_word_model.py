@@ -2,8 +2,11 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,3 +59,16 @@ def test_word_of_distrusted_documents_rejects_normal_prose(spark):
     found = kneser_ney.keep_good(docs, labelled.where("doc_id % 3 > 0"), distrusted_ids=labelled.where("doc_id % 3 = 0"))
     kept = {r.doc_id for r in found.collect()}
     assert not any(k % 3 == 0 for k in kept) and len(kept) > 0.9 * 160
+
+
+def test_a_shard_is_never_unpacked_whole():
+    rng = random.Random(7)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=9)) for _ in range(1000)) for _ in range(400)]
+    packs = list(word_model.pack_grams(list(range(400)), [0] * 400, pa.array(texts), 1, range(1)))
+    table, model = pa.Table.from_pylist(packs, schema=word_model.PACK), pa.table({"g": pa.array([], pa.int64()), "w": pa.array([], pa.float32())})
+    tracemalloc.start()
+    found = word_model.sum_weights(table, model, 1, -1.0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found["n_words"].tolist() == [1001] * 400
+    assert peak < 800_000 * sum(np.dtype(kind).itemsize for kind in word_model.RANGE.values())
