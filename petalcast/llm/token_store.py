@@ -87,12 +87,17 @@ def elias_fano_select(data: bytes, i: int) -> int:
     return (value + 2 ** 63) % 2 ** 64 - 2 ** 63
 
 
+#: Pattern of words none of which has white space or depends on what is around it.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+
 class WordEncoder:
-    """Encodes texts with a tokenizer, looking up words that it has met before.
+    """Encodes texts with a tokenizer, looking up what it has met before.
 
-    Byte-level BPE tokenizers split a text into words and encode each by itself.  For those that
-    lower-case and split by a pattern, the tokenizer's model is asked once per different word.  Other
-    tokenizers, and the rare texts whose words depend on more than the word, go through the whole tokenizer.
+    Byte-level BPE tokenizers split a text into words and encode each by itself.  For those that lower-case
+    and split by ``WORDS``, texts are cut at spaces, and each different piece is split into words once and each
+    different word encoded once.  Other tokenizers, and the rare texts whose words depend on more than the
+    word, go through the whole tokenizer.
     """
 
     MAX_WORDS = 800_000
@@ -106,11 +111,11 @@ class WordEncoder:
         steps = (spec.get("pre_tokenizer") or {}).get("pretokenizers", [])
         cleaning = [n.get("type") for n in (spec.get("normalizer") or {}).get("normalizers", [])]
         known = (cleaning == ["NFC", "Replace", "Lowercase"] and [s.get("type") for s in steps] == ["Split", "ByteLevel"]
-                 and steps[0]["invert"] and steps[0]["behavior"] == "Removed" and not steps[1]["use_regex"]
+                 and steps[0]["pattern"] == {"Regex": WORDS} and steps[0]["invert"] and steps[0]["behavior"] == "Removed" and not steps[1]["use_regex"]
                  and not steps[1]["add_prefix_space"] and spec["model"]["type"] == "BPE")
-        self.split = regex.compile(steps[0]["pattern"]["Regex"]).findall if known else None
+        self.split = regex.compile(WORDS).findall if known else None
         # words with these depend on their neighbours: added tokens, and letters whose small form varies
-        self.special = regex.compile("|".join([regex.escape(t["content"]) for t in spec.get("added_tokens", [])] + ["[Σİ]"]))
+        self.special = [*(t["content"] for t in spec.get("added_tokens", [])), "Σ", "İ"]
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in printable]
         self.signs = {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
@@ -119,19 +124,32 @@ class WordEncoder:
     def clear(self) -> None:
         """Forget all words."""
         self.ids, self.ends = array("I"), array("q", [0])
-        encoder = self
+        all_ids, ends, add, split, signs, tokenize = self.ids, self.ends, self.add, self.split, self.signs, self.tokenizer.model.tokenize
 
         class Places(dict):
-            def __missing__(self, word):
-                place = self[word] = encoder.add(
-                    t.id for t in encoder.tokenizer.model.tokenize("".join(map(encoder.signs.__getitem__, word.encode("utf-8")))))
+            def __missing__(self, piece):
+                if piece.isalpha():
+                    words = None
+                elif piece[:-1].isalpha() and piece[-1] in ".,;:?!":
+                    words = piece[:-1], piece[-1]
+                else:
+                    words = split(piece)
+                if words is None or words == [piece]:
+                    plain = words is None and piece.isascii()
+                    ids = [t.id for t in tokenize(piece if plain else "".join([signs[b] for b in piece.encode("utf-8")]))]
+                else:
+                    ids = []
+                    for word in words:
+                        at = self[word]
+                        ids += all_ids[ends[at]:ends[at + 1]]
+                place = self[piece] = add(ids)
                 return place
 
         self.places = Places()
 
     def add(self, ids) -> int:
-        """Remember ``ids`` and return their place."""
-        self.ids.extend(ids)
+        """Remember a list of ids and return its place."""
+        self.ids.fromlist(ids)
         self.ends.append(len(self.ids))
         return len(self.ends) - 2
 
@@ -142,11 +160,11 @@ class WordEncoder:
         end, places, n_words = self.add([end_id]), array("q"), []
         for text in texts:
             before = len(places)
-            if text and (self.split is None or self.special.search(text)):
+            if text and (self.split is None or any(map(text.__contains__, self.special))):
                 places.append(self.add(self.tokenizer.encode(text, add_special_tokens=False).ids))
             elif text:
                 text = text if text.isascii() else unicodedata.normalize("NFC", text)
-                places.extend(map(self.places.__getitem__, self.split(text.lower())))
+                places.extend(map(self.places.__getitem__, text.lower().replace("\n", " ").split(" ")))
             places.append(end)
             n_words.append(len(places) - before)
         chosen, ends = np.frombuffer(places, dtype=np.int64), np.frombuffer(self.ends, dtype=np.int64)
