@@ -14,6 +14,7 @@ import struct
 import unicodedata
 from array import array
 from bisect import bisect_left
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -89,6 +90,66 @@ def elias_fano_select(data: bytes, i: int) -> int:
 
 #: Pattern of words none of which has white space or depends on what is around it.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: The letter that byte-level tokenizers write for each byte.
+PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+SIGNS = {b: chr(b) for b in PRINTABLE} | {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
+
+
+@lru_cache(maxsize=1)
+def load_tokenizer(tokenizer_json: str) -> tuple:
+    """The tokenizer, the function that splits texts by ``WORDS`` (None if it splits otherwise), and texts that need all of it.
+
+    Each Python process keeps it for its next tasks, as the memory that a tokenizer took is not all given back.
+    """
+    import regex
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    spec = json.loads(tokenizer_json)
+    steps = (spec.get("pre_tokenizer") or {}).get("pretokenizers", [])
+    cleaning = [n.get("type") for n in (spec.get("normalizer") or {}).get("normalizers", [])]
+    known = (cleaning == ["NFC", "Replace", "Lowercase"] and [s.get("type") for s in steps] == ["Split", "ByteLevel"]
+             and steps[0]["pattern"] == {"Regex": WORDS} and steps[0]["invert"] and steps[0]["behavior"] == "Removed" and not steps[1]["use_regex"]
+             and not steps[1]["add_prefix_space"] and spec["model"]["type"] == "BPE")
+    split = regex.compile(WORDS).findall if known else None
+    # words with these depend on their neighbours: added tokens, and letters whose small form varies
+    special = [*(t["content"] for t in spec.get("added_tokens", [])), "Σ", "İ"]
+    return tokenizer, split, special
+
+
+class Places(dict):
+    """Place of each piece of text in ``ids``; a piece that is not there yet is encoded and added.
+
+    It does not refer to the encoder that uses it, so both are freed as soon as a task is done with them.
+    """
+
+    def __init__(self, split, tokenize):
+        self.split, self.tokenize = split, tokenize
+        self.ids, self.ends = array("I"), array("q", [0])
+
+    def add(self, ids) -> int:
+        """Remember a list of ids and return its place."""
+        self.ids.fromlist(ids)
+        self.ends.append(len(self.ids))
+        return len(self.ends) - 2
+
+    def __missing__(self, piece: str) -> int:
+        if piece.isalpha():
+            words = None
+        elif piece[:-1].isalpha() and piece[-1] in ".,;:?!":
+            words = piece[:-1], piece[-1]
+        else:
+            words = self.split(piece)
+        if words is None or words == [piece]:
+            plain = words is None and piece.isascii()
+            ids = [t.id for t in self.tokenize(piece if plain else "".join([SIGNS[b] for b in piece.encode("utf-8")]))]
+        else:
+            ids = []
+            for word in words:
+                at = self[word]
+                ids += self.ids[self.ends[at]:self.ends[at + 1]]
+        place = self[piece] = self.add(ids)
+        return place
 
 
 class WordEncoder:
@@ -103,74 +164,32 @@ class WordEncoder:
     MAX_WORDS = 800_000
 
     def __init__(self, tokenizer_json: str):
-        import regex
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        spec = json.loads(tokenizer_json)
-        steps = (spec.get("pre_tokenizer") or {}).get("pretokenizers", [])
-        cleaning = [n.get("type") for n in (spec.get("normalizer") or {}).get("normalizers", [])]
-        known = (cleaning == ["NFC", "Replace", "Lowercase"] and [s.get("type") for s in steps] == ["Split", "ByteLevel"]
-                 and steps[0]["pattern"] == {"Regex": WORDS} and steps[0]["invert"] and steps[0]["behavior"] == "Removed" and not steps[1]["use_regex"]
-                 and not steps[1]["add_prefix_space"] and spec["model"]["type"] == "BPE")
-        self.split = regex.compile(WORDS).findall if known else None
-        # words with these depend on their neighbours: added tokens, and letters whose small form varies
-        self.special = [*(t["content"] for t in spec.get("added_tokens", [])), "Σ", "İ"]
-        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        others = [b for b in range(256) if b not in printable]
-        self.signs = {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+        self.tokenizer, self.split, self.special = load_tokenizer(tokenizer_json)
         self.clear()
 
     def clear(self) -> None:
         """Forget all words."""
-        self.ids, self.ends = array("I"), array("q", [0])
-        all_ids, ends, add, split, signs, tokenize = self.ids, self.ends, self.add, self.split, self.signs, self.tokenizer.model.tokenize
-
-        class Places(dict):
-            def __missing__(self, piece):
-                if piece.isalpha():
-                    words = None
-                elif piece[:-1].isalpha() and piece[-1] in ".,;:?!":
-                    words = piece[:-1], piece[-1]
-                else:
-                    words = split(piece)
-                if words is None or words == [piece]:
-                    plain = words is None and piece.isascii()
-                    ids = [t.id for t in tokenize(piece if plain else "".join([signs[b] for b in piece.encode("utf-8")]))]
-                else:
-                    ids = []
-                    for word in words:
-                        at = self[word]
-                        ids += all_ids[ends[at]:ends[at + 1]]
-                place = self[piece] = add(ids)
-                return place
-
-        self.places = Places()
-
-    def add(self, ids) -> int:
-        """Remember a list of ids and return its place."""
-        self.ids.fromlist(ids)
-        self.ends.append(len(self.ids))
-        return len(self.ends) - 2
+        self.places = Places(self.split, self.tokenizer.model.tokenize)
 
     def encode(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by ``end_id``, and the number of ids of each text."""
-        if len(self.ends) > self.MAX_WORDS:
+        if len(self.places.ends) > self.MAX_WORDS:
             self.clear()
-        end, places, n_words = self.add([end_id]), array("q"), []
+        known, places, n_words = self.places, array("q"), []
+        end = known.add([end_id])
         for text in texts:
             before = len(places)
             if text and (self.split is None or any(map(text.__contains__, self.special))):
-                places.append(self.add(self.tokenizer.encode(text, add_special_tokens=False).ids))
+                places.append(known.add(self.tokenizer.encode(text, add_special_tokens=False).ids))
             elif text:
                 text = text if text.isascii() else unicodedata.normalize("NFC", text)
-                places.extend(map(self.places.__getitem__, text.lower().replace("\n", " ").split(" ")))
+                places.extend(map(known.__getitem__, text.lower().replace("\n", " ").split(" ")))
             places.append(end)
             n_words.append(len(places) - before)
-        chosen, ends = np.frombuffer(places, dtype=np.int64), np.frombuffer(self.ends, dtype=np.int64)
+        chosen, ends = np.frombuffer(places, dtype=np.int64), np.frombuffer(known.ends, dtype=np.int64)
         starts, sizes = ends[chosen], ends[chosen + 1] - ends[chosen]
         total = np.cumsum(sizes)
-        ids = np.frombuffer(self.ids, dtype=np.uint32)[np.repeat(starts - total + sizes, sizes) + np.arange(total[-1])]
+        ids = np.frombuffer(known.ids, dtype=np.uint32)[np.repeat(starts - total + sizes, sizes) + np.arange(total[-1])]
         by_text = total[np.cumsum(n_words) - 1]
         return ids, np.diff(by_text, prepend=0)
 

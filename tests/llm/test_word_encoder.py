@@ -1,6 +1,8 @@
 """Looked-up ids against those of the whole tokenizer."""
 
+import gc
 import os
+import weakref
 
 from petalcast.llm.token_store import WordEncoder
 
@@ -27,3 +29,15 @@ def test_texts_of_known_pieces_are_not_split_again():
     found.clear()
     found.encode(["It's, said the gardener: don't!"] * 100, 1)
     assert len(calls) == len(set(calls))
+
+
+def test_encoder_is_freed_with_its_last_use():
+    gc.disable()
+    try:
+        found = encoder()
+        found.encode(TEXTS, 1)
+        left = weakref.ref(found)
+        del found
+        assert left() is None
+    finally:
+        gc.enable()
